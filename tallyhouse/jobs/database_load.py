@@ -1,0 +1,26 @@
+"""Loading facts into a relational database, for consumers that do not read the warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import schemas
+from tallyhouse.plans.events import sound_events
+from tallyhouse.plans.facts import FactKind
+from tallyhouse.sources import Source
+from tallyhouse.sources.database import Database, DatabaseTable
+from tallyhouse.warehouse.layout import FACT_KEY
+
+
+def load_into_database(
+    spark: SparkSession,
+    source: Source,
+    database: Database,
+    kind: FactKind,
+    table_name: str | None = None,
+    initial_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert the sound documents of one kind in one transaction, and scan the table back."""
+    batch = kind.facts(sound_events(source.read(spark, schemas.SLIM_DOCUMENT)))
+    table = DatabaseTable(spark, database, table_name or kind.table.name, batch.schema, FACT_KEY)
+    table.ensure(initial_rows)
+    table.upsert(batch)
+    return table.read()

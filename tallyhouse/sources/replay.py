@@ -1,0 +1,28 @@
+"""Replaying a stored table as a stream, to run history through a streaming job."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.runtime.scratch import fresh_path
+from tallyhouse.sources.source import Source
+
+REPLAY_BATCHES = 3
+
+
+def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
+    """A source that delivers all ``rows``, unchanged, in about ``batches`` batches.
+
+    A file stream advances by whole files, so the rows are copied, without a shuffle, into files
+    that hold no more than one batch each.
+    """
+    spark = rows.sparkSession
+    folder = fresh_path(spark, "replay")
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    copied = spark.read.schema(rows.schema).parquet(folder)
+    return Source(folder, options={"maxFilesPerTrigger": str(files_per_batch(copied, batches))})
+
+
+def files_per_batch(rows: DataFrame, batches: int = REPLAY_BATCHES) -> int:
+    """How many of the files behind ``rows`` to read at a time to finish in ``batches`` batches."""
+    return max(1, ceil(len(rows.inputFiles()) / batches))
