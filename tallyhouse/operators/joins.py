@@ -16,6 +16,15 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(rows) if rows.count() <= row_limit else rows.hint("merge")
 
 
+def lookup_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows that may have a hot key to an aggregate with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from the join's own
+    shuffle. An aggregate on the same keys would skip that shuffle, so it is rebalanced first.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys))
+
+
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row result to every row, by a subquery that runs once."""
     scalars = one_row.select(F.struct(*one_row.columns)).scalar()

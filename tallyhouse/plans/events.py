@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import hour_start, parse_event_time, time_literal
 from tallyhouse.functions.values import branch_name, first_that_applies, list_length
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.periods import HISTORY_START, Hours
+from tallyhouse.periods import ALL_HISTORY, HISTORY_START, Hours
 from tallyhouse.plans.facts import FACT_KINDS, FactKind
 
 HOUR_KEY = ["event_type", "hour_start"]
@@ -88,7 +88,7 @@ def set_aside(triaged: DataFrame) -> DataFrame:
 
 
 def events_in_hours(
-    documents: DataFrame, hours: Hours, kinds: Sequence[FactKind] = FACT_KINDS
+    documents: DataFrame, hours: Hours = ALL_HISTORY, kinds: Sequence[FactKind] = FACT_KINDS
 ) -> DataFrame:
     """The flat events of some hours, each with its ``hour_start`` and whether it ``is_broken``."""
     wanted = of_kinds(documents, kinds).where(hours.cover_text(F.col("created_at")))
@@ -137,7 +137,13 @@ def hourly_rejects(documents: DataFrame, start: datetime = HISTORY_START) -> Dat
     )
 
 
+def envelopes(documents: DataFrame) -> DataFrame:
+    """The fields that all event types share, unparsed."""
+    return documents.selectExpr(
+        "seq", "type AS event_type", "created_at", "actor.login AS actor", "repo.name AS repo"
+    )
+
+
 def first_documents(documents: DataFrame, count: int = 1) -> DataFrame:
-    """The documents of lowest ``seq``, unparsed: a repeatable look at the source."""
-    fields = ["seq", "type AS event_type", "created_at", "actor.login AS actor", "repo.name AS repo"]
-    return documents.selectExpr(*fields).orderBy("seq").limit(count)
+    """The envelopes of lowest ``seq``: a repeatable look at the source."""
+    return envelopes(documents).orderBy("seq").limit(count)

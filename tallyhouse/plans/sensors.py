@@ -63,6 +63,11 @@ def unreadable_readings(readings: DataFrame, band: Band) -> DataFrame:
     return plausible.where(has_unreadable_date()).select(*readings.columns)
 
 
+def daily_ranges(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    days = readings.groupBy(*keys, "noted_date_dt")
+    return days.agg(F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"))
+
+
 def extreme_days(
     readings: DataFrame, keys: Sequence[str] = (), k: int = EXTREME_DAY_COUNT
 ) -> DataFrame:
@@ -71,9 +76,7 @@ def extreme_days(
     Gives the keys, ``noted_date_dt``, ``day_type``, ``place`` and ``temp``. The earlier date wins
     ties, a day can be in both lists, and undated readings form one day in a year of its own.
     """
-    daily = readings.groupBy(*keys, "noted_date_dt").agg(
-        F.min("temp").alias(COLDEST), F.max("temp").alias(HOTTEST)
-    )
+    daily = daily_ranges(readings, keys).toDF(*keys, "noted_date_dt", COLDEST, HOTTEST)
     listed = daily.unpivot([*keys, "noted_date_dt"], [COLDEST, HOTTEST], "day_type", "temp")
     coldest_first = F.when(F.col("day_type") == COLDEST, F.col("temp"))
     ranked = top_k_per_group(

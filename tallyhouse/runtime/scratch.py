@@ -6,6 +6,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.runtime.folders import Folder
 
@@ -60,6 +61,10 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def read_all(self, schema: StructType) -> DataFrame:
+        """Everything kept so far as one table. All of it must have this schema."""
+        return self.spark.read.schema(schema).parquet(self.folder.path, recursiveFileLookup=True)
+
     def remove(self) -> None:
         file_system, path = self.folder.locate()
         file_system.delete(path, True)
