@@ -16,6 +16,8 @@ from tallyhouse.operators.joins import attach_scalars, broadcast_if_small
 from tallyhouse.plans.facts import Facts
 from tallyhouse.runtime.scratch import materialize
 
+TRAITS = ("sleeplessness", "spread")
+
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 
@@ -32,11 +34,9 @@ def detect_automation(facts: Facts, min_hours: int = 24, threshold: float = 3.5)
     """
     habits = materialize(account_habits(facts))
     is_established = F.col("active_hours") >= min_hours
-    traits = {"usual_sleeplessness": F.col("sleeplessness"), "usual_spread": F.ln("owners")}
-    norms = habits.where(is_established).agg(
-        *(F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(norm) for norm, trait in traits.items())
-    )
-    sleepless, spread = (_excess(trait, F.col(norm)) for norm, trait in traits.items())
+    quartiles = (F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(f"usual_{t}") for t in TRAITS)
+    norms = habits.where(is_established).agg(*quartiles)
+    sleepless, spread = (_excess(F.col(trait), F.col(f"usual_{trait}")) for trait in TRAITS)
     score = F.when(is_established, F.sqrt(sleepless * spread))
     return attach_scalars(habits, norms).select(
         *habits.columns,
@@ -46,24 +46,31 @@ def detect_automation(facts: Facts, min_hours: int = 24, threshold: float = 3.5)
 
 
 def account_habits(facts: Facts) -> DataFrame:
-    """Per account: events, clock hours with any, repository owners served, and ``sleeplessness``.
+    """Per account: its events, its active clock hours, the owners it works for, and two traits.
 
-    That is the circular variance of its active hours on the 24-hour dial: 0 for always the same
-    time of day, and 1 for hours spread evenly over day and night.
+    ``sleeplessness`` is the circular variance of those hours on the 24-hour dial: 0 for always the
+    same time of day and 1 for day and night alike. ``spread`` is the entropy of the events over
+    the owners, which unlike their number does not grow just because someone is busy.
     """
-    activity, angle = facts.activity(), F.hour("hour") * (tau / 24)
+    activity, angle, events = facts.activity(), F.hour("hour") * (tau / 24), F.col("count")
     rhythm = (
         activity.groupBy("actor", hour_start("created_at").alias("hour"))
         .count()
         .groupBy("actor")
         .agg(
-            F.sum("count").alias("event_count"),
+            F.sum(events).alias("event_count"),
             F.count("*").alias("active_hours"),
             (1 - F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle)))).alias("sleeplessness"),
         )
     )
-    owners = F.count_distinct(repository_owner("repo")).alias("owners")
-    return rhythm.join(activity.groupBy("actor").agg(owners), "actor")
+    entropy = F.abs(F.ln(F.sum(events)) - F.sum(events * F.ln(events)) / F.sum(events))
+    reach = (
+        activity.groupBy("actor", repository_owner("repo"))
+        .count()
+        .groupBy("actor")
+        .agg(F.count("*").alias("owners"), entropy.alias("spread"))
+    )
+    return rhythm.join(reach, "actor")
 
 
 def without_automation(facts: Facts) -> Facts:

@@ -15,7 +15,8 @@ SATURDAY = 5
 def segment_users(facts: Facts, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's work profile and its k-means ``segment``, numbered from 0."""
     profiles = materialize(work_profiles(facts))
-    if profiles.isEmpty():
+    if profiles.drop("actor").distinct().count() < 2:
+        # Spark's k-means fails on a single point.
         return profiles.withColumn("segment", F.lit(0))
 
     point = F.array(F.ln("event_count"), F.ln("repos"), "pr_share", "weekend_share")

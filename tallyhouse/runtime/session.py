@@ -17,6 +17,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a thousand day folders faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Opening a file per day costs more than writing it, so even a small table needs all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -25,9 +27,11 @@ def cluster_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS).getOrCreate()
 
 
-def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    name: str, cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on ``cores`` threads of this machine."""
-    shuffle_width = {"spark.sql.shuffle.partitions": str(cores)}
-    merged = {**COMMON_SETTINGS, **SINGLE_MACHINE_SETTINGS, **shuffle_width, **(settings or {})}
+    size = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    merged = {**COMMON_SETTINGS, **SINGLE_MACHINE_SETTINGS, **size, **(settings or {})}
     builder = SparkSession.builder.appName(name).master(f"local[{cores}]")
     return builder.config(map=merged).getOrCreate()

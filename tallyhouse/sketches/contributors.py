@@ -1,45 +1,41 @@
-"""Distinct people per repository, by HyperLogLog."""
+"""Distinct people per repository. Logins are hashed first: a sketch would skip the empty one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.periods import ALL_DAYS, Days
 from tallyhouse.warehouse import Warehouse, layout
 
-# 2^14 registers: at most 16 KiB and a standard error of 0.8%. Small sets are nearly exact.
-REGISTER_BITS = 14
-
-
-def people_sketch(login: str) -> Column:
-    """Aggregate. Logins are hashed first, because the sketch would skip the empty one."""
-    return F.hll_sketch_agg(F.xxhash64(login), REGISTER_BITS)
+# Either kind of sketch has 2^14 entries at most, which gives a standard error of 0.8%.
+SIZE_BITS = 14
 
 
 def actors_per_repository(documents: DataFrame) -> DataFrame:
-    """Per repository: its exact number of documents and its estimated number of actors."""
+    """Per repository: its exact number of documents and its estimated number of actors.
+
+    A theta sketch keeps the smallest hashes, so neither repeats nor their order move the estimate.
+    """
+    actors = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("actor"), SIZE_BITS))
     return (
         documents.selectExpr("repo.name AS repo", "actor.login AS actor")
         .dropna()
         .groupBy("repo")
-        .agg(
-            F.count("*").alias("documents"),
-            F.hll_sketch_estimate(people_sketch("actor")).alias("approx_actors"),
-        )
+        .agg(F.count("*").alias("documents"), actors.alias("approx_actors"))
     )
 
 
 def publish_daily_sketches(
     pushes: DataFrame, warehouse: Warehouse, days: Days = ALL_DAYS
 ) -> DataFrame:
-    """Write a sketch of the pushers for each repository on each of ``days``; read the table back."""
+    """Write a HyperLogLog of at most 16 KiB per repository and day, and read the table back."""
     table = warehouse.open(layout.CONTRIBUTOR_SKETCHES)
     table.overwrite(
         pushes.where(days.cover_time(F.col("created_at")))
         .groupBy(day_of("created_at").alias("event_date"), "repo")
-        .agg(people_sketch("actor").alias("contributors"))
+        .agg(F.hll_sketch_agg(F.xxhash64("actor"), SIZE_BITS).alias("contributors"))
     )
     return table.read()
 

@@ -37,7 +37,9 @@ def track_pull_requests(source: Source, warehouse: Warehouse, progress: Progress
         with Scratch(spark, "batch") as scratch:
             news = scratch.keep(_combine(rows))
             known = table.read().join(news, PULL_REQUEST_KEY, "left_semi")
-            table.upsert(scratch.keep(_combine(known.unionByName(news))))
+            current = _combine(known.unionByName(news))
+            filed_under = F.coalesce("event_date", day_of("changed_at"))
+            table.upsert(scratch.keep(current.withColumn("event_date", filed_under)))
 
     progress.run(observed, fold_in)
     return table.read().drop("seq", "event_date")
@@ -50,7 +52,7 @@ def _combine(states: DataFrame) -> DataFrame:
         .agg(
             F.max(F.struct("changed_at", "seq", "state", "changed_by")).alias("latest"),
             F.min("opened_at").alias("opened_at"),
-            F.coalesce(F.min("event_date"), day_of(F.min("changed_at"))).alias("event_date"),
+            F.min("event_date").alias("event_date"),
         )
         .select(*PULL_REQUEST_KEY, "latest.*", "opened_at", "event_date")
     )

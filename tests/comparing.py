@@ -61,3 +61,9 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-15)
     return found == wanted
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the query and return the physical plan that Spark ended up using."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
