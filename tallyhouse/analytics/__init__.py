@@ -1,5 +1,5 @@
 """Exact reports on users, repositories, pull requests and rooms.
 
-Raw rows are always aggregated before a window sees them, so the rows of one window are bounded by
-the calendar or by the number of different values, however hot a user, repository or room is.
+No window sees the raw rows of a hot user, repository or room. Either the rows are aggregated first,
+so that the calendar or the number of different values bounds them, or hot keys get their own plan.
 """

@@ -3,15 +3,17 @@
 Events of one pull request are ordered by time and then by actor.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, minutes, seconds_between
+from tallyhouse.functions.times import day_of, minutes, seconds_between, time_literal
 from tallyhouse.functions.values import min_where, or_zero
-from tallyhouse.operators.joins import asof_join, attach_scalars
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.unions import union_padded
+from tallyhouse.operators.timeline import aggregate_so_far, asof_join
 from tallyhouse.plans.facts import CLOSED, OPENED, REOPENED, STATE_CHANGES, Facts
+from tallyhouse.runtime.scratch import materialize
 
 PULL_REQUEST_KEY = ["repo", "pr_number"]
 
@@ -71,7 +73,7 @@ def openings_with_last_push(facts: Facts) -> DataFrame:
     """Every opening with the latest push its repository had by then; the lowest actor wins ties."""
     openings = _with_action(facts.pull_requests, OPENED)
     pushes = facts.pushes.selectExpr("repo", "created_at AS pushed_at", "actor AS pushed_by", "ref")
-    matched = asof_join(openings, pushes, ["repo"], "created_at", "pushed_at")
+    matched = asof_join(openings, pushes, "repo", "created_at", "pushed_at")
     return matched.withColumn("seconds_since_push", seconds_between("pushed_at", "created_at"))
 
 
@@ -81,18 +83,16 @@ def pushes_during_wait(facts: Facts) -> DataFrame:
     Pairing pushes with open pull requests would grow with the square of a repository's size. The
     answer is instead its running total at the end of the wait minus that at the start.
     """
-    after_last_push = facts.pushes.agg((F.max("created_at") + minutes(1)).alias("horizon"))
-    end = F.coalesce("closed_at", F.greatest("horizon", "opened_at"))
-    bounds = attach_scalars(_waits(facts.pull_requests), after_last_push).select(
-        *PULL_REQUEST_KEY,
-        "opened_at",
-        "closed_at",
-        F.stack(F.lit(2), "opened_at", F.lit(-1), end, F.lit(1)).alias("created_at", "sign"),
-    )
+    end = F.coalesce("closed_at", time_literal(datetime.max) + minutes(1))
+    signed_bounds = F.stack(F.lit(2), "opened_at", F.lit(-1), end, F.lit(1))
+    waits = materialize(_waits(facts.pull_requests))
+    bounds = waits.select("*", signed_bounds.alias("created_at", "sign"))
+    pushes = facts.pushes.selectExpr("repo", "created_at", "1 AS pushes", "commit_count AS commits")
+    sums = {"pushes": F.sum, "commits": F.sum}
     return (
-        bounds.join(_totals_before(facts.pushes, bounds), ["repo", "created_at"])
-        .groupBy(*PULL_REQUEST_KEY, "opened_at", "closed_at")
-        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("pushes", "commits")))
+        aggregate_so_far(bounds, pushes, "repo", "created_at", sums, inclusive=False)
+        .groupBy(*waits.columns)
+        .agg(*(or_zero(F.sum(F.col("sign") * F.col(name))).alias(name) for name in sums))
     )
 
 
@@ -108,30 +108,6 @@ def _waits(pull_requests: DataFrame) -> DataFrame:
     )
 
 
-def _totals_before(pushes: DataFrame, instants: DataFrame) -> DataFrame:
-    """A repository's ``pushes`` and ``commits`` strictly before each of the ``instants``."""
-    timeline = (
-        union_padded(
-            pushes.select("repo", "created_at", "commit_count"),
-            instants.select("repo", "created_at", F.lit(True).alias("asked")),
-        )
-        .groupBy("repo", "created_at")
-        .agg(
-            F.count_if(F.isnull("asked")).alias("pushes_now"),
-            or_zero(F.sum("commit_count")).alias("commits_now"),
-            F.max("asked").alias("asked"),
-        )
-    )
-    totals = {"pushes": "pushes_now", "commits": "commits_now"}
-    before = {total: F.col(total) - F.col(now) for total, now in totals.items()}
-    return (
-        running_totals(timeline, ["repo"], "created_at", totals, day_of("created_at"))
-        .where("asked")
-        .withColumns(before)
-        .select("repo", "created_at", *totals)
-    )
-
-
 def _with_action(pull_requests: DataFrame, action: str) -> DataFrame:
     matching = pull_requests.where(F.col("action") == action)
     return matching.select("created_at", "actor", "repo", "pr_number")

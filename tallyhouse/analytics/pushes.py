@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, seconds_between
@@ -13,6 +13,7 @@ from tallyhouse.operators.percentiles import (
     wide_percentiles,
     with_percentiles,
 )
+from tallyhouse.operators.skew import split_by_key_size
 from tallyhouse.plans.events import of_kinds, timed_events
 from tallyhouse.plans.facts import PUSH
 from tallyhouse.runtime.scratch import materialize
@@ -41,12 +42,22 @@ def trimmed_sizes(pushes: DataFrame) -> DataFrame:
 
 def gap_counts(pushes: DataFrame) -> DataFrame:
     """How often each number of ``gap_seconds`` lies between two pushes to one repository."""
+    gaps = split_by_key_size("repo", pushes, plain=_gaps_in_one_scan, spread=_gaps_day_by_day)
+    return gaps.dropna().groupBy("gap_seconds").agg(F.sum("weight").alias("weight"))
+
+
+def _gaps_in_one_scan(pushes: DataFrame) -> DataFrame:
+    previous = F.lag("created_at").over(Window.partitionBy("repo").orderBy("created_at"))
+    gaps = pushes.select(seconds_between(previous, "created_at"), F.lit(1))
+    return gaps.toDF("gap_seconds", "weight")
+
+
+def _gaps_day_by_day(pushes: DataFrame) -> DataFrame:
     instants = pushes.groupBy("repo", "created_at").agg(F.count("*").alias("pushes"))
     pairs = consecutive_pairs(instants, ["repo"], "created_at", day_of("created_at"))
     apart = pairs.select(seconds_between("earlier", "later"), F.lit(1))
     together = instants.where(F.col("pushes") > 1).select(F.lit(0), F.col("pushes") - 1)
-    gaps = apart.union(together).toDF("gap_seconds", "weight")
-    return gaps.groupBy("gap_seconds").agg(F.sum("weight").alias("weight"))
+    return apart.union(together).toDF("gap_seconds", "weight")
 
 
 def gap_percentiles(
@@ -66,16 +77,21 @@ def gap_percentiles(
 def commits(documents: DataFrame) -> DataFrame:
     """One row per repository and commit, described by the first push that listed it."""
     pushes = of_kinds(documents, [PUSH]).where(F.isnotnull("repo.name"))
+    # Marking the repeats within a list, which are rare, spares a shuffle for a distinct count.
+    shas = F.col("commits.sha")
+    shas_if_repeated = F.when(F.size(F.array_distinct(shas)) < F.size(shas), shas).alias("shas")
+    first_position = F.coalesce(F.array_position("shas", F.col("sha")) - 1, "pos")
     listed = (
         timed_events(pushes, "payload.commits")
-        .select("repo", "created_at", "seq", "actor", F.posexplode("commits"))
-        .select("repo", "created_at", "seq", "pos", "actor", "col.*")
-        .where(F.isnotnull("sha"))
+        .select("repo", "created_at", "seq", "actor", "commits", shas_if_repeated)
+        .select("*", F.posexplode("commits"))
+        .select("*", "col.*")
+        .where(F.isnotnull("sha") & (F.col("pos") == first_position))
     )
-    first = F.min(F.struct("created_at", "seq", "pos", "actor", "author", "message"))
+    first = F.min(F.struct("created_at", "seq", "actor", "author", "message"))
     return (
         listed.groupBy("repo", "sha")
-        .agg(F.count_distinct("seq").alias("listings"), first.alias("first"))
+        .agg(F.count("*").alias("listings"), first.alias("first"))
         .select(
             "repo",
             "sha",

@@ -11,6 +11,7 @@ from tallyhouse.functions.values import (
     repository_owner,
     text_or_empty,
 )
+from tallyhouse.functions.windows import rows_before
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.unions import union_padded
@@ -124,7 +125,7 @@ def concentration(pushes: DataFrame) -> DataFrame:
     )
     each, people, total = F.col("each"), F.col("people"), F.col("pushes")
     repository = Window.partitionBy("repo")
-    higher_tiers = repository.orderBy(each.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    higher_tiers = rows_before(["repo"], each.desc())
     short_of_half = total / 2 - or_zero(F.sum(each * people).over(higher_tiers))
     needed = F.greatest(F.lit(0), F.least(people, F.ceil(short_of_half / each)))
     return (

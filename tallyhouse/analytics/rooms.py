@@ -9,7 +9,7 @@ from tallyhouse.functions import times
 from tallyhouse.functions.values import max_where, or_zero
 from tallyhouse.operators.ordered import consecutive_days
 from tallyhouse.operators.percentiles import TRIM_BAND, count_values, percentiles, with_percentiles
-from tallyhouse.plans.sensors import EXTREME_DAY_COUNT, INDOOR, OUTDOOR, extreme_days, with_day
+from tallyhouse.plans.sensors import EXTREME_DAY_COUNT, INDOOR, OUTDOOR, dated, extreme_days
 
 ROOM_DAY = ["room_id", "noted_date_dt"]
 
@@ -111,8 +111,7 @@ def anomalies(readings: DataFrame, tolerance: int = 5) -> DataFrame:
 
 
 def _usable(readings: DataFrame, sides: Sequence[str]) -> DataFrame:
-    measured = readings.where(F.isnotnull("room_id") & F.col("out_in").isin(list(sides)))
-    return with_day(measured).where(F.isnotnull("noted_date_dt"))
+    return dated(readings.where(F.isnotnull("room_id") & F.col("out_in").isin(list(sides))))
 
 
 def _daily_medians(readings: DataFrame, sides: Sequence[str]) -> DataFrame:

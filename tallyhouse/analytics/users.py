@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hour_start, minutes, month_start, slot_start, week_start
 from tallyhouse.functions.values import max_where, or_zero
+from tallyhouse.functions.windows import rows_before, rows_so_far
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import consecutive_days
+from tallyhouse.operators.skew import split_by_key_size
 from tallyhouse.plans.facts import Facts
 
 
@@ -83,60 +85,80 @@ def streaks(facts: Facts) -> DataFrame:
 
 
 def sessions(facts: Facts, gap_minutes: int = 30) -> DataFrame:
-    """Each user's working sessions. A pause of more than ``gap_minutes`` starts a new one.
-
-    No pause fits inside a clock slot of that length, so a slot's rows share a session. Sessions
-    are found among the slots, of which a user has few per day, and joined back to the rows.
-    """
-    slot_work = (
-        facts.activity()
-        .groupBy("actor", slot_start("created_at", gap_minutes).alias("slot"), "repo")
-        .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count_if("is_push").alias("pushes"),
-            F.count_if(~F.col("is_push")).alias("pr_events"),
-            or_zero(F.sum("commit_count")).alias("commits"),
-        )
-    )
-    in_order = Window.partitionBy("actor").orderBy("slot")
-    continues = F.col("first_at") <= F.lag("last_at").over(in_order) + minutes(gap_minutes)
-    slot_sessions = (
-        slot_work.groupBy("actor", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select("actor", "slot", F.max("opens_at").over(in_order).alias("session_start"))
-    )
-    return (
-        slot_work.join(slot_sessions, ["actor", "slot"])
-        .groupBy("actor", "session_start")
-        .agg(
-            F.max("last_at").alias("session_end"),
-            *(F.sum(name).alias(name) for name in ("pushes", "pr_events", "commits")),
-            F.count_distinct("repo").alias("repos"),
+    """Each user's working sessions. A pause of more than ``gap_minutes`` starts a new one."""
+
+    def with_session_start(spans: DataFrame, first: str, last: str) -> DataFrame:
+        previous_end = F.lag(last).over(Window.partitionBy("actor").orderBy(first))
+        continues = F.col(first) <= previous_end + minutes(gap_minutes)
+        opened = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col(first)))
+        latest_opening = F.max("opens_at").over(rows_so_far(["actor"], first))
+        return opened.withColumn("session_start", latest_opening)
+
+    def row_by_row(rows: DataFrame) -> DataFrame:
+        return _session_totals(with_session_start(rows, "created_at", "created_at"))
+
+    def slot_by_slot(rows: DataFrame) -> DataFrame:
+        """No pause fits inside a clock slot of its length, so only the slots are put in order."""
+        rows = rows.withColumn("slot", slot_start("created_at", gap_minutes))
+        slots = rows.groupBy("actor", "slot").agg(
+            F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
         )
+        starts = with_session_start(slots, "first_at", "last_at")
+        return _session_totals(rows.join(starts, ["actor", "slot"]))
+
+    return split_by_key_size("actor", facts.activity(), plain=row_by_row, spread=slot_by_slot)
+
+
+def _session_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("actor", "session_start").agg(
+        F.max("created_at").alias("session_end"),
+        F.count_if("is_push").alias("pushes"),
+        F.count_if(~F.col("is_push")).alias("pr_events"),
+        or_zero(F.sum("commit_count")).alias("commits"),
+        F.count_distinct("repo").alias("repos"),
     )
 
 
 def busiest_hours(pushes: DataFrame) -> DataFrame:
     """Each user's fullest 60 minutes that start with a push; the earliest wins ties."""
-    fullest_first = F.struct(-F.col("size"), "start")
-    peaks = (
+    return split_by_key_size("actor", pushes, plain=_peaks_in_one_scan, spread=_peaks_hour_by_hour)
+
+
+def _peaks_in_one_scan(pushes: DataFrame) -> DataFrame:
+    # The difference of two growing frames takes linear time, where a sliding one would not.
+    in_order = "PARTITION BY actor ORDER BY created_at"
+    hour_ahead = "UNBOUNDED PRECEDING AND INTERVAL '59:59.999999' MINUTE TO SECOND FOLLOWING"
+    size = f"count(*) OVER ({in_order} RANGE BETWEEN {hour_ahead}) - rank() OVER ({in_order}) + 1"
+    sized = pushes.selectExpr("*", "created_at AS start", "1 AS here", f"{size} AS size")
+    user = Window.partitionBy("actor")
+    return _with_peak_repos(sized.withColumns({n: m.over(user) for n, m in _peak().items()}))
+
+
+def _peaks_hour_by_hour(pushes: DataFrame) -> DataFrame:
+    measures = (measure.alias(name) for name, measure in _peak().items())
+    first_hour = hour_start("peak_start")
+    return _with_peak_repos(
         _pushes_in_next_hour(pushes)
         .groupBy("actor")
-        .agg(
-            F.sum("here").alias("total_pushes"),
-            F.max("size").alias("peak_pushes"),
-            F.min_by("start", fullest_first).alias("peak_start"),
-        )
+        .agg(*measures)
+        .withColumn("hour", F.explode(F.array(first_hour, first_hour + minutes(60))))
+        .join(pushes.withColumn("hour", hour_start("created_at")), ["actor", "hour"])
     )
-    # Joining on the two clock hours that a peak can touch spreads a hot user over many keys.
-    start, time, first_hour = F.col("peak_start"), F.col("created_at"), hour_start("peak_start")
+
+
+def _peak() -> dict[str, Column]:
+    return {
+        "total_pushes": F.sum("here"),
+        "peak_pushes": F.max("size"),
+        "peak_start": F.min_by("start", F.struct(-F.col("size"), "start")),
+    }
+
+
+def _with_peak_repos(pushes_and_peaks: DataFrame) -> DataFrame:
+    start, time = F.col("peak_start"), F.col("created_at")
     return (
-        peaks.withColumn("hour", F.explode(F.array(first_hour, first_hour + minutes(60))))
-        .join(pushes.withColumn("hour", hour_start(time)), ["actor", "hour"])
-        .where((time >= start) & (time < start + minutes(60)))
-        .groupBy(*peaks.columns)
+        pushes_and_peaks.where((time >= start) & (time < start + minutes(60)))
+        .groupBy("actor", "total_pushes", "peak_pushes", "peak_start")
         .agg(F.count_distinct("repo").alias("peak_repos"))
     )
 
@@ -150,7 +172,7 @@ def _pushes_in_next_hour(pushes: DataFrame) -> DataFrame:
     time, one, zero = F.col("created_at"), F.lit(1), F.lit(0)
     marks = F.stack(F.lit(2), time, one, zero, time - minutes(60), zero, one)
     clock_hour = Window.partitionBy("actor", "hour")
-    before = clock_hour.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows_before(["actor", "hour"], "start")
     exchanged = or_zero(F.sum(F.col("an_hour_later") - F.col("here")).over(before))
     return (
         pushes.select("actor", marks.alias("start", "here", "an_hour_later"))

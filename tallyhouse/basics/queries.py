@@ -16,7 +16,6 @@ from tallyhouse.plans import events, marts, sensors
 from tallyhouse.plans.facts import CLOSED, OPENED, PULL_REQUEST, PUSH
 from tallyhouse.runtime.scratch import fresh_path, materialize
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.replay import replay
 from tallyhouse.streaming import Progress
 from tallyhouse.streaming.documents import ingest_documents
 from tallyhouse.warehouse import Warehouse, layout
@@ -304,5 +303,6 @@ def hourly_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables when the history is streamed into empty ones."""
-    source, progress = replay(Dataset(spark, data_dir).documents), fresh_path(spark, "progress")
-    return ingest_documents(source, Warehouse.fresh(spark), Progress(progress)).tagged()
+    source = Dataset(spark, data_dir).replay("event_history")
+    progress = Progress(fresh_path(spark, "progress"))
+    return ingest_documents(source, Warehouse.fresh(spark), progress).tagged()

@@ -1,7 +1,7 @@
 """Strict reading of schemaless JSON through Spark's variant type.
 
 A struct schema cannot tell a missing field from an explicit null, and it turns a number into
-text where text is declared. A variant keeps both differences, and each line is parsed once.
+text where text is declared. A variant keeps both differences.
 """
 
 from pyspark.sql import Column
@@ -16,29 +16,6 @@ def is_blank(line: ColumnOrName) -> Column:
     return F.trim(line) == ""
 
 
-def parse_object(line: ColumnOrName) -> Column:
-    """The members of the one JSON object on the line, by name; null for any other line.
-
-    Spark's parser stops after the first value and ignores what follows. So the line is parsed
-    as a list of itself and its own hash: only a line that is exactly one value leaves the hash
-    in second place.
-    """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "map<string, variant>"))
-
-    # The one-element list binds the parsed value to a name, so that two uses cost one parse.
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def member(value: Column, name: str) -> Column:
-    """A member of a JSON object: SQL null if it is missing or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def members(value: Column) -> Column:
     """The members of a JSON object by name; null for other values."""
     return value.try_cast("map<string, variant>")

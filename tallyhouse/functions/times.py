@@ -20,7 +20,7 @@ HOUR_MINUTE = r"(\d{2}:\d{2})"
 def parse_event_time(text: ColumnOrName) -> Column:
     """The real time written exactly like ``2015-01-31T23:59:59Z``; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(EVENT_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(EVENT_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def parse_day_first_date(text: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import min_where
@@ -8,11 +8,14 @@ from tallyhouse.graph.model import ACTOR, REPO, Graph
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime.scratch import materialize
 
+RANKS = 64
+
 
 def components(graph: Graph) -> DataFrame:
     """Every node with its component, named after its lowest repository, and that one's size."""
     kind = F.col("kind")
-    members = graph.keep(graph.nodes.join(_labels(graph), "id").select("kind", "name", "leader"))
+    nodes = graph.nodes.withColumn("id", _ranked_id("id", "links"))
+    members = graph.keep(nodes.join(_labels(graph), "id").select("kind", "name", "leader"))
     summaries = members.groupBy("leader").agg(
         min_where(kind == REPO, "name").alias("component"),
         F.count_if(kind == ACTOR).alias("component_actors"),
@@ -27,7 +30,8 @@ def _labels(graph: Graph) -> DataFrame:
     Each step merges the nodes that chose the same leader and shrinks the graph by a constant
     factor on average, so the number of steps is logarithmic however long the paths are.
     """
-    edges = graph.edges.select(ACTOR, REPO).toDF("one", "other")
+    ends = (_ranked_id(kind, f"{kind}_links") for kind in (ACTOR, REPO))
+    edges = graph.edges.select(*ends).toDF("one", "other")
     steps = []
     while not steps or not edges.isEmpty():
         steps.append(graph.keep(_choose_leaders(edges, seed=len(steps))))
@@ -41,9 +45,19 @@ def _labels(graph: Graph) -> DataFrame:
     return labels
 
 
+def _ranked_id(node: str, links: str) -> Column:
+    """The id with the binary magnitude of the node's number of links in its lowest digits."""
+    return F.col(node) * RANKS + F.floor(F.log2(links))
+
+
+def _lot(node: str, seed: int) -> Column:
+    """Hubs draw the lowest lots and so absorb their neighbours at once; chance decides the rest."""
+    return F.pmod(F.xxhash64(F.lit(seed), node), F.lit(2**48)) - F.col(node) % RANKS * 2**48
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node chooses the lowest lot among itself and its neighbours."""
-    own_lot, other_lot = (F.xxhash64(F.lit(seed), end) for end in ("one", "other"))
+    own_lot, other_lot = _lot("one", seed), _lot("other", seed)
     leader = F.when(other_lot < own_lot, F.col("other")).otherwise(F.col("one"))
     return (
         edges.union(edges.select("other", "one"))

@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.percentiles import TRIM_BAND
 from tallyhouse.plans import sensors
 from tallyhouse.runtime.parallel import run_together
+from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.warehouse import Warehouse, layout
 
 
 def refresh_clean_readings(
     readings: DataFrame, warehouse: Warehouse, fractions: Mapping[str, float] = TRIM_BAND
 ) -> DataFrame:
-    """Replace the cleaned table and its quarantine of unreadable dates; read the first back."""
-    band = sensors.temperature_band(readings, fractions)
-    clean = sensors.clean_readings(readings, band)
-    unreadable = sensors.unreadable_readings(readings, band)
-    written, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(layout.CLEAN_READINGS, clean),
-        lambda: warehouse.replace(layout.UNDATED_READINGS, unreadable),
-    )
-    return written
+    """Replace the cleaned table and its quarantine of unreadable dates; read the first back.
+
+    Both are filled from one finished pass over the readings, so a failure in it changes neither.
+    """
+    clean, quarantine = map(warehouse.open, (layout.CLEAN_READINGS, layout.UNDATED_READINGS))
+    band, unreadable = sensors.temperature_band(readings, fractions), sensors.has_unreadable_date()
+    with Scratch(warehouse.spark, "readings") as scratch:
+        plausible = scratch.keep(sensors.plausible_indoor_readings(readings, band))
+        run_together(
+            warehouse.spark,
+            lambda: clean.overwrite(plausible.where(~unreadable)),
+            lambda: quarantine.overwrite(plausible.where(unreadable)),
+        )
+    return clean.read()
 
 
 def refresh_sensor_tables(

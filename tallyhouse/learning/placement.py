@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import parse_day_first_time
 from tallyhouse.functions.values import or_zero
 from tallyhouse.learning.logistic import fit_probability
-from tallyhouse.plans.sensors import INDOOR, OUTDOOR, with_day
+from tallyhouse.plans.sensors import INDOOR, OUTDOOR, dated
 
 # Degrees Celsius. A value outside this range is a probe fault, which either probe can have.
 WORKING_RANGE = (-35, 60)
@@ -22,7 +22,7 @@ def classify_placement(readings: DataFrame, cutoff: date) -> DataFrame:
     The model is fitted to counts per week, hour, temperature and label, so its cost does not grow
     with the number of readings.
     """
-    usable = with_day(readings.where(F.isnotnull("temp"))).withColumns(
+    usable = dated(readings.where(F.isnotnull("temp"))).withColumns(
         {"week": F.weekofyear("noted_date_dt"), "hour": F.hour(parse_day_first_time("noted_date"))}
     )
     day, label = F.col("noted_date_dt"), F.col("out_in")

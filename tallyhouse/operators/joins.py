@@ -1,12 +1,11 @@
-"""Joins that Spark lacks, or that need care at scale."""
+"""Joins that need care at scale."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
-from tallyhouse.functions.times import day_of
 
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -44,49 +43,3 @@ def one_shard(member: ColumnOrName, shards: ColumnOrName) -> Column:
 def every_shard(shards: ColumnOrName) -> Column:
     """Generator: one copy of the row for each shard."""
     return F.explode(F.sequence(F.lit(0), as_column(shards) - 1))
-
-
-def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str
-) -> DataFrame:
-    """Give each left row the latest right row of its keys at or before its time, or nulls.
-
-    Among right rows of one instant, the lowest by the remaining columns wins. Apart from the keys,
-    the two sides must not share column names.
-
-    No pairs are formed. Both sides are merged into a timeline with one row per key and instant,
-    which is scanned one day at a time; a second scan, with one row per day, carries the last
-    match over into later days.
-    """
-    values = [name for name in right.columns if name not in {*keys, right_time}]
-    match = F.struct(right_time, *values).alias("_match")
-    offered = right.select(*keys, F.col(right_time).alias(left_time), match)
-    asked = left.select(*keys, left_time, F.lit(True).alias("_asked"))
-    timeline = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, left_time])
-        .groupBy(*keys, left_time)
-        .agg(F.min("_match").alias("_match"), F.max("_asked").alias("_asked"))
-        .withColumn("_day", day_of(left_time))
-    )
-
-    earlier_days = (
-        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        timeline.groupBy(*keys, "_day")
-        .agg(F.max("_match").alias("_match"))
-        .select(*keys, "_day", F.last("_match", True).over(earlier_days).alias("_carried"))
-    )
-    day_so_far = (
-        Window.partitionBy(*keys, "_day")
-        .orderBy(left_time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        timeline.withColumn("_match", F.last("_match", True).over(day_so_far))
-        .where("_asked")
-        .join(carried, [*keys, "_day"])
-        .select(*keys, left_time, F.coalesce("_match", "_carried").alias("_match"))
-    )
-    return left.join(answers, [*keys, left_time], "left").select(*left.columns, "_match.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.values import or_zero
+from tallyhouse.functions.windows import rows_before, rows_so_far
 from tallyhouse.runtime.scratch import checkpoint
 
 # monotonically_increasing_id() keeps the row's index within its partition in the low 33 bits.
@@ -32,19 +33,13 @@ def running_totals(
     out only where the rows of one key are bounded anyway.
     """
     if bucket is None:
-        so_far = (
-            Window.partitionBy(*keys)
-            .orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        so_far = rows_so_far(keys, order)
         sums = {total: or_zero(F.sum(amount).over(so_far)) for total, amount in totals.items()}
         return rows.withColumns(sums)
 
     bucket_keys = [*keys, "_bucket"]
     bucketed = rows.withColumn("_bucket", bucket)
-    earlier = (
-        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = rows_before(keys, "_bucket")
     carried = F.struct(*(or_zero(F.sum(total).over(earlier)).alias(total) for total in totals))
     before_bucket = (
         bucketed.groupBy(*bucket_keys)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import hour_start, parse_event_time, time_literal
 from tallyhouse.functions.values import branch_name, first_that_applies, list_length
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.parsing import keep_parsed
 from tallyhouse.periods import ALL_HISTORY, HISTORY_START, Hours
 from tallyhouse.plans.facts import FACT_KINDS, FactKind
 
@@ -45,25 +46,30 @@ def defect(start: datetime | None = None) -> Column:
 
 def flatten(documents: DataFrame, *extra: Column | str) -> DataFrame:
     """One flat event per document, with the columns of both fact tables and any ``extra``."""
+    return _flat_fields(documents, *extra).withColumn("created_at", parse_event_time("created_at"))
+
+
+def timed_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
+    """The flat events of the documents that have a sound time."""
+    fields = _flat_fields(documents, *extra)
+    return keep_parsed(fields, "created_at", parse_event_time("created_at"))
+
+
+def _flat_fields(documents: DataFrame, *extra: Column | str) -> DataFrame:
     return documents.select(
         "seq",
         F.col("type").alias("event_type"),
-        parse_event_time("created_at").alias("created_at"),
+        "created_at",
         F.col("actor.login").alias("actor"),
         F.col("repo.name").alias("repo"),
         branch_name("payload.ref").alias("ref"),
         list_length("payload.commits").alias("commit_count"),
         F.col("payload.number").alias("pr_number"),
-        F.col("payload.action").alias("action"),
+        "payload.action",
         *extra,
     )
 
 
-def timed_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
-    """The flat events of the documents that have a sound time."""
-    return flatten(documents, *extra).where(F.col("created_at").isNotNull())
-
-
 def sound_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
     """The flat events of the push and pull request documents that have no defect."""
     return timed_events(of_kinds(documents).where(missing_field().isNull()), *extra)

@@ -2,19 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from tallyhouse import schemas
 from tallyhouse.functions.json_values import (
     elements,
     has_no_value,
     int_value,
     is_blank,
-    member,
-    members,
-    parse_object,
     string_value,
 )
 from tallyhouse.functions.times import parse_event_time
 from tallyhouse.functions.values import branch_name, first_that_applies, list_length, text_or_empty
+from tallyhouse.operators.parsing import with_json_object
 from tallyhouse.plans.facts import FACT_TYPES
 
 OK = "ok"
@@ -23,9 +23,9 @@ OK = "ok"
 HARMLESS_VERDICTS = [OK, "blank", "other_type"]
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, shape: DataType = schemas.JSON_DOCUMENT) -> DataFrame:
     """Add ``fields``, the members of the line's object or null, and its ``event_type``."""
-    parsed = lines.withColumn("fields", parse_object("line"))
+    parsed = with_json_object(lines, "line", "fields", shape)
     return parsed.withColumn("event_type", string_value(F.col("fields")["type"]))
 
 
@@ -35,9 +35,9 @@ def with_envelope(lines: DataFrame) -> DataFrame:
     return with_fields(lines).withColumns(
         {
             "created_at": parse_event_time(string_value(fields["created_at"])),
-            "actor": string_value(member(fields["actor"], "login")),
-            "repo": string_value(member(fields["repo"], "name")),
-            "payload": members(fields["payload"]),
+            "actor": string_value(fields["actor"]["login"]),
+            "repo": string_value(fields["repo"]["name"]),
+            "payload": fields["payload"],
         }
     )
 
@@ -63,20 +63,20 @@ def line_events(lines: DataFrame) -> DataFrame:
     """A flat event and a ``verdict`` per line. Only a line that needs repair keeps its text."""
     payload = F.col("payload")
     readers = {"ref": string_value, "commits": elements, "number": int_value, "action": string_value}
-    typed = {name: read(payload[name]) for name, read in readers.items()}
-    mistyped = F.greatest(*(is_mistyped(payload[name], typed[name]) for name in typed))
+    mistyped = F.greatest(*(is_mistyped(payload[name], F.col(name)) for name in readers))
     return (
         with_envelope(lines)
+        .withColumns({name: read(payload[name]) for name, read in readers.items()})
         .withColumn("verdict", verdict(mistyped))
         .select(
             "event_type",
             "created_at",
             "actor",
             "repo",
-            branch_name(typed["ref"]).alias("ref"),
-            list_length(typed["commits"]).alias("commit_count"),
-            typed["number"].alias("pr_number"),
-            typed["action"].alias("action"),
+            branch_name("ref").alias("ref"),
+            list_length("commits").alias("commit_count"),
+            F.col("number").alias("pr_number"),
+            "action",
             "verdict",
             "file_name",
             F.when(~F.col("verdict").isin(HARMLESS_VERDICTS), F.col("line")).alias("line"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_day_first_date
+from tallyhouse.operators.parsing import keep_parsed
 from tallyhouse.operators.percentiles import TRIM_BAND, count_values, percentiles
 from tallyhouse.operators.ranking import top_k_per_group
 
@@ -42,6 +43,11 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("noted_date_dt", parse_day_first_date("noted_date"))
 
 
+def dated(readings: DataFrame) -> DataFrame:
+    """:func:`with_day` for only the readings that have a day."""
+    return keep_parsed(readings, "noted_date_dt", parse_day_first_date("noted_date"))
+
+
 def has_unreadable_date() -> Column:
     """A date that is there but makes no sense. A missing date is not a defect."""
     return F.isnotnull("noted_date") & F.isnull("noted_date_dt")

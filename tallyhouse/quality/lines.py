@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_values import elements, json_type, members, string_value
 from tallyhouse.plans.facts import PUSH
 from tallyhouse.plans.lines import is_mistyped, verdict, with_envelope, with_fields
+from tallyhouse.schemas import JSON_OBJECT
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     # A member named "a.b" and the member "b" of "a" have one path, and their line counts once.
     fields = F.array_distinct(F.flatten(F.transform(F.map_entries("fields"), itself_and_members)))
     return (
-        with_fields(lines)
+        with_fields(lines, JSON_OBJECT)
         .select("line_id", "event_type", F.inline(fields))
         .groupBy("event_type", "path", "json_type")
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))

@@ -9,6 +9,7 @@ DATE = T.DateType()
 INT = T.IntegerType()
 STRING = T.StringType()
 TIME = T.TimestampNTZType()
+VARIANT = T.VariantType()
 
 
 def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
@@ -47,6 +48,17 @@ SLIM_DOCUMENT = record(
     payload=record(ref=STRING, commits=T.ArrayType(record(sha=STRING)), action=STRING, number=INT),
 )
 
+# A document on a line of JSON text. Its leaves are variants, so that their types can be checked.
+JSON_DOCUMENT = record(
+    type=VARIANT,
+    created_at=VARIANT,
+    actor=record(login=VARIANT),
+    repo=record(name=VARIANT),
+    payload=record(ref=VARIANT, commits=VARIANT, action=VARIANT, number=VARIANT),
+)
+
+JSON_OBJECT = T.MapType(STRING, VARIANT)
+
 EVENT_LINE = record(line_id=BIGINT, file_name=STRING, line=STRING)
 
 PUSH = record(created_at=TIME, actor=STRING, repo=STRING, ref=STRING, commit_count=INT)

@@ -1,8 +1,10 @@
 """Replaying a stored table as a stream, to run history through a streaming job."""
 
+from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.runtime.scratch import fresh_path
 from tallyhouse.sources.source import Source
@@ -10,17 +12,21 @@ from tallyhouse.sources.source import Source
 REPLAY_BATCHES = 3
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Source:
-    """A source that delivers all ``rows``, unchanged, in about ``batches`` batches.
+def replay(
+    spark: SparkSession, table: Source, schema: StructType, batches: int = REPLAY_BATCHES
+) -> Source:
+    """A source that delivers all rows of ``table``, unchanged, in about ``batches`` batches.
 
-    A file stream advances by whole files, so the rows are copied, without a shuffle, into files
-    that hold no more than one batch each.
+    A file stream advances by whole files. A table with enough of them is streamed where it lies;
+    any other is first copied, without a shuffle, into files of no more than one batch each.
     """
-    spark = rows.sparkSession
-    folder = fresh_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    copied = spark.read.schema(rows.schema).parquet(folder)
-    return Source(folder, options={"maxFilesPerTrigger": str(files_per_batch(copied, batches))})
+    rows = table.read(spark, schema)
+    if len(rows.inputFiles()) < batches:
+        table = Source(fresh_path(spark, "replay"))
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(table.path)
+        rows = table.read(spark, schema)
+    pace = {"maxFilesPerTrigger": str(files_per_batch(rows, batches))}
+    return replace(table, options={**table.options, **pace})
 
 
 def files_per_batch(rows: DataFrame, batches: int = REPLAY_BATCHES) -> int:

@@ -1,11 +1,12 @@
 """Streams of facts: the user mart, alerts on busy repositories, and pushes before an opening."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import hour_start, minutes
 from tallyhouse.functions.values import or_zero
+from tallyhouse.periods import ONE_DAY, Days
 from tallyhouse.plans.facts import OPENED, Facts
 from tallyhouse.plans.marts import user_activity
 from tallyhouse.sources import Source
@@ -53,19 +54,49 @@ def alert_on_busy_repositories(
 def match_pushes_to_openings(facts: Facts, warehouse: Warehouse, progress: Progress) -> DataFrame:
     """Pair each opening with its author's pushes to that repository in the 60 minutes up to it.
 
-    The clock hour is part of the join key, so a lookup meets at most an hour of one author's work
-    on one repository, and a hot author is spread over the whole state store.
+    Either stream may be any distance ahead, so no row can ever be forgotten. Spark's own stream
+    join would hold both feeds whole in its state store; here they are appended to a table, of
+    which each batch reads only the days around its own.
     """
-    matches = warehouse.open(layout.PUSHES_BEFORE_OPENING)
-    opened_at, opening_hour = F.col("opened_at"), hour_start("opened_at")
-    openings = (
-        facts.pull_requests.where(F.col("action") == OPENED)
-        .selectExpr("actor", "repo", "created_at AS opened_at", "pr_number")
-        .withColumn("hour", F.explode(F.array(opening_hour - minutes(60), opening_hour)))
-    )
-    pushes = facts.pushes.withColumnRenamed("created_at", "pushed_at")
-    pairs = openings.join(
-        pushes.withColumn("hour", hour_start("pushed_at")), ["actor", "repo", "hour"]
-    ).where(F.col("pushed_at").between(opened_at - minutes(60), opened_at))
-    progress.run(pairs, matches.write_batch)
+    seen, matches = map(warehouse.open, (layout.MATCHABLE_ACTIVITY, layout.PUSHES_BEFORE_OPENING))
+
+    def match(batch: str, rows: DataFrame) -> None:
+        seen.write_batch(batch, rows)
+        days = Days.found_in(seen.read_batch(batch)).only
+        around = Days.listed({day + shift * ONE_DAY for day in days for shift in (-1, 0, 1)})
+        nearby = seen.read().where(around.cover(F.col("event_date")))
+        matches.write_batch(batch, _new_pairs(nearby, is_new=F.col("batch") == batch))
+
+    progress.run(facts.activity().where(F.col("is_push") | (F.col("action") == OPENED)), match)
     return matches.read().drop("batch")
+
+
+def _new_pairs(activity: DataFrame, is_new: Column) -> DataFrame:
+    """The matching pairs with at least one new side.
+
+    The clock hour is part of the join key, so an opening meets at most two hours of one author's
+    pushes to one repository.
+    """
+    opened_at, hour = F.col("opened_at"), hour_start("created_at")
+    openings = activity.where(~F.col("is_push")).select(
+        "actor",
+        "repo",
+        F.explode(F.array(hour - minutes(60), hour)).alias("hour"),
+        F.col("created_at").alias("opened_at"),
+        "pr_number",
+        is_new.alias("is_new_opening"),
+    )
+    pushes = activity.where("is_push").select(
+        "actor",
+        "repo",
+        hour.alias("hour"),
+        F.col("created_at").alias("pushed_at"),
+        "ref",
+        "commit_count",
+        is_new.alias("is_new_push"),
+    )
+    return (
+        openings.join(pushes, ["actor", "repo", "hour"])
+        .where(F.col("pushed_at").between(opened_at - minutes(60), opened_at))
+        .where("is_new_opening OR is_new_push")
+    )

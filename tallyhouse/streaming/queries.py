@@ -8,7 +8,7 @@ from tallyhouse.runtime.parallel import map_together
 from tallyhouse.runtime.scratch import fresh_path
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.dumps import read_dumps, stream_dumps, write_dumps
-from tallyhouse.sources.replay import files_per_batch, replay
+from tallyhouse.sources.replay import files_per_batch
 from tallyhouse.sources.source import read_readings
 from tallyhouse.streaming import documents, dumps, facts, pull_requests, sensors
 from tallyhouse.streaming.runner import Progress
@@ -19,26 +19,26 @@ from tallyhouse.warehouse.layout import REPOSITORY_STATS
 def stream_ingest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables after the history was streamed into the stored rows."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.fresh(spark, data.facts.table_rows())
-    return documents.ingest_documents(replay(data.documents), warehouse, _progress(spark)).tagged()
+    source, warehouse = data.replay("event_history"), Warehouse.fresh(spark, data.facts.table_rows())
+    return documents.ingest_documents(source, warehouse, _progress(spark)).tagged()
 
 
 def stream_repository_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository mart as kept current straight from the documents."""
-    source, warehouse = replay(Dataset(spark, data_dir).documents), Warehouse.fresh(spark)
+    source, warehouse = Dataset(spark, data_dir).replay("event_history"), Warehouse.fresh(spark)
     documents.ingest_documents(source, warehouse, _progress(spark), [REPOSITORY_STATS])
     return warehouse.read(REPOSITORY_STATS)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and type, with repeated deliveries counted once."""
-    source = replay(Dataset(spark, data_dir).slim_documents)
+    source = Dataset(spark, data_dir).replay("event_history", schemas.SLIM_DOCUMENT)
     return documents.count_events_by_hour(source, Warehouse.fresh(spark), _progress(spark))
 
 
 def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every pull request."""
-    source = replay(Dataset(spark, data_dir).slim_documents)
+    source = Dataset(spark, data_dir).replay("event_history", schemas.SLIM_DOCUMENT)
     return pull_requests.track_pull_requests(source, Warehouse.fresh(spark), _progress(spark))
 
 
@@ -58,7 +58,7 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_busy_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a repository had at least three pushes."""
-    pushes = replay(Dataset(spark, data_dir).pushes).stream(spark, schemas.PUSH)
+    pushes = Dataset(spark, data_dir).replay("stored_pushes").stream(spark, schemas.PUSH)
     return facts.alert_on_busy_repositories(pushes, Warehouse.fresh(spark), _progress(spark))
 
 
@@ -70,12 +70,14 @@ def stream_pushes_before_opening(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_yearly_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's coldest and hottest indoor days as kept current from the readings."""
-    readings = read_readings(spark, replay(Dataset(spark, data_dir).readings), streaming=True)
+    source = Dataset(spark, data_dir).replay("sensor_readings")
+    readings = read_readings(spark, source, streaming=True)
     return sensors.maintain_extreme_days(readings, Warehouse.fresh(spark), _progress(spark))
 
 
 def _replay_facts(spark: SparkSession, data_dir: str) -> Facts:
-    return facts.stream_facts(spark, *map_together(spark, replay, Dataset(spark, data_dir).facts))
+    tables = ["stored_pushes", "stored_pull_requests"]
+    return facts.stream_facts(spark, *map_together(spark, Dataset(spark, data_dir).replay, tables))
 
 
 def _progress(spark: SparkSession) -> Progress:

@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime.scratch import Scratch
-from tallyhouse.warehouse.catalog import short_digest
 
 BatchHandler = Callable[[str, DataFrame], None]
 
+# Spark saves a stream's id with its progress and shows it to the batches under this name.
+STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 # State that never expires belongs on the executors' disks, not on their heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,17 +38,22 @@ class Progress:
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Call ``handle(batch_name, rows)`` for each batch. It must read the rows exactly once.
 
-        Batch names sort in the order of the batches, and a repeated batch keeps its name.
+        No two batches of any streams share a name, but a repeated batch keeps its own.
         """
-        prefix = f"stream-{short_digest(self.folder.rstrip('/'))}"
+        spark = stream.sparkSession
+
+        def name_and_handle(rows: DataFrame, number: int) -> None:
+            stream_id = spark.sparkContext.getLocalProperty(STREAM_ID_PROPERTY)
+            handle(f"stream-{stream_id}-{number:012d}", rows)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda rows, number: handle(f"{prefix}-{number:012d}", rows))
+            .foreachBatch(name_and_handle)
             .option("checkpointLocation", self.folder)
             .trigger(**trigger)
         )
-        with _default_settings(stream.sparkSession, STATE_ON_DISK):
+        with _default_settings(spark, STATE_ON_DISK):
             query = writer.start()
         try:
             query.awaitTermination()

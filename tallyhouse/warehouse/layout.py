@@ -113,6 +113,13 @@ RAW_DOCUMENTS = TableSpec(
     record(file_name=STRING, event_type=STRING, document=STRING, batch=STRING),
 )
 
+MATCHABLE_ACTIVITY = TableSpec(
+    BatchTable,
+    "raw",
+    "matchable_activity",
+    record(schemas.PUSH, pr_number=INT, is_push=BOOLEAN, event_date=DATE, batch=STRING),
+)
+
 # Input that a job set aside, whole and with the reason.
 
 REJECTED_DOCUMENTS = TableSpec(

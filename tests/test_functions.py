@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json_values, times, values
+from tallyhouse.operators.parsing import with_json_object
+from tallyhouse.schemas import JSON_OBJECT
 
 
 @pytest.fixture
@@ -80,17 +82,18 @@ def test_a_total_beyond_32_bits_fails(build, configure, ansi):
         build.frame([(2**31,)], "total long").select(values.checked_int("total")).collect()
 
 
-def test_a_line_must_be_exactly_one_object(check):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\r']
-    others = ["", "[]", "1", "{", "{} x", "{}{}", "{},{}", '{},"1"]', '{"a": NaN}', '{"a": 1,}']
-    cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
-    check(lambda line: json_values.parse_object(line).isNotNull(), cases)
+def json_objects(build, lines):
+    return with_json_object(build.frame(zip(lines), "line string"), "line", "object", JSON_OBJECT)
+
 
+def test_a_line_must_be_exactly_one_object(build):
+    objects = ["{}", ' {"a": [1, {"b": null}]}\r']
+    others = ["", "[]", "1", "{", "{} x", "{}{}", "{},{}", "{},1]", '{"a": NaN}', '{"a": 1,}']
+    parsed = json_objects(build, objects + others).where("object IS NOT NULL")
+    assert [row.line for row in parsed.select("line").collect()] == objects
 
-def test_json_values_are_not_converted_to_fit(check):
-    def of_member(read):
-        return lambda line: read(json_values.parse_object(line)["a"])
 
+def test_json_values_are_not_converted_to_fit(build):
     lines = ['{"a": 7}', '{"a": "7"}', '{"a": 7.5}', '{"a": 2147483648}', '{"a": null}', "{}"]
     expectations = {
         json_values.int_value: [7, None, None, None, None, None],
@@ -98,4 +101,5 @@ def test_json_values_are_not_converted_to_fit(check):
         json_values.json_type: ["number", "string", "number", "number", "null", None],
     }
     for read, expected in expectations.items():
-        check(of_member(read), dict(zip(lines, expected, strict=True)))
+        found = json_objects(build, lines).select(read(F.col("object")["a"]))
+        assert [row[0] for row in found.collect()] == expected

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, keyed, ordered, percentiles, ranking, unions
+from tallyhouse.operators import joins, keyed, ordered, percentiles, ranking, skew, timeline, unions
 from tests.building import at, day
 from tests.comparing import assert_rows, executed_plan
 
@@ -74,7 +74,17 @@ def test_rows_are_numbered_across_partitions_even_if_most_share_a_value(spark, c
     assert max(size["count"] for size in sizes) < 400
 
 
-def test_asof_join_matches_a_search_through_all_pairs(build):
+def test_hot_keys_are_counted_over_all_inputs_and_the_largest_come_first(build, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    one, other = (build.frame(zip(keys), "key string") for keys in ("aabbbcc", [*"aa", *[None] * 9]))
+    assert skew.hot_keys("key", one, other) == ["a", "b"]
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    assert skew.hot_keys("key", one, other) == ["a"]
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 30, 1000])
+def test_asof_join_matches_a_search_through_all_pairs(build, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     random = Random(2)
 
     def time():
@@ -87,10 +97,10 @@ def test_asof_join_matches_a_search_through_all_pairs(build):
         earlier = [(t, v) for k, t, v in right if k == key and asked and t <= asked]
         return max(earlier, key=lambda found: (found[0], -found[1]), default=(None, None))
 
-    joined = joins.asof_join(
+    joined = timeline.asof_join(
         build.frame(left, "key string, asked timestamp_ntz"),
         build.frame(right, "key string, found timestamp_ntz, value int"),
-        ["key"],
+        "key",
         "asked",
         "found",
     )

@@ -30,6 +30,7 @@ def test_an_hourly_load_filters_in_the_scan_and_skips_the_long_texts(data):
     assert "GreaterThanOrEqual(created_at,2015-01-01T15:00:00Z)" in plan
     assert "LessThan(created_at,2015-01-01T16:00:00Z)" in plan
     assert not re.search("message|author|body", plan)
+    assert plan.count("RLIKE") == 1
 
 
 def test_a_mart_day_reads_one_partition_and_only_the_columns_it_needs(data, warehouse):

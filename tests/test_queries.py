@@ -5,6 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from tallyhouse.operators import skew
 from tallyhouse.queries import all_queries
 from tests.comparing import assert_matches_sql
 
@@ -18,6 +19,13 @@ def sql_of(name: str) -> str | None:
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
+WITH_A_PLAN_FOR_HOT_KEYS = [
+    "last_push_before_opening",
+    "push_bursts",
+    "push_gap_percentiles",
+    "pushes_while_open",
+    "work_sessions",
+]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -27,6 +35,14 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
+def test_query_matches_its_sql_when_keys_count_as_hot(spark, request, monkeypatch, name, folder):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 70)
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, name, awkward_dir, empty_dir):
     awkward, empty = QUERIES[name](spark, awkward_dir), QUERIES[name](spark, empty_dir)

@@ -5,7 +5,7 @@ from tallyhouse.jobs.daily_marts import BOTH_MARTS
 from tallyhouse.jobs.fact_tables import FactTables
 from tallyhouse.sources.dumps import stream_dumps
 from tallyhouse.sources.source import read_readings
-from tallyhouse.streaming import documents, dumps, facts, pull_requests, sensors
+from tallyhouse.streaming import Progress, documents, dumps, facts, pull_requests, sensors
 from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.tables import BatchTable, DailyTable
 from tests.building import at, day, document, pull_request, push, stopped_at
@@ -30,6 +30,13 @@ def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, wareh
     assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq", "reason"), [(2, "no_time")])
 
 
+def test_two_streams_do_not_overwrite_each_others_quarantine(build, warehouse, tmp_path):
+    for seq in (1, 2):
+        source, progress = build.source([push(seq, None)]), Progress(str(tmp_path / f"stream-{seq}"))
+        documents.ingest_documents(source, warehouse, progress)
+    assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq"), [(1,), (2,)])
+
+
 def test_a_delivery_repeated_much_later_counts_once(build, warehouse, progress):
     deliveries = [document(1, "Fork", at("10:00")), document(2, None, at("10:30"), event_id=None)]
     source = build.source([*deliveries, document(3, "Fork", at("10:00", 300))])
