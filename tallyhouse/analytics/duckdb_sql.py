@@ -138,7 +138,8 @@ FROM waits LEFT JOIN stored_pushes AS push ON waits.repo = push.repo
 GROUP BY ALL"""
 
 NEW_CONTRIBUTORS_DAILY = """
-WITH firsts AS (SELECT repo, actor, min(created_at)::DATE AS first_day FROM stored_pushes GROUP BY ALL),
+WITH firsts AS (
+    SELECT repo, actor, min(created_at)::DATE AS first_day FROM stored_pushes GROUP BY ALL),
 days AS (
     SELECT repo, created_at::DATE AS event_date, count(DISTINCT actor) AS contributors
     FROM stored_pushes GROUP BY ALL)
@@ -157,13 +158,15 @@ FROM (SELECT created_at::DATE AS event_date, repo,
 QUALIFY place <= 5"""
 
 TRENDING_REPOSITORIES = f"""
-WITH weeks AS (SELECT week_start, repo, count(DISTINCT actor) AS actors FROM {_ACTIVITY} GROUP BY ALL),
+WITH weeks AS (
+    SELECT week_start, repo, count(DISTINCT actor) AS actors FROM {_ACTIVITY} GROUP BY ALL),
 gains AS (
     SELECT weeks.*, coalesce(earlier.actors, 0) AS previous_actors,
            weeks.actors - previous_actors AS gain
     FROM weeks LEFT JOIN weeks AS earlier
          ON weeks.repo = earlier.repo AND earlier.week_start = weeks.week_start - 7)
-SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, repo)::INT AS place,
+SELECT week_start,
+       row_number() OVER (PARTITION BY week_start ORDER BY gain DESC, repo)::INT AS place,
        repo, actors, previous_actors, gain
 FROM gains WHERE gain > 0 QUALIFY place <= 10"""
 
@@ -251,7 +254,8 @@ WITH days AS {_INDOOR_DAYS},
 warm AS (
     SELECT *, noted_date_dt - (row_number() OVER (PARTITION BY room_id ORDER BY noted_date_dt))::INT
               AS run
-    FROM days JOIN (SELECT room_id, {percentile("temp", 75)} AS threshold FROM days GROUP BY room_id)
+    FROM days
+    JOIN (SELECT room_id, {percentile("temp", 75)} AS threshold FROM days GROUP BY room_id)
          USING (room_id)
     WHERE temp > threshold)
 SELECT room_id, min(noted_date_dt) AS first_day, max(noted_date_dt) AS last_day,
@@ -263,15 +267,16 @@ WITH times AS (
     SELECT DISTINCT room_id, noted_date_dt + try_cast(regexp_extract(
         noted_date, '^[0-9]+-[0-9]+-[0-9]{{4}} (([01][0-9]|2[0-3]):[0-5][0-9])', 1) AS TIME) AS seen
     FROM ({plans.DATED_READINGS}) WHERE room_id IS NOT NULL AND temp IS NOT NULL)
-SELECT room_id, seen AS last_seen, lead(seen) OVER (PARTITION BY room_id ORDER BY seen) AS next_seen,
+SELECT room_id, seen AS last_seen,
+       lead(seen) OVER (PARTITION BY room_id ORDER BY seen) AS next_seen,
        date_diff('minute', last_seen, next_seen) AS gap_minutes
 FROM times WHERE seen IS NOT NULL QUALIFY gap_minutes > 48 * 60"""
 
 FILL_DAILY_TEMPERATURES = f"""
 WITH days AS {_INDOOR_DAYS},
 calendar AS (
-    SELECT room_id,
-           unnest(generate_series(min(noted_date_dt), max(noted_date_dt), INTERVAL 1 DAY))::DATE AS day
+    SELECT room_id, unnest(
+        generate_series(min(noted_date_dt), max(noted_date_dt), INTERVAL 1 DAY))::DATE AS day
     FROM days GROUP BY room_id)
 SELECT calendar.room_id, day AS noted_date_dt, if(day = a.noted_date_dt, a.readings, 0) AS readings,
        if(day = a.noted_date_dt, a.temp, a.temp + (b.temp::DOUBLE - a.temp)

@@ -16,9 +16,6 @@ from tallyhouse.operators.percentiles import (
 from tallyhouse.operators.skew import split_by_key_size
 from tallyhouse.plans.events import of_kinds, timed_events
 from tallyhouse.plans.facts import PUSH
-from tallyhouse.runtime.scratch import materialize
-
-SECONDS_PER_DAY = 86_400
 
 
 def trimmed_sizes(pushes: DataFrame) -> DataFrame:
@@ -65,9 +62,8 @@ def gap_percentiles(
 ) -> DataFrame:
     """Exact percentiles of the time between a repository's pushes, over all repositories."""
     fractions = {str(percent): percent / 100 for percent in percents}
-    counts = materialize(gap_counts(pushes))
     return (
-        wide_percentiles(counts, "gap_seconds", fractions, bucket_width=SECONDS_PER_DAY)
+        wide_percentiles(gap_counts(pushes), "gap_seconds", fractions)
         .where(F.col("weight") > 0)
         .unpivot("weight", list(fractions), "percentile", "gap_seconds")
         .select(F.col("percentile").cast("int"), "gap_seconds", F.col("weight").alias("gaps"))

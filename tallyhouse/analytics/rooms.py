@@ -28,9 +28,9 @@ def extreme_days_by_room(readings: DataFrame, k: int = EXTREME_DAY_COUNT) -> Dat
 
 def indoor_outdoor(readings: DataFrame) -> DataFrame:
     """Per room and day: the readings and median of each probe, and indoor minus outdoor."""
-    sides = {"indoor": F.col("out_in") == INDOOR, "outdoor": F.col("out_in") == OUTDOOR}
-    counts = [or_zero(max_where(test, "weight")).alias(f"{s}_readings") for s, test in sides.items()]
-    medians = [max_where(test, "median").alias(f"{s}_median") for s, test in sides.items()]
+    sides = [("indoor", F.col("out_in") == INDOOR), ("outdoor", F.col("out_in") == OUTDOOR)]
+    counts = [or_zero(max_where(test, "weight")).alias(f"{side}_readings") for side, test in sides]
+    medians = [max_where(test, "median").alias(f"{side}_median") for side, test in sides]
     return (
         _daily_medians(readings, [INDOOR, OUTDOOR])
         .groupBy(*ROOM_DAY)
@@ -94,7 +94,7 @@ def anomalies(readings: DataFrame, tolerance: int = 5) -> DataFrame:
     """The readings more than ``tolerance`` spreads away from their probe's median of the month.
 
     The spread is the median distance from that median, but counts as at least one degree. Each
-    temperature is judged once, and only the few odd ones are joined back to their readings.
+    temperature is rated once, and only the few odd ones are joined back to their readings.
     """
     probe_month = ["room_id", "out_in", "month"]
     used = _usable(readings, [INDOOR, OUTDOOR]).withColumn("month", F.trunc("noted_date_dt", "MM"))

@@ -71,6 +71,7 @@ def streaks(facts: Facts) -> DataFrame:
     runs = consecutive_days(_active_days(facts), ["actor"], "event_date")
     latest = facts.activity().agg(F.max("event_date").alias("latest_day"))
     is_current = F.col("last_day") == F.col("latest_day")
+    longest_first = F.struct(-F.col("day_count"), "first_day")
     return (
         attach_scalars(runs, latest)
         .groupBy("actor")
@@ -78,7 +79,7 @@ def streaks(facts: Facts) -> DataFrame:
             F.sum("day_count").alias("active_days"),
             F.count("*").alias("streaks"),
             F.max("day_count").alias("longest_days"),
-            F.min_by("first_day", F.struct(-F.col("day_count"), "first_day")).alias("longest_start"),
+            F.min_by("first_day", longest_first).alias("longest_start"),
             or_zero(max_where(is_current, "day_count")).alias("current_days"),
         )
     )

@@ -31,10 +31,12 @@ SELECT event_type, created_at, actor, repo, seq, event_id FROM ({plans.SOUND_EVE
 QUALIFY seq = max(seq) OVER (PARTITION BY event_type, created_at, actor, repo)"""
 
 EVENTS_BY_TIME = f"""
-SELECT seq, event_type, created_at, actor, repo FROM ({plans.SOUND_EVENTS}) ORDER BY created_at, seq"""
+SELECT seq, event_type, created_at, actor, repo FROM ({plans.SOUND_EVENTS})
+ORDER BY created_at, seq"""
 
 UNTOUCHED_PUSHES = f"""
-FROM stored_pushes ANTI JOIN ({plans.pushes_of(plans.SOUND_EVENTS)}) USING (created_at, actor, repo)"""
+FROM stored_pushes
+ANTI JOIN ({plans.pushes_of(plans.SOUND_EVENTS)}) USING (created_at, actor, repo)"""
 
 CHECKED_PUSHES = "FROM stored_pushes"
 

@@ -9,7 +9,7 @@ from tallyhouse.functions import times, values
 from tallyhouse.jobs.hourly_load import load_hours
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.keyed import latest_by_key, require_not_null
-from tallyhouse.operators.percentiles import TRIM_BAND, count_values, percentiles
+from tallyhouse.operators.percentiles import TRIM_BAND, count_values, wide_percentiles
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.periods import ALL_DAYS, Days
 from tallyhouse.plans import events, marts, sensors
@@ -204,11 +204,11 @@ def readings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 5th and 95th percentile of all temperatures."""
     counts = count_values(Dataset(spark, data_dir).readings, [], "temp")
-    return percentiles(counts, [], "temp", TRIM_BAND).select(*TRIM_BAND)
+    return wide_percentiles(counts, "temp", TRIM_BAND).select(*TRIM_BAND)
 
 
 def readings_with_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading beside the band by which it is judged."""
+    """Every reading beside the band that decides whether it is kept."""
     return attach_scalars(Dataset(spark, data_dir).readings, temperature_band(spark, data_dir))
 
 
@@ -221,7 +221,8 @@ def readings_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_temperature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's lowest and highest cleaned temperature."""
     readings = Dataset(spark, data_dir).readings
-    return sensors.daily_ranges(sensors.clean_readings(readings, sensors.temperature_band(readings)))
+    band = sensors.temperature_band(readings)
+    return sensors.daily_ranges(sensors.clean_readings(readings, band))
 
 
 def days_by_cold(spark: SparkSession, data_dir: str) -> DataFrame:

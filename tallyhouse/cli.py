@@ -110,8 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added.add_argument
 

@@ -55,6 +55,10 @@ def time_literal(time: datetime | date) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
 

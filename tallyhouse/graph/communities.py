@@ -21,7 +21,8 @@ def communities(graph: Graph, merges: int = 3) -> DataFrame:
 
     A community never spans separate components.
     """
-    alone = graph.nodes_of(REPO).select("id", "links", F.col("id").alias("community"))
+    # Labels break ties, so they come from the names: ids differ from run to run.
+    alone = graph.nodes_of(REPO).select("id", "links", F.xxhash64("name").alias("community"))
     actors = _follow(graph, alone)
     repos = _follow(graph, actors)
     for _ in range(merges):

@@ -35,7 +35,8 @@ _SCORE_STEPS = ",".join(
     f"""
 scores_{step + 1} AS MATERIALIZED (
     SELECT neighbour AS node, count(*) AS links,
-           0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(previous.score / previous.links) AS score
+           0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(previous.score / previous.links)
+               AS score
     FROM scores_{step} AS previous JOIN arcs USING (node) GROUP BY neighbour)"""
     for step in range(20)
 )

@@ -2,7 +2,7 @@
 
 There are no labels, and machines are too few to form a cluster. So the model is one of ordinary
 accounts, learned by medians and quartiles that the machines cannot distort, and an account is
-judged by how far it lies from them. Names play no part.
+scored by how far it lies from them. Names play no part.
 """
 
 from math import tau
@@ -82,4 +82,5 @@ def without_automation(facts: Facts) -> Facts:
 
 def _excess(trait: Column, quartiles: Column) -> Column:
     deviation = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
-    return F.greatest(F.lit(0), (trait - quartiles[1]) / F.greatest(deviation, F.lit(MIN_DEVIATION)))
+    excess = F.greatest(trait - quartiles[1], F.lit(0))
+    return excess / F.greatest(deviation, F.lit(MIN_DEVIATION))

@@ -37,7 +37,7 @@ class Smoother(NamedTuple):
 
 
 def forecast_pushes(pushes: DataFrame, cutoff: date) -> DataFrame:
-    """Per repository known before ``cutoff``: last week's pushes, next week's and their forecast."""
+    """Per repository known before ``cutoff``: last week's pushes, next week's and a forecast."""
     history = materialize(_weekly_pushes(pushes, cutoff))
     return history.selectExpr(
         "repo",

@@ -17,7 +17,7 @@ ROOM_TEMPERATURE = 20
 
 
 def classify_placement(readings: DataFrame, cutoff: date) -> DataFrame:
-    """Judge the readings from ``cutoff`` on with a model of the labelled ones before it.
+    """Label the readings from ``cutoff`` on with a model of the labelled ones before it.
 
     The model is fitted to counts per week, hour, temperature and label, so its cost does not grow
     with the number of readings.
@@ -29,10 +29,11 @@ def classify_placement(readings: DataFrame, cutoff: date) -> DataFrame:
     examples = usable.where((day < cutoff) & label.isin(INDOOR, OUTDOOR))
     cells = examples.groupBy("week", "hour", "temp", "out_in").count()
     probability = fit_probability(cells, _features(), label == INDOOR, F.col("count"))
+    predicted = F.when(F.col("indoor_probability") >= 0.5, INDOOR).otherwise(OUTDOOR)
     return (
         usable.where(day >= cutoff)
         .select(*readings.columns, probability.alias("indoor_probability"))
-        .withColumn("predicted", F.when(F.col("indoor_probability") >= 0.5, INDOOR).otherwise(OUTDOOR))
+        .withColumn("predicted", predicted)
     )
 
 

@@ -1,4 +1,4 @@
-"""The models, run on a data folder. The default cutoffs leave its last weeks to judge them by."""
+"""The models, run on a data folder. The default cutoffs hold out its last weeks."""
 
 from datetime import date
 

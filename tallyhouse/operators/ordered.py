@@ -74,7 +74,9 @@ def consecutive_pairs(
     return inside.unionByName(across).where(F.col("earlier").isNotNull())
 
 
-def consecutive_days(rows: DataFrame, keys: Sequence[str], day: str, *measures: Column) -> DataFrame:
+def consecutive_days(
+    rows: DataFrame, keys: Sequence[str], day: str, *measures: Column
+) -> DataFrame:
     """One row per unbroken run of days: keys, ``first_day``, ``last_day``, ``day_count``, measures.
 
     The input has one row per key and day, so the calendar bounds a key's rows.

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.runtime.scratch import checkpoint
 
 # The percentiles between which a measurement counts as plausible.
 TRIM_BAND = {"low": 0.05, "high": 0.95}
 
+VALUES_PER_TASK = 100_000
+
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The keys, each non-null value and its ``weight``: the number of rows that have it."""
@@ -41,29 +44,40 @@ def with_percentiles(
     return _rank(counts, keys, value).withColumns(picks).drop("_reached", "_total")
 
 
-def wide_percentiles(
-    counts: DataFrame, value: str, fractions: Mapping[str, float], bucket_width: float
-) -> DataFrame:
+def wide_percentiles(counts: DataFrame, value: str, fractions: Mapping[str, float]) -> DataFrame:
     """:func:`percentiles` of a single group that has too many different values for one task.
 
-    The values are ranked in parallel, in buckets of ``bucket_width``.
+    A distributed sort cuts the values into even slices, which are ranked in parallel.
     """
-    bucket = F.floor(F.col(value) / bucket_width)
-    reached = running_totals(counts, [], value, {"_reached": "weight"}, bucket)
-    ranked = attach_scalars(reached, counts.agg(F.sum("weight").alias("_total")))
+    sliced = checkpoint(counts.orderBy(value).withColumn("_slice", F.spark_partition_id()))
+    reached = running_totals(sliced, [], value, {"_reached": "weight"}, F.col("_slice"))
+    ranked = attach_scalars(reached, sliced.agg(F.sum("weight").alias("_total")))
     return _pick(ranked, [], value, fractions)
 
 
+def overall_percentiles(counts: DataFrame, value: str, fractions: Mapping[str, float]) -> dict:
+    """The percentiles of a single group as plain values, in one task if its values are few."""
+    few = _rank(counts.limit(VALUES_PER_TASK + 1), [], value)
+    found = _pick(few, [], value, fractions, F.count("*").alias("_values")).first()
+    if found["_values"] > VALUES_PER_TASK:
+        found = wide_percentiles(counts, value, fractions).first()
+    return {name: found[name] for name in fractions}
+
+
 def _rank(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     reached = running_totals(counts, keys, value, {"_reached": "weight"})
     return reached.withColumn("_total", F.sum("weight").over(Window.partitionBy(*keys)))
 
 
 def _pick(
-    ranked: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    ranked: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    *more: Column,
 ) -> DataFrame:
     picks = (_lowest_reaching(value, share).alias(name) for name, share in fractions.items())
-    return ranked.groupBy(*keys).agg(F.sum("weight").alias("weight"), *picks)
+    return ranked.groupBy(*keys).agg(F.sum("weight").alias("weight"), *picks, *more)
 
 
 def _lowest_reaching(value: str, fraction: float) -> Column:

@@ -18,7 +18,7 @@ Plan = Callable[..., DataFrame]
 
 
 def hot_keys(key: str, *inputs: DataFrame) -> list:
-    """The largest keys. Any other has at most ``HOT_KEY_ROWS`` or ``1 / MAX_HOT_KEYS`` of all rows."""
+    """The largest keys. Others have up to ``HOT_KEY_ROWS``, or ``1 / MAX_HOT_KEYS`` of all rows."""
     sizes = union_padded(*(rows.select(key) for rows in inputs)).dropna().groupBy(key).count()
     largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), key)
     return [row[key] for row in largest.limit(MAX_HOT_KEYS).collect()]

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_literal
+from tallyhouse.functions.times import date_literal, time_literal
 
 HISTORY_START = datetime(2015, 1, 1)
 ONE_HOUR = timedelta(hours=1)
@@ -88,9 +88,9 @@ class Days:
 
     def cover(self, day: Column) -> Column:
         if self.only is not None:
-            return day.isin(sorted(self.only))
-        inside = day >= self.first if self.first else F.lit(True)
-        return inside & (day <= self.last) if self.last else inside
+            return day.isin([date_literal(listed) for listed in sorted(self.only)])
+        inside = day >= date_literal(self.first) if self.first else F.lit(True)
+        return inside & (day <= date_literal(self.last)) if self.last else inside
 
     def cover_time(self, time: Column) -> Column:
         """The same test on a time, with plain bounds that a file scan can skip data by."""

@@ -13,7 +13,8 @@ def event_time(text: str) -> str:
 
 def percentile(value: str, percent: int) -> str:
     """Aggregate: the non-null value at position ceil(n * percent / 100)."""
-    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[(count({value}) * {percent} + 99) // 100]"
+    position = f"(count({value}) * {percent} + 99) // 100"
+    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[{position}]"
 
 
 EVENTS = f"""
@@ -117,7 +118,7 @@ LEFT JOIN closed USING (event_date, repo)"""
 
 
 LINE_OBJECTS = """
-SELECT *, CASE WHEN json_type(object, '$.type') = 'VARCHAR' THEN object ->> '$.type' END AS event_type
+SELECT *, if(json_type(object, '$.type') = 'VARCHAR', object ->> '$.type', NULL) AS event_type
 FROM (
     SELECT *, CASE WHEN json_type(value) = 'OBJECT' THEN value END AS object
     FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS value FROM event_lines))"""

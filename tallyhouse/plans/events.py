@@ -2,7 +2,7 @@
 
 There are two policies. The hourly load is all or nothing: one broken document keeps its whole
 clock hour of that event type out, so that an hour is never silently incomplete. Late batches and
-streams have no whole hours to judge; they take every sound document and set the others aside.
+streams never see a whole hour; they take every sound document and set the others aside.
 """
 
 from collections.abc import Sequence
@@ -76,13 +76,13 @@ def sound_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def triage(documents: DataFrame) -> DataFrame:
-    """Judge push and pull request documents in one pass, for :func:`taken` and :func:`set_aside`.
+    """Check push and pull request documents in one pass, for :func:`taken` and :func:`set_aside`.
 
     Only a rejected document is carried along whole, so the result is narrow.
     """
-    judged = of_kinds(documents).withColumn("reason", defect())
-    rejected = F.when(F.col("reason").isNotNull(), F.struct(*judged.columns))
-    return flatten(judged, rejected.alias("rejected"))
+    checked = of_kinds(documents).withColumn("reason", defect())
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*checked.columns))
+    return flatten(checked, rejected.alias("rejected"))
 
 
 def taken(triaged: DataFrame) -> DataFrame:

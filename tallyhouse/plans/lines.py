@@ -22,6 +22,13 @@ OK = "ok"
 # Lines with these verdicts hold nothing to load and nothing to repair.
 HARMLESS_VERDICTS = [OK, "blank", "other_type"]
 
+PAYLOAD_READERS = {
+    "ref": string_value,
+    "commits": elements,
+    "number": int_value,
+    "action": string_value,
+}
+
 
 def with_fields(lines: DataFrame, shape: DataType = schemas.JSON_DOCUMENT) -> DataFrame:
     """Add ``fields``, the members of the line's object or null, and its ``event_type``."""
@@ -62,11 +69,11 @@ def is_mistyped(value: Column, typed_value: Column) -> Column:
 def line_events(lines: DataFrame) -> DataFrame:
     """A flat event and a ``verdict`` per line. Only a line that needs repair keeps its text."""
     payload = F.col("payload")
-    readers = {"ref": string_value, "commits": elements, "number": int_value, "action": string_value}
-    mistyped = F.greatest(*(is_mistyped(payload[name], F.col(name)) for name in readers))
+    typed = {name: read(payload[name]) for name, read in PAYLOAD_READERS.items()}
+    mistyped = F.greatest(*(is_mistyped(payload[name], F.col(name)) for name in typed))
     return (
         with_envelope(lines)
-        .withColumns({name: read(payload[name]) for name, read in readers.items()})
+        .withColumns(typed)
         .withColumn("verdict", verdict(mistyped))
         .select(
             "event_type",

@@ -13,7 +13,9 @@ def push_events(spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY)
     return events.hourly_facts(Dataset(spark, data_dir).slim_documents, PUSH, hours)
 
 
-def pull_request_events(spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY) -> DataFrame:
+def pull_request_events(
+    spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY
+) -> DataFrame:
     """The pull request facts that the hourly load takes from the history."""
     return events.hourly_facts(Dataset(spark, data_dir).slim_documents, PULL_REQUEST, hours)
 

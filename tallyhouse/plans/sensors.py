@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_day_first_date
 from tallyhouse.operators.parsing import keep_parsed
-from tallyhouse.operators.percentiles import TRIM_BAND, count_values, percentiles
+from tallyhouse.operators.percentiles import TRIM_BAND, count_values, overall_percentiles
 from tallyhouse.operators.ranking import top_k_per_group
 
 # How the loggers label their two probes, and how the report labels its two lists.
@@ -35,7 +35,7 @@ def temperature_band(readings: DataFrame, fractions: Mapping[str, float] = TRIM_
 
 def band_of_counts(counts: DataFrame, fractions: Mapping[str, float] = TRIM_BAND) -> Band:
     """The band from a ``weight`` per ``temp``. As two constants it reaches later file scans."""
-    return Band(*percentiles(counts, [], "temp", fractions).select("low", "high").first())
+    return Band(**overall_percentiles(counts, "temp", fractions))
 
 
 def with_day(readings: DataFrame) -> DataFrame:

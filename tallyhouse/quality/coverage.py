@@ -41,8 +41,8 @@ def missing_hours(facts: Facts) -> DataFrame:
 def reconcile_marts(facts: Facts, user_days: DataFrame, repository_days: DataFrame) -> DataFrame:
     """Per mart and day, how many published rows are missing, extra, changed or right."""
     users = _reconcile(user_totals(facts), user_days, "actor", USER_COUNTERS)
-    repositories = _reconcile(repository_totals(facts), repository_days, "repo", REPOSITORY_COUNTERS)
-    return union_tagged("mart", {"user": users, "repo": repositories})
+    repos = _reconcile(repository_totals(facts), repository_days, "repo", REPOSITORY_COUNTERS)
+    return union_tagged("mart", {"user": users, "repo": repos})
 
 
 def _reconcile(

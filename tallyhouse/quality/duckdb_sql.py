@@ -70,7 +70,8 @@ FROM ({plans.LINE_ENVELOPES})"""
 EVENT_FIELD_INVENTORY = f"""
 WITH outer_fields AS (
     SELECT line_id, event_type, field.key AS path, field.value, field.type
-    FROM (SELECT line_id, event_type, object FROM ({plans.LINE_OBJECTS})), json_each(object) AS field),
+    FROM (SELECT line_id, event_type, object FROM ({plans.LINE_OBJECTS})),
+         json_each(object) AS field),
 fields AS (
     SELECT line_id, event_type, path, type FROM outer_fields
     UNION ALL

@@ -37,9 +37,8 @@ def ingest_documents(
             lambda: quarantine.write_batch(batch, set_aside(triaged)),
             lambda: tables.upsert(taken(triaged), keep_newer=True),
         )
-        map_together(
-            spark, lambda mart: mart.overwrite(MART_PLANS[mart.spec](tables.read(days))), mart_tables
-        )
+        facts = tables.read(days)
+        map_together(spark, lambda mart: mart.overwrite(MART_PLANS[mart.spec](facts)), mart_tables)
 
     progress.run_kept(triage(source.stream(spark, schemas.DOCUMENT)), ingest)
     return tables.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.times import hour_start, minutes
 from tallyhouse.functions.values import or_zero
-from tallyhouse.periods import ONE_DAY, Days
+from tallyhouse.periods import Days
 from tallyhouse.plans.facts import OPENED, Facts
 from tallyhouse.plans.marts import user_activity
 from tallyhouse.sources import Source
@@ -59,11 +59,13 @@ def match_pushes_to_openings(facts: Facts, warehouse: Warehouse, progress: Progr
     which each batch reads only the days around its own.
     """
     seen, matches = map(warehouse.open, (layout.MATCHABLE_ACTIVITY, layout.PUSHES_BEFORE_OPENING))
+    time = F.col("created_at")
+    farthest_partner = F.when(F.col("is_push"), time + minutes(60)).otherwise(time - minutes(60))
+    reach = F.explode(F.array(time, farthest_partner)).alias("reach")
 
     def match(batch: str, rows: DataFrame) -> None:
         seen.write_batch(batch, rows)
-        days = Days.found_in(seen.read_batch(batch)).only
-        around = Days.listed({day + shift * ONE_DAY for day in days for shift in (-1, 0, 1)})
+        around = Days.found_in(seen.read_batch(batch).select(reach), "reach")
         nearby = seen.read().where(around.cover(F.col("event_date")))
         matches.write_batch(batch, _new_pairs(nearby, is_new=F.col("batch") == batch))
 

@@ -19,7 +19,8 @@ from tallyhouse.warehouse.layout import REPOSITORY_STATS
 def stream_ingest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables after the history was streamed into the stored rows."""
     data = Dataset(spark, data_dir)
-    source, warehouse = data.replay("event_history"), Warehouse.fresh(spark, data.facts.table_rows())
+    source = data.replay("event_history")
+    warehouse = Warehouse.fresh(spark, data.facts.table_rows())
     return documents.ingest_documents(source, warehouse, _progress(spark)).tagged()
 
 

@@ -60,7 +60,9 @@ class Progress:
         finally:
             query.stop()
 
-    def run_kept(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def run_kept(
+        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
+    ) -> None:
         """:meth:`run` for a handler that reads its rows more than once."""
 
         def keep_and_handle(batch: str, rows: DataFrame) -> None:

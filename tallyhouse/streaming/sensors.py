@@ -22,12 +22,13 @@ def maintain_extreme_days(
     """
     table = warehouse.open(layout.EXTREME_DAYS)
     eligible = (F.col("out_in") == sensors.INDOOR) & ~sensors.has_unreadable_date()
-    judged = sensors.with_day(readings).withColumn("eligible", eligible)
+    marked = sensors.with_day(readings).withColumn("eligible", eligible)
 
     def refresh(_batch: str, counts: DataFrame) -> None:
         in_band = sensors.band_of_counts(counts).covers(F.col("temp"))
         plausible = counts.where(F.col("eligible") & in_band)
         warehouse.replace(layout.EXTREME_DAYS, sensors.extreme_days(plausible, k=k))
 
-    progress.run_kept(count_values(judged, ["eligible", "noted_date_dt"], "temp"), refresh, "complete")
+    state = count_values(marked, ["eligible", "noted_date_dt"], "temp")
+    progress.run_kept(state, refresh, "complete")
     return table.read()

@@ -6,13 +6,14 @@ import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime.folders import Folder
 from tallyhouse.runtime.scratch import Scratch, fresh_path
-from tallyhouse.warehouse.tables import Table, TableSpec, sql_text
+from tallyhouse.warehouse.tables import AnyTable, Table, TableSpec, sql_text
 
 STAGING_LAYER = "staging"
 
@@ -46,9 +47,9 @@ class Warehouse:
         """A new warehouse in the cluster's shared folder."""
         return cls(spark, fresh_path(spark, "warehouse"), initial_rows=initial_rows)
 
-    def open(self, spec: TableSpec):
+    def open(self, spec: TableSpec[AnyTable]) -> AnyTable:
         """The table, created if absent and ready for its one writer."""
-        table = self._register(spec.kind, spec, spec.layer, spec.name, self._folder(spec))
+        table = self._register(spec)
         table.recover()
         if spec in self.initial_rows:
             table.start_from(self.initial_rows[spec])
@@ -56,15 +57,19 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows. Unlike :meth:`open`, this changes no data."""
-        return self._register(spec.kind, spec, spec.layer, spec.name, self._folder(spec)).read()
+        table = self._register(spec)
+        if not table.is_settled():
+            raise RuntimeError(f"a load into {table.name} is running, or stopped and needs a rerun")
+        return table.read()
 
     @contextmanager
     def staging_table(self, spec: TableSpec) -> Iterator[Table]:
         """An empty table with the columns of ``spec``, removed at the end, also after a failure."""
         with Scratch(self.spark, spec.name, self.root / STAGING_LAYER) as scratch:
-            name = f"{spec.name}_{uuid4().hex}"
-            table = self._register(Table, spec, STAGING_LAYER, name, scratch.folder)
+            name = f"{self._namespace(STAGING_LAYER)}.{spec.name}_{uuid4().hex}"
+            table = Table(spec, name, scratch.folder)
             try:
+                table.ensure()
                 yield table
             finally:
                 self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
@@ -77,19 +82,19 @@ class Warehouse:
             table.overwrite(staged.read())
         return table.read()
 
-    def _folder(self, spec: TableSpec) -> Folder:
-        return self.root / spec.layer / spec.name
-
-    def _register(
-        self, kind: type[Table], spec: TableSpec, layer: str, name: str, folder: Folder
-    ) -> Table:
-        namespace = f"{self.name}_{layer}"
-        location = sql_text((self.root / layer).path)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-        table = kind(spec, f"{namespace}.{name}", folder)
+    def _register(self, spec: TableSpec[AnyTable]) -> AnyTable:
+        folder = self.root / spec.layer / spec.name
+        table = spec.kind(spec, f"{self._namespace(spec.layer)}.{spec.name}", folder)
         table.ensure()
         return table
 
+    def _namespace(self, layer: str) -> str:
+        namespace, location = f"{self.name}_{layer}", (self.root / layer).path
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_text(location)}")
+        if unquote(self.spark.catalog.getDatabase(namespace).locationUri) != location:
+            raise ValueError(f"the namespace {namespace} belongs to another folder")
+        return namespace
+
 
 def short_digest(text: str) -> str:
     """A stable name for a path or other text that is safe in identifiers and paths."""

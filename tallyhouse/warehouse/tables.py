@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from secrets import randbelow
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +25,18 @@ from tallyhouse.runtime.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# Hadoop commits all finished task output filed under a job's attempt number, which Spark leaves
+# at 0. With a number of its own, an append does not also commit what a killed writer left there.
+JOB_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
+AnyTable = TypeVar("AnyTable", bound="Table")
+
 
 @dataclass(frozen=True, eq=False)
-class TableSpec:
+class TableSpec(Generic[AnyTable]):
     """What a table holds. ``version`` says which of two rows with one ``key`` is the newer."""
 
-    kind: type[Table]
+    kind: type[AnyTable]
     layer: str
     name: str
     schema: StructType
@@ -62,12 +70,14 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
             f"{partitioning} LOCATION {sql_text(self.folder.path)}"
         )
-        if not has_files:
-            self.folder.create()
-        elif self.partition:
-            self.spark.catalog.recoverPartitions(self.name)
+        if has_files:
+            self._take_up_files()
         else:
-            self.spark.catalog.refreshTable(self.name)
+            self.folder.create()
+
+    def is_settled(self) -> bool:
+        """Whether no write that could hide stored rows is under way or was cut short."""
+        return True
 
     def recover(self) -> None:
         """Repair what a stopped writer left behind. Most tables need no more than a rerun."""
@@ -76,16 +86,32 @@ class Table:
         return self._conform(self.spark.table(self.name))
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=False)
+        writer = self._arrange(rows).write.option(JOB_ATTEMPT_OPTION, 1 + randbelow(2**31 - 1))
+        writer.parquet(self.folder.path, mode="append", partitionBy=self.partition)
+        self._take_up_files()
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=True)
+        """Replace all rows or, once ``rows`` are computed in full, the partitions they fall in."""
+        self._arrange(rows).write.insertInto(self.name, overwrite=True)
+        # A stream writes through a session of its own.
+        self.spark.catalog.refreshTable(self.name)
 
     def clear(self) -> None:
-        self.overwrite(self._no_rows())
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._no_rows()}")
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select().to(self.spec.schema)
+    def _clear_partition(self, value: str) -> None:
+        # Dropping a partition of an external table leaves its files, so it is emptied first.
+        partition = f"PARTITION ({self.partition} = {sql_text(value)})"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {self._no_rows()}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def _no_rows(self) -> str:
+        return f"SELECT {', '.join('NULL' for _ in self._data_columns())} WHERE false"
+
+    def _take_up_files(self) -> None:
+        if self.partition:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.schema.names)
@@ -93,19 +119,9 @@ class Table:
     def _data_columns(self) -> list[str]:
         return [name for name in self.spec.schema.names if name != self.partition]
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # insertInto matches columns by position, and the catalog keeps the partition column last.
-        stored_order = self._data_columns() + ([self.partition] if self.partition else [])
-        rows.select(*stored_order).write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _overwrite_partition(self, value: str, rows: DataFrame) -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({self.partition} = {sql_text(value)}) "
-            "SELECT * FROM {rows}",
-            rows=rows.select(*self._data_columns()),
-        )
-        self.spark.catalog.refreshTable(self.name)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are written. Inserts go by position, with the partition column last."""
+        return rows.select(*self._data_columns(), *filter(None, [self.partition]))
 
 
 class BatchTable(Table):
@@ -116,7 +132,9 @@ class BatchTable(Table):
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
             raise ValueError(f"{batch!r} is not a batch name of letters, digits and dashes")
-        self._overwrite_partition(batch, rows)
+        if (self.folder / f"{self.partition}={batch}").exists():
+            self._clear_partition(batch)
+        self.overwrite(rows.withColumn(self.partition, F.lit(batch)))
 
     def read_batch(self, batch: str) -> DataFrame:
         return self.read().where(F.col(self.partition) == batch).drop(self.partition)
@@ -135,15 +153,6 @@ class DailyTable(Table):
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         return super().read().where(days.cover(F.col(self.partition)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, once all of the rows have been computed.
-
-        Rebalancing gives a small day one file and spreads a large day over many tasks.
-        """
-        checked = require_not_null(self._conform(rows), [*self.spec.key, self.partition])
-        balanced = checked.hint("rebalance", self.partition)
-        self._insert(balanced.sortWithinPartitions(self.partition, *self.spec.key), overwrite=True)
-
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first contents. After one complete run this does nothing."""
         if self.folder.is_marked("STARTED"):
@@ -159,35 +168,58 @@ class DailyTable(Table):
         emptied = outdated and outdated - Days.found_in(rows).only
         self.overwrite(rows)
         for day in sorted(emptied):
-            self._overwrite_partition(day.isoformat(), self._no_rows())
-            self.spark.sql(
-                f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition} = '{day}')"
-            )
+            self._clear_partition(day.isoformat())
 
     def upsert(self, batch: DataFrame, keep_newer: bool = False) -> Days:
-        """Insert new keys and replace known ones. Rewrites, and returns, only the batch's days.
+        """Insert new keys and replace known ones. Writes, and returns, only the batch's days.
 
-        ``batch`` is read twice and must give the same rows both times. For ``keep_newer`` see
-        :func:`~tallyhouse.operators.keyed.merge_by_key`.
+        A batch that falls between the stored keys, as the next hour of a day does, is appended
+        and rewrites nothing. ``batch`` is read twice and must give the same rows both times. For
+        ``keep_newer`` see :func:`~tallyhouse.operators.keyed.merge_by_key`.
         """
         key, version = self.spec.key, self.spec.version
         batch = require_not_null(self._conform(batch), [self.partition])
-        touched = Days.found_in(batch)
-        shared = touched.only & self.days()
-        if shared:
-            with self._safety_copy(Days.listed(shared)) as stored:
-                self.overwrite(merge_by_key(stored, batch, key, version, keep_newer))
-        elif touched.only:
+        touched, in_key_range = self._extent(batch)
+        if not touched.only:
+            return touched
+        shared = Days.listed(touched.only & self.days())
+        if not shared.only:
             self.overwrite(latest_by_key(batch, key, version))
+        elif self.read(shared).where(in_key_range).isEmpty():
+            self.append(latest_by_key(batch, key, version))
+        else:
+            with self._safety_copy(shared) as stored:
+                self.overwrite(merge_by_key(stored, batch, key, version, keep_newer))
         return touched
 
+    def is_settled(self) -> bool:
+        return not self._unsettled_copies()
+
     def recover(self) -> None:
         """Put back the days that an upsert was replacing when its process was killed."""
-        for copy in self._safety_folder().children():
-            if copy.is_marked("COMPLETE") and not copy.is_marked("SETTLED"):
-                log.warning("%s: restoring the days saved in %s", self.name, copy.path)
-                self.overwrite(self._read_copy(copy))
-                copy.mark("SETTLED")
+        for copy in self._unsettled_copies():
+            log.warning("%s: restoring the days saved in %s", self.name, copy.path)
+            self.overwrite(self._read_copy(copy))
+            copy.mark("SETTLED")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
+        checked = require_not_null(super()._arrange(rows), [*self.spec.key, self.partition])
+        balanced = checked.hint("rebalance", self.partition)
+        return balanced.sortWithinPartitions(self.partition, *self.spec.key)
+
+    def _extent(self, batch: DataFrame) -> tuple[Days, Column]:
+        """The batch's days, and a test for lying within its range of the first key column."""
+        leading = self.spec.schema[self.spec.key[0]]
+        # As text the bounds come back from Python unchanged, whatever its time zone.
+        bounds = (bound(leading.name).cast("string") for bound in (F.min, F.max))
+        days, *texts = batch.agg(F.collect_set(self.partition), *bounds).first()
+        low, high = (F.lit(text).cast(leading.dataType) for text in texts)
+        return Days.listed(set(days)), F.col(leading.name).between(low, high)
+
+    def _unsettled_copies(self) -> list[Folder]:
+        copies = self._safety_folder().children()
+        return [c for c in copies if c.is_marked("COMPLETE") and not c.is_marked("SETTLED")]
 
     @contextmanager
     def _safety_copy(self, days: Days) -> Iterator[DataFrame]:

@@ -13,14 +13,15 @@ from tests.building import write_tables
 
 ACTORS = ["ann"] * 4 + ["Ann", "ann ", "", "\u00e9va", "e\u0301va", "o/a", "\uff5e", "\U0001f600"]
 REPOS = ["o/a"] * 4 + ["o/A", "o/a ", "o", "o/b/c", "/x", "", "p/код"]
-REFS = [None, "", "main", "Main", "refs/tags/v1", "refs/heads/a/refs/heads/b", "refs/refs/heads/heads/"]
+REFS = [None, "", "main", "Main", "refs/tags/v1"]
+REFS += ["refs/heads/a/refs/heads/b", "refs/refs/heads/heads/"]
 ACTIONS = ["opened"] * 3 + ["closed"] * 2 + ["reopened", "labeled", "Closed", "opened ", "", None]
 NUMBERS = [1, 1, 2, 3, 0, -1, 2**31 - 1, None]
 TYPES = ["PushEvent"] * 5 + ["PullRequestEvent"] * 4 + ["pushevent", "PushEvent ", "Fork", None]
 
 # New York's clocks skip from 02:00 to 03:00 on 8 March 2015.
-DAYS = [date(2014, 12, 31), date(2015, 1, 1), date(2015, 2, 20), date(2015, 2, 28), date(2015, 3, 8)]
-CLOCKS = ["00:00:00", "01:30:00", "02:00:00", "02:30:00", "03:00:01", "15:00:00", "16:00:00", "23:59:59"]
+DAYS = [date(2014, 12, 31), *(date(2015, *day) for day in [(1, 1), (2, 20), (2, 28), (3, 8)])]
+CLOCKS = ["00:00", "01:30", "02:00", "02:30", "03:00:01", "15:00", "16:00", "23:59:59"]
 BAD_TIMES = [
     None,
     "",
@@ -60,7 +61,8 @@ UNUSUAL_LINES = [
 FILE_NAMES = ["2015-04-01-00.json"] * 3 + ["007", "", "a b+c%20/d=é.json", "_hidden"]
 MISTYPED = [None, 7, 1.5, 2**31, True, "7", [], [None, 1], {}]
 
-BAD_DATES = [None, "", "31-02-2018 10:00", "2018-03-04", "04/03/2018", " 4-3-2018", "1-1-0000", "4-3-18"]
+BAD_DATES = [None, "", "31-02-2018 10:00", "2018-03-04", "04/03/2018"]
+BAD_DATES += [" 4-3-2018", "1-1-0000", "4-3-18"]
 TIMES_OF_DAY = ["", " 00:00", " 02:30", " 23:59:30", " 24:00", " 9:30", "9", "\nmore"]
 TEMPERATURES = [*range(18, 24)] * 6 + [None, None, -40, 85, 2**31 - 1, -(2**31)]
 
@@ -115,7 +117,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
     def reading() -> tuple:
         day = pick([date(2017, 12, 22), date(2018, 3, 3)]) + timedelta(random.randrange(14))
-        written = pick([f"{day:%d-%m-%Y}", f"{day.day}-{day.month}-{day.year}"]) + pick(TIMES_OF_DAY)
+        written = pick([f"{day:%d-%m-%Y}", f"{day.day}-{day.month}-{day.year}"])
+        written += pick(TIMES_OF_DAY)
         is_warm = date(2017, 12, 30) <= day <= date(2018, 1, 2)
         return (
             pick([1, 2, None]),

@@ -45,5 +45,6 @@ def test_the_sensor_job_reads_a_csv_log_with_its_own_column_name(run, warehouse,
 
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["query", "preview_source", "--data", awkward_dir, "--output", output], spark) == 0
+    words = ["query", "preview_source", "--data", awkward_dir, "--output", output]
+    assert cli.main(words, spark) == 0
     assert spark.read.parquet(output).count() == 1

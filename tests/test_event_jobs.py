@@ -113,8 +113,8 @@ def test_a_broken_document_fails_only_its_own_type_and_hour(build, warehouse, ca
     broken = [push(20, at("00:30"), actor=None), push(21, at("03:30"), repo=None)]
     outcomes = load_hours(build.source(DOCUMENTS + broken), warehouse, FIRST_DAY)
     assert_facts(warehouse, PUSHES[2:], PULL_REQUESTS)
-    failed = [("PushEvent", at("00:00"), 4, 1, "failed"), ("PushEvent", at("03:00"), 1, 1, "failed")]
-    assert_rows(outcomes.where("status = 'failed'"), failed)
+    failed = outcomes.where("status = 'failed'").drop("status")
+    assert_rows(failed, [("PushEvent", at("00:00"), 4, 1), ("PushEvent", at("03:00"), 1, 1)])
     assert "PushEvent hour 2015-01-01 00:00:00 is not loaded: 1 of 4" in caplog.text
 
 
@@ -144,7 +144,9 @@ def test_a_catch_up_skips_done_hours_and_takes_up_repaired_ones(build, warehouse
 
 def test_a_backfill_clears_days_without_facts_and_leaves_other_days(build, published):
     publish_marts(build.facts(PUSHES, PULL_REQUESTS), published, Days(day(1), day(2)))
-    assert_marts(published, USER_DAYS + OLD_USER_DAYS[2:], REPOSITORY_DAYS + OLD_REPOSITORY_DAYS[2:])
+    assert_marts(
+        published, USER_DAYS + OLD_USER_DAYS[2:], REPOSITORY_DAYS + OLD_REPOSITORY_DAYS[2:]
+    )
 
 
 def test_if_one_mart_cannot_be_computed_neither_changes(spark, build, published):
@@ -160,7 +162,9 @@ def test_a_rerun_after_a_stop_brings_both_marts_in_step(build, published):
     with stopped_at(DailyTable, "days"):
         publish_day(facts, published, day(1))
     publish_day(facts, published, day(1))
-    assert_marts(published, USER_DAYS + OLD_USER_DAYS[1:], REPOSITORY_DAYS + OLD_REPOSITORY_DAYS[1:])
+    assert_marts(
+        published, USER_DAYS + OLD_USER_DAYS[1:], REPOSITORY_DAYS + OLD_REPOSITORY_DAYS[1:]
+    )
 
 
 def test_late_days_are_refreshed_even_if_a_stop_came_between(build, published, tmp_path):
@@ -180,7 +184,8 @@ def test_late_days_are_refreshed_even_if_a_stop_came_between(build, published, t
     assert len(untouched) == 2 and untouched < data_files(tmp_path / "warehouse")
     assert_rows(published.read(layout.DAYS_TO_REFRESH), [])
     quarantined = published.read(layout.REJECTED_DOCUMENTS).select("seq", "reason", "payload.ref")
-    assert_rows(quarantined, [(20, "bad_time", "refs/heads/main"), (21, "no_actor", "refs/heads/main")])
+    ref = "refs/heads/main"
+    assert_rows(quarantined, [(20, "bad_time", ref), (21, "no_actor", ref)])
 
 
 def test_dump_lines_are_loaded_or_quarantined_with_their_text(warehouse, tmp_path):

@@ -57,7 +57,8 @@ def test_page_rank(graph):
     scores = dict.fromkeys(NEIGHBOURS, 1 / len(NEIGHBOURS))
     for _ in range(7):
         shares = {node: scores[node] / len(NEIGHBOURS[node]) for node in scores}
-        scores = {n: 0.15 / len(scores) + 0.85 * sum(map(shares.get, NEIGHBOURS[n])) for n in scores}
+        received = {node: sum(map(shares.get, NEIGHBOURS[node])) for node in scores}
+        scores = {node: 0.15 / len(scores) + 0.85 * received[node] for node in scores}
     found = centrality.page_rank(graph, iterations=7).collect()
     assert {(row.kind, row.name): row.score for row in found} == pytest.approx(scores)
 
@@ -116,7 +117,8 @@ def test_components_of_a_long_chain(build):
 
 def test_teams_stay_apart_although_a_hub_and_a_machine_connect_them(build):
     random, teams = Random(5), "ABCDE"
-    links = [(f"{t}{a}", f"{t}/{r}") for t in teams for a in range(12) for r in random.sample(range(6), 4)]
+    members = list(product(teams, range(12)))
+    links = [(f"{t}{a}", f"{t}/{r}") for t, a in members for r in random.sample(range(6), 4)]
     links += [(f"{team}{number}", "hub") for team in teams for number in range(4)]
     links += [("machine", f"{team}/{number}") for team in teams for number in range(2)]
     with Graph(build.frame(links, LINK), links_per_shard=4) as connected:
@@ -126,9 +128,9 @@ def test_teams_stay_apart_although_a_hub_and_a_machine_connect_them(build):
 
 
 def sample_links(sample_dir: str) -> list[tuple[str, str]]:
-    tables = ("stored_pushes", "stored_pull_requests")
+    sql = "SELECT actor, repo FROM stored_pushes UNION SELECT actor, repo FROM stored_pull_requests"
     with connect(sample_dir) as connection:
-        return connection.sql(" UNION ".join(f"SELECT actor, repo FROM {t}" for t in tables)).fetchall()
+        return connection.sql(sql).fetchall()
 
 
 def test_core_of_the_sample(spark, sample_dir):
@@ -137,7 +139,8 @@ def test_core_of_the_sample(spark, sample_dir):
 
 
 def test_communities_of_the_sample_have_high_modularity(spark, sample_dir):
-    links, rows = sample_links(sample_dir), queries.contributor_communities(spark, sample_dir).collect()
+    links = sample_links(sample_dir)
+    rows = queries.contributor_communities(spark, sample_dir).collect()
     community = {(row.kind, row.name): row.community for row in rows}
     assert len(rows) == len(neighbours_of(links))
     ends = [(community["actor", actor], community["repo", repo]) for actor, repo in links]

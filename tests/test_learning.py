@@ -41,8 +41,9 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_recommendations_hit_far_more_often_than_popularity(spark, sample_dir, activity):
     earlier, later = activity[activity.event_date < CUTOFF], activity[activity.event_date >= CUTOFF]
     seen, next_used = earlier.groupby("actor").repo.agg(set), later.groupby("actor").repo.agg(set)
-    popular = earlier.groupby("repo").actor.nunique().sort_values(ascending=False, kind="stable").index
-    lists = queries.recommend_repositories(spark, sample_dir).toPandas().groupby("actor").repo.agg(set)
+    popular = (-earlier.groupby("repo").actor.nunique()).sort_values(kind="stable").index
+    found = queries.recommend_repositories(spark, sample_dir).toPandas()
+    lists = found.groupby("actor").repo.agg(set)
     baseline = {actor: {*[r for r in popular if r not in own][:10]} for actor, own in seen.items()}
 
     def hits(suggestions) -> int:
@@ -119,7 +120,8 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, sample, acti
 
 
 def test_segments_are_tight(spark, sample_dir, activity):
-    found = queries.segment_contributors(spark, sample_dir).toPandas().set_index("actor").sort_index()
+    found = queries.segment_contributors(spark, sample_dir).toPandas()
+    found = found.set_index("actor").sort_index()
     users = activity.assign(weekend=activity.created_at.dt.weekday >= 5).groupby("actor")
     profile = [users.size(), users.repo.nunique(), 1 - users.is_push.mean(), users.weekend.mean()]
     assert np.allclose(found.drop(columns="segment"), np.column_stack(profile))
@@ -147,11 +149,12 @@ def test_placement_beats_the_commoner_label_without_seeing_the_answers(spark, sa
 
     hidden = F.when(~F.col("noted_date").rlike("-201[89]"), F.col("out_in"))
     blind = classify_placement(sample.readings.withColumn("out_in", hidden), date(2018, 1, 1))
-    assert np.allclose(sorted(blind.toPandas().indoor_probability), sorted(found.indoor_probability))
+    probabilities = sorted(blind.toPandas().indoor_probability)
+    assert np.allclose(probabilities, sorted(found.indoor_probability))
 
 
 def test_exactly_the_samples_machines_are_detected(sample, activity):
-    # The model never sees names, so the sample's naming of its machines can judge it.
+    # The model never sees names, so the sample's naming of its machines can serve as labels.
     machines = {actor for actor in activity.actor if actor.endswith("-bot")}
     accounts = detect_automation(sample.facts).collect()
     assert {row.actor for row in accounts} == set(activity.actor)

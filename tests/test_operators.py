@@ -17,7 +17,8 @@ def test_the_winner_of_a_key_does_not_depend_on_row_order(build):
     rows = [("a", 1, "z"), ("a", 2, None), ("b", None, "x"), ("b", None, "y"), ("b", None, None)]
     for arrangement in (rows, rows[::-1]):
         frame = build.frame(arrangement, "key string, seq int, value string").repartition(3)
-        assert_rows(keyed.latest_by_key(frame, ["key"], ["seq"]), [("a", 2, None), ("b", None, "y")])
+        winners = keyed.latest_by_key(frame, ["key"], ["seq"])
+        assert_rows(winners, [("a", 2, None), ("b", None, "y")])
 
 
 def test_a_batch_beats_stored_rows_unless_newer_ones_are_kept(build):
@@ -44,7 +45,8 @@ def test_tagged_union_pads_with_nulls(build):
 @pytest.mark.parametrize("bucket_width", [None, 1, 7])
 def test_running_totals_are_the_same_for_any_buckets(build, bucket_width):
     random = Random(1)
-    rows = [(k, t, random.choice([None, -1, 5])) for k in "ab" for t in random.sample(range(60), 25)]
+    amounts = [None, -1, 5]
+    rows = [(key, t, random.choice(amounts)) for key in "ab" for t in random.sample(range(60), 25)]
     bucket = bucket_width and F.floor(F.col("time") / bucket_width)
     frame = build.frame(rows, "key string, time int, amount int")
     expected = [(*r, sum(n or 0 for k, t, n in rows if k == r[0] and t <= r[1])) for r in rows]
@@ -59,7 +61,8 @@ def test_neighbours_are_found_across_empty_buckets(build):
 
 
 def test_runs_of_days_cross_a_new_year_but_not_a_gap(build):
-    frame = build.frame([("a", day(n)) for n in (0, 1, 2, 4)] + [("b", day(3))], "key string, d date")
+    rows = [("a", day(number)) for number in (0, 1, 2, 4)] + [("b", day(3))]
+    frame = build.frame(rows, "key string, d date")
     runs = [("a", day(0), day(2), 3), ("a", day(4), day(4), 1), ("b", day(3), day(3), 1)]
     assert_rows(ordered.consecutive_days(frame, ["key"], "d"), runs)
 
@@ -76,7 +79,8 @@ def test_rows_are_numbered_across_partitions_even_if_most_share_a_value(spark, c
 
 def test_hot_keys_are_counted_over_all_inputs_and_the_largest_come_first(build, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    one, other = (build.frame(zip(keys), "key string") for keys in ("aabbbcc", [*"aa", *[None] * 9]))
+    one = build.frame(zip("aabbbcc"), "key string")
+    other = build.frame(zip([*"aa", *[None] * 9]), "key string")
     assert skew.hot_keys("key", one, other) == ["a", "b"]
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     assert skew.hot_keys("key", one, other) == ["a"]
@@ -138,12 +142,17 @@ def test_percentiles_take_the_exact_position_for_every_group_size(build):
     assert_rows(found, [(size, size, *picks(range(size))) for size in sizes])
 
 
-def test_wide_percentiles_rank_across_buckets(build):
+@pytest.mark.parametrize("values_per_task", [20, 200, 201])
+def test_overall_percentiles_are_exact_on_both_sides_of_the_limit(
+    build, configure, monkeypatch, values_per_task
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(percentiles, "VALUES_PER_TASK", values_per_task)
     random = Random(3)
     values = [random.uniform(-500, 500) for _ in range(200)] + [0.25] * 100
     counts = percentiles.count_values(build.frame(zip(values), "value double"), [], "value")
-    found = percentiles.wide_percentiles(counts, "value", FRACTIONS, bucket_width=40)
-    assert_rows(found, [(len(values), *picks(values))])
+    found = percentiles.overall_percentiles(counts, "value", FRACTIONS)
+    assert list(found.values()) == picks(values)
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):

@@ -4,12 +4,11 @@ import re
 
 import pytest
 
+from tallyhouse.jobs.fact_tables import FactTables
 from tallyhouse.periods import Days, Hours
 from tallyhouse.plans import events, lines, marts, sensors
-from tallyhouse.plans.facts import Facts
 from tallyhouse.queries import all_queries
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.warehouse import layout
 from tests.building import at, day
 from tests.comparing import executed_plan
 
@@ -35,7 +34,7 @@ def test_an_hourly_load_filters_in_the_scan_and_skips_the_long_texts(data):
 
 def test_a_mart_day_reads_one_partition_and_only_the_columns_it_needs(data, warehouse):
     warehouse.initial_rows.update(data.facts.table_rows())
-    facts = Facts(*(warehouse.open(t).read() for t in (layout.PUSH_EVENTS, layout.PULL_REQUEST_EVENTS)))
+    facts = FactTables(warehouse).read()
     plan = executed_plan(marts.user_activity(facts.on_days(Days.single(day(1)))))
     assert re.findall(r"event_date=([\d-]+)", plan) == ["2015-01-01"] * 2
     assert "ReadSchema: struct<created_at:timestamp_ntz,actor:string>" in plan
@@ -44,8 +43,8 @@ def test_a_mart_day_reads_one_partition_and_only_the_columns_it_needs(data, ware
 
 def test_the_repository_mart_spreads_a_hot_repository_by_actor(data):
     plan = executed_plan(marts.repository_stats(data.facts))
-    keys_per_shuffle = [keys.count("#") for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
-    assert keys_per_shuffle[0] == 2 and keys_per_shuffle[1] > 2 and len(keys_per_shuffle) == 2
+    last_keys, first_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    assert first_keys.count("#") > last_keys.count("#") == 2
 
 
 def test_the_band_reaches_the_scan_of_the_readings(data):

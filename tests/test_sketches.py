@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.periods import Days
 from tallyhouse.sketches import contributors, frequent, queries, temperatures
 from tests.building import day
-from tests.comparing import connect
+from tests.comparing import assert_rows, connect
 
 
 def test_small_repositories_are_counted_exactly_with_the_empty_login(spark, awkward_dir):
@@ -17,7 +17,7 @@ def test_small_repositories_are_counted_exactly_with_the_empty_login(spark, awkw
             "SELECT repo.name, count(*), count(DISTINCT actor.login) FROM event_history "
             "WHERE repo.name IS NOT NULL AND actor.login IS NOT NULL GROUP BY 1"
         ).fetchall()
-    assert sorted(queries.approx_repository_contributors(spark, awkward_dir).collect()) == sorted(exact)
+    assert_rows(queries.approx_repository_contributors(spark, awkward_dir), exact)
 
 
 def test_a_large_repository_is_estimated_closely_and_repeats_change_nothing(spark):
@@ -64,7 +64,7 @@ def test_heavy_hitters_are_told_from_near_misses_among_many_names(spark):
         f"named_struct('name', {name}) AS repo",
         "named_struct('login', CASE WHEN id < 10 THEN 'only' END) AS actor",
     )
-    found = {(kind, name): count for kind, name, count in frequent.heavy_hitters(documents).collect()}
+    found = {row[:2]: row.approx_documents for row in frequent.heavy_hitters(documents).collect()}
     expected = {("repo", "giant"): 100_000, ("repo", ""): 1_500, ("actor", "only"): 10}
     assert found == pytest.approx(expected, abs=150)
 

@@ -32,8 +32,8 @@ def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, wareh
 
 def test_two_streams_do_not_overwrite_each_others_quarantine(build, warehouse, tmp_path):
     for seq in (1, 2):
-        source, progress = build.source([push(seq, None)]), Progress(str(tmp_path / f"stream-{seq}"))
-        documents.ingest_documents(source, warehouse, progress)
+        progress = Progress(str(tmp_path / f"stream-{seq}"))
+        documents.ingest_documents(build.source([push(seq, None)]), warehouse, progress)
     assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq"), [(1,), (2,)])
 
 
@@ -63,7 +63,10 @@ def test_the_user_mart_adds_late_facts_once(spark, build, warehouse, progress):
     streams = facts.stream_facts(spark, pushes, requests)
     with stopped_at(DailyTable, "upsert", call=2):
         facts.maintain_user_activity(streams, warehouse, progress)
-    mart = [(day(1), "ann", 2, None, 5, at("10:00")), (day(90), "ann", None, 1, None, at("10:00", 90))]
+    mart = [
+        (day(1), "ann", 2, None, 5, at("10:00")),
+        (day(90), "ann", None, 1, None, at("10:00", 90)),
+    ]
     assert_rows(facts.maintain_user_activity(streams, warehouse, progress), mart)
 
 

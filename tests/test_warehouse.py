@@ -16,6 +16,7 @@ from tests.comparing import assert_rows
 
 SCHEMA = record(event_date=DATE, name=STRING, value=INT)
 DAILY = TableSpec(DailyTable, "test", "daily", SCHEMA, key=("event_date", "name"))
+BY_NAME = TableSpec(DailyTable, "test", "by_name", SCHEMA, key=("name",))
 PLAIN = TableSpec(Table, "test", "plain", SCHEMA)
 BATCHES = TableSpec(BatchTable, "test", "batches", record(SCHEMA, batch=STRING))
 
@@ -47,6 +48,36 @@ def test_an_upsert_rewrites_only_the_days_it_touches(table, rows, tmp_path):
     assert {file.parent.name for file in changed} == {f"event_date={day(n)}" for n in (1, 4)}
 
 
+def test_keys_beyond_the_stored_ones_are_appended_once(warehouse, rows, tmp_path):
+    table = warehouse.open(BY_NAME)
+    table.upsert(rows(*STORED[:2]))
+    stored_files, batch = data_files(tmp_path / "warehouse"), [(day(1), "c", 5), (day(2), "d", 6)]
+    table.upsert(rows(*batch))
+    assert stored_files < data_files(tmp_path / "warehouse")
+    table.upsert(rows(*batch))
+    assert_rows(table.read(), STORED[:2] + batch)
+
+
+def test_task_output_of_a_killed_writer_is_never_committed(warehouse, rows, tmp_path):
+    table, batches = warehouse.open(BY_NAME), warehouse.open(BATCHES)
+    table.upsert(rows(STORED[0]))
+    batches.write_batch("x", rows(STORED[0]))
+    for file in data_files(tmp_path / "warehouse"):
+        abandoned = file.parents[1] / "_temporary" / "0" / "task_0_0_m_0" / file.parent.name
+        abandoned.mkdir(parents=True)
+        (abandoned / "abandoned.parquet").write_bytes(file.read_bytes())
+    table.upsert(rows(STORED[1]))
+    batches.write_batch("x", rows(STORED[1]))
+    assert_rows(table.read(), STORED[:2])
+    assert_rows(batches.read_batch("x"), [STORED[1]])
+
+
+def test_a_name_cannot_be_used_for_two_folders(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "one 1%"), "taken").open(PLAIN)
+    with pytest.raises(ValueError, match="belongs to another folder"):
+        Warehouse(spark, str(tmp_path / "other"), "taken").open(PLAIN)
+
+
 @pytest.mark.parametrize("bad_row", [(day(1), None, 1), (None, "a", 1)])
 def test_a_null_key_fails_the_upsert_and_changes_nothing(table, rows, bad_row):
     with pytest.raises(PySparkException, match="must not be null"):
@@ -65,7 +96,11 @@ def test_a_stop_in_the_middle_of_a_commit_loses_no_rows(warehouse, table, rows,
     breaking.start()
     with pytest.raises(error):
         table.upsert(rows((day(1), "a", 9)))
-    assert_rows(warehouse.open(DAILY).read(), STORED)
+    if error is Killed:
+        with pytest.raises(RuntimeError, match="needs a rerun"):
+            warehouse.read(DAILY)
+        warehouse.open(DAILY)
+    assert_rows(warehouse.read(DAILY), STORED)
 
     warehouse.open(DAILY).upsert(rows((day(1), "a", 9)))
     assert_rows(warehouse.open(DAILY).read(), [(day(1), "a", 9), *STORED[1:]])
@@ -102,7 +137,8 @@ def test_a_full_refresh_keeps_the_old_rows_if_it_fails(spark, warehouse, rows, t
 
 def test_writing_a_batch_again_replaces_only_that_batch(warehouse, rows):
     batches = warehouse.open(BATCHES)
-    for name, given in [("x", STORED[:1]), ("y", STORED), ("y", STORED[3:]), ("z", STORED), ("z", [])]:
+    writes = [("x", STORED[:1]), ("y", STORED), ("y", STORED[3:]), ("z", STORED), ("z", [])]
+    for name, given in writes:
         batches.write_batch(name, rows(*given))
     assert_rows(batches.read(), [(*STORED[0], "x"), (*STORED[3], "y")])
 
