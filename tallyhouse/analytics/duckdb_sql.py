@@ -51,6 +51,17 @@ SELECT cohort_week, ((week_start - cohort_week) // 7)::INT AS weeks_later, cohor
        count(DISTINCT actor) AS active_actors, count(DISTINCT actor) / cohort_size AS retention
 FROM {_ACTIVITY} JOIN members USING (actor) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 3"""
 
+WEEKLY_GROWTH_ACCOUNTING = f"""
+WITH weeks AS (
+    SELECT DISTINCT actor, week_start, min(week_start) OVER (PARTITION BY actor) AS first_week
+    FROM {_ACTIVITY})
+SELECT week_start, count(*) FILTER (week_start = first_week) AS new,
+       count(first_week) FILTER (was_active) AS retained,
+       count(first_week) - new - retained AS returned, count(was_active) - retained AS lost
+FROM weeks FULL JOIN (SELECT actor, week_start + 7 AS week_start, true AS was_active FROM weeks)
+     USING (actor, week_start)
+GROUP BY 1 HAVING count(first_week) > 0"""
+
 ACTIVITY_STREAKS = f"""
 WITH days AS (SELECT DISTINCT actor, event_date FROM {_ACTIVITY}),
 runs AS (
@@ -100,6 +111,17 @@ SELECT repo, pr_number,
        if(last(action ORDER BY created_at, actor) = 'closed', 'closed', 'open') AS state
 FROM {_STATE_CHANGES} GROUP BY repo, pr_number"""
 
+PULL_REQUEST_SURVIVAL = f"""
+WITH watched AS (
+    SELECT closed_at, {_seconds("opened_at", "until")} // 86400 AS days
+    FROM (SELECT *, coalesce(closed_at, (SELECT max(created_at) FROM stored_pull_requests)) AS until
+          FROM ({PULL_REQUEST_LIFECYCLE}))
+    WHERE until >= opened_at)
+SELECT days_open, count(*) AS waiting, count(closed_at) FILTER (days = days_open) AS closed,
+       product(1 - closed / waiting) OVER (ORDER BY days_open) AS still_open
+FROM (SELECT DISTINCT days AS days_open FROM watched) JOIN watched ON days >= days_open
+GROUP BY days_open"""
+
 OPEN_PULL_REQUEST_BACKLOG = f"""
 WITH states AS (
     SELECT days.repo, days.event_date, pr_number,
@@ -249,6 +271,11 @@ FROM (SELECT *, if(out_in = 'In', temp, NULL) AS indoor, if(out_in = 'Out', temp
       FROM {_ROOM_READINGS})
 GROUP BY room_id, noted_date_dt"""
 
+ROOM_INSULATION = f"""
+SELECT room_id, count(*) AS days, avg(gap) AS mean_gap,
+       covar_pop(indoor_median, outdoor_median) / nullif(var_pop(outdoor_median), 0) AS coupling
+FROM ({INDOOR_OUTDOOR_GAP}) WHERE gap IS NOT NULL GROUP BY room_id"""
+
 WARM_SPELLS = f"""
 WITH days AS {_INDOOR_DAYS},
 warm AS (

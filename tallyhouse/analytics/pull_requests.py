@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, minutes, seconds_between, time_literal
 from tallyhouse.functions.values import min_where, or_zero
+from tallyhouse.functions.windows import rows_so_far
+from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.timeline import aggregate_so_far, asof_join
+from tallyhouse.periods import ONE_DAY
 from tallyhouse.plans.facts import CLOSED, OPENED, REOPENED, STATE_CHANGES, Facts
 from tallyhouse.runtime.scratch import materialize
 
@@ -54,6 +57,27 @@ def lifecycles(pull_requests: DataFrame) -> DataFrame:
     )
 
 
+def survival(pull_requests: DataFrame) -> DataFrame:
+    """The share of pull requests ``still_open`` after each number of days, by Kaplan and Meier.
+
+    The mean time to close looks too good, as it leaves out the slowest: those not closed yet.
+    Here they count as ``waiting`` for as long as the table has watched them.
+    """
+    table_end = pull_requests.agg(F.max("created_at").alias("table_end"))
+    watched = seconds_between("opened_at", F.coalesce("closed_at", "table_end"))
+    closed, waiting = F.col("closed"), F.col("waiting")
+    # A running product as a sum of logarithms. A factor of 0 can only be the last one.
+    product = F.exp(F.sum(F.ln(1 - closed / waiting)).over(rows_so_far([], "days_open")))
+    return (
+        attach_scalars(lifecycles(pull_requests), table_end)
+        .where(watched >= 0)
+        .groupBy(F.floor(watched / ONE_DAY.total_seconds()).alias("days_open"))
+        .agg(F.count("*").alias("waiting"), F.count("closed_at").alias("closed"))
+        .withColumn("waiting", F.sum(waiting).over(rows_so_far([], F.desc("days_open"))))
+        .withColumn("still_open", F.when(closed == waiting, 0.0).otherwise(product))
+    )
+
+
 def backlog(pull_requests: DataFrame) -> DataFrame:
     """Per repository and day with a state change: pull requests open at its end, and the change."""
     by_day = Window.partitionBy(*PULL_REQUEST_KEY).orderBy("event_date")

@@ -10,7 +10,7 @@ from tallyhouse.operators.ordered import consecutive_pairs
 from tallyhouse.operators.percentiles import (
     TRIM_BAND,
     count_values,
-    wide_percentiles,
+    percentile_table,
     with_percentiles,
 )
 from tallyhouse.operators.skew import split_by_key_size
@@ -61,13 +61,8 @@ def gap_percentiles(
     pushes: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Exact percentiles of the time between a repository's pushes, over all repositories."""
-    fractions = {str(percent): percent / 100 for percent in percents}
-    return (
-        wide_percentiles(gap_counts(pushes), "gap_seconds", fractions)
-        .where(F.col("weight") > 0)
-        .unpivot("weight", list(fractions), "percentile", "gap_seconds")
-        .select(F.col("percentile").cast("int"), "gap_seconds", F.col("weight").alias("gaps"))
-    )
+    table = percentile_table(gap_counts(pushes), "gap_seconds", percents)
+    return table.withColumnRenamed("weight", "gaps")
 
 
 def commits(documents: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.weekly_cohorts(Dataset(spark, data_dir).facts)
 
 
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the weekly active users changed: how many are new, retained, returned and lost."""
+    return users.weekly_movements(Dataset(spark, data_dir).facts)
+
+
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's longest and current run of active days."""
     return users.streaks(Dataset(spark, data_dir).facts)
@@ -41,6 +46,11 @@ def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_requests.lifecycles(Dataset(spark, data_dir).pull_requests)
 
 
+def pull_request_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of pull requests still open after each day, counting those never closed."""
+    return pull_requests.survival(Dataset(spark, data_dir).pull_requests)
+
+
 def open_pull_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pull requests each repository has open at the end of a day."""
     return pull_requests.backlog(Dataset(spark, data_dir).pull_requests)
@@ -111,6 +121,11 @@ def indoor_outdoor_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.indoor_outdoor(Dataset(spark, data_dir).readings)
 
 
+def room_insulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each room's temperature follows the weather."""
+    return rooms.insulation(Dataset(spark, data_dir).readings)
+
+
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three unusually warm days in a room."""
     return rooms.warm_runs(Dataset(spark, data_dir).readings)

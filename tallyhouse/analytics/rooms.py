@@ -39,6 +39,24 @@ def indoor_outdoor(readings: DataFrame) -> DataFrame:
     )
 
 
+def insulation(readings: DataFrame) -> DataFrame:
+    """Per room, by how many degrees its daily indoor median moves with one degree outdoors.
+
+    The ``coupling`` is a least-squares slope: near 0 for a well insulated or heated room, near 1
+    for a shed, and null if the outdoor median never varied.
+    """
+    return (
+        indoor_outdoor(readings)
+        .where(F.isnotnull("gap"))
+        .groupBy("room_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("gap").alias("mean_gap"),
+            F.regr_slope("indoor_median", "outdoor_median").alias("coupling"),
+        )
+    )
+
+
 def warm_runs(readings: DataFrame, fraction: float = 0.75, min_days: int = 3) -> DataFrame:
     """Runs of days whose indoor median is above that percentile of the room's daily medians."""
     days = _daily_medians(readings, [INDOOR]).withColumn("weight", F.lit(1))

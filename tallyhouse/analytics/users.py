@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hour_start, minutes, month_start, slot_start, week_start
-from tallyhouse.functions.values import max_where, or_zero
+from tallyhouse.functions.values import first_that_applies, max_where, or_zero
 from tallyhouse.functions.windows import rows_before, rows_so_far
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import consecutive_days
 from tallyhouse.operators.skew import split_by_key_size
 from tallyhouse.plans.facts import Facts
 
+MOVES = ("new", "retained", "returned", "lost")
+
 
 def monthly_rollup(user_days: DataFrame) -> DataFrame:
     """The daily user mart summed up by month. Of equally busy days the earlier is the busiest."""
@@ -53,12 +55,12 @@ def rolling_active(facts: Facts, spans: Sequence[int] = (1, 7, 28)) -> DataFrame
 
 def weekly_cohorts(facts: Facts) -> DataFrame:
     """Of the users first seen in each week, how many are active in each later week."""
-    weeks = facts.activity().select("actor", week_start("created_at").alias("week")).distinct()
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     # Every member is active in the cohort's first week, so no later week has more.
     size = F.max("active_actors").over(Window.partitionBy("cohort_week")).alias("cohort_size")
     return (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("actor")))
+        _active_weeks(facts)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("actor")))
         .groupBy("cohort_week", weeks_later)
         .agg(F.count("*").alias("active_actors"))
         .select("cohort_week", "weeks_later", size, "active_actors")
@@ -66,6 +68,28 @@ def weekly_cohorts(facts: Facts) -> DataFrame:
     )
 
 
+def weekly_movements(facts: Facts) -> DataFrame:
+    """Each active week's users as new, retained from the week before or back after a pause.
+
+    ``lost`` counts those of the week before who are missing.
+    """
+    by_week = Window.partitionBy("actor").orderBy("week")
+    pause = F.datediff("week", F.lag("week").over(by_week))
+    arrival = first_that_applies(new=pause.isNull(), retained=pause == 7).otherwise("returned")
+    next_week = F.date_add("week", 7)
+    departure = F.when(~F.lead("week").over(by_week).eqNullSafe(next_week), "lost")
+    moves = F.stack(F.lit(2), "week", "arrival", next_week, "departure").alias("week_start", "move")
+    counts = (F.count_if(F.col("move") == move).alias(move) for move in MOVES)
+    return (
+        _active_weeks(facts)
+        .withColumns({"arrival": arrival, "departure": departure})
+        .select(moves)
+        .groupBy("week_start")
+        .agg(*counts)
+        .where("new + retained + returned > 0")
+    )
+
+
 def streaks(facts: Facts) -> DataFrame:
     """Each user's runs of consecutive active days: how many, the longest and the current one."""
     runs = consecutive_days(_active_days(facts), ["actor"], "event_date")
@@ -187,3 +211,7 @@ def _pushes_in_next_hour(pushes: DataFrame) -> DataFrame:
 
 def _active_days(facts: Facts) -> DataFrame:
     return facts.activity().select("actor", "event_date").distinct()
+
+
+def _active_weeks(facts: Facts) -> DataFrame:
+    return facts.activity().select("actor", week_start("created_at").alias("week")).distinct()

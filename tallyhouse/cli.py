@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.jobs.catch_up import catch_up
 from tallyhouse.jobs.daily_marts import BOTH_MARTS, publish_marts
 from tallyhouse.jobs.export import export_in_time_order
-from tallyhouse.jobs.fact_tables import partition_facts, read_facts
+from tallyhouse.jobs.fact_tables import FactTables, partition_facts, read_facts
 from tallyhouse.jobs.file_load import load_dumps
 from tallyhouse.jobs.hourly_load import load_hours
 from tallyhouse.jobs.late_events import absorb_late_documents
@@ -63,7 +63,12 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Rebuild days of both marts from the fact tables."""
     warehouse = _warehouse(spark, args)
-    publish_marts(read_facts(warehouse), warehouse, Days(args.first, args.last or args.first))
+    publish_marts(read_facts(warehouse), warehouse, _days(args))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the files that hourly loads have left in days of the fact tables."""
+    FactTables(_warehouse(spark, args)).compact(_days(args))
 
 
 def absorb_late(spark: SparkSession, args: Arguments) -> None:
@@ -127,9 +132,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(load_files, target)("--folder", required=True)
 
-    argument = command(publish, target)
-    argument("--first", type=date.fromisoformat, required=True, help="first day")
-    argument("--last", type=date.fromisoformat, help="last day; by default the first")
+    for job in (publish, compact):
+        argument = command(job, target)
+        argument("--first", type=date.fromisoformat, required=True, help="first day")
+        argument("--last", type=date.fromisoformat, help="last day; by default the first")
 
     command(absorb_late, source, target)("--batch", help="name of the batch in the quarantine")
 
@@ -153,5 +159,9 @@ def _source(args: Arguments) -> Source:
     return Source(args.source, args.format, dict(option.split("=", 1) for option in args.option))
 
 
+def _days(args: Arguments) -> Days:
+    return Days(args.first, args.last or args.first)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)

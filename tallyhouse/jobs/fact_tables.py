@@ -31,6 +31,9 @@ class FactTables:
 
         return Days.listed(frozenset().union(*map_together(self.spark, upsert_kind, self.tables)))
 
+    def compact(self, days: Days) -> None:
+        map_together(self.spark, lambda table: table.compact(days), self.tables.values())
+
     def read(self, days: Days = ALL_DAYS) -> Facts:
         return Facts(*(self.tables[kind].read(days) for kind in FACT_KINDS))
 

@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.scratch import Scratch
+
 REGULARISATION = 1e-3
 
 
@@ -18,19 +20,18 @@ def fit_probability(
     Reweighted least squares needs only a handful of passes over the examples. If they do not show
     both outcomes there is nothing to fit, and the result is their smoothed base rate.
     """
-    training = examples.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        outcome.cast("double").alias("label"),
-        (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-    ).persist()
-    try:
+    columns = {
+        "features": array_to_vector(F.array(*features).cast("array<double>")),
+        "label": outcome.cast("double"),
+        "weight": F.lit(1.0) if weight is None else weight.cast("double"),
+    }
+    with Scratch(examples.sparkSession, "examples") as scratch:
+        training = scratch.keep(examples.withColumns(columns).select(*columns))
         by_outcome = dict(training.groupBy("label").sum("weight").collect())
         if len(by_outcome) < 2:
             return F.lit((by_outcome.get(1.0, 0) + 1) / (sum(by_outcome.values()) + 2))
         model = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=REGULARISATION, tol=1e-4
         ).fit(training)
-    finally:
-        training.unpersist()
     terms = (float(c) * feature for c, feature in zip(model.coefficients, features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -55,6 +55,17 @@ def wide_percentiles(counts: DataFrame, value: str, fractions: Mapping[str, floa
     return _pick(ranked, [], value, fractions)
 
 
+def percentile_table(counts: DataFrame, value: str, percents: Sequence[int]) -> DataFrame:
+    """:func:`wide_percentiles` with a row for each ``percentile``; without values, no rows."""
+    fractions = {str(percent): percent / 100 for percent in percents}
+    return (
+        wide_percentiles(counts, value, fractions)
+        .where(F.col("weight") > 0)
+        .unpivot("weight", list(fractions), "percentile", value)
+        .select(F.col("percentile").cast("int"), value, "weight")
+    )
+
+
 def overall_percentiles(counts: DataFrame, value: str, fractions: Mapping[str, float]) -> dict:
     """The percentiles of a single group as plain values, in one task if its values are few."""
     few = _rank(counts.limit(VALUES_PER_TASK + 1), [], value)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
-from tallyhouse.operators.unions import union_tagged
+from tallyhouse.operators.percentiles import with_percentiles
+from tallyhouse.operators.unions import union_padded, union_tagged
 from tallyhouse.plans.facts import Facts
 from tallyhouse.plans.marts import repository_totals, user_totals
 
@@ -38,6 +39,39 @@ def missing_hours(facts: Facts) -> DataFrame:
     )
 
 
+def thin_hours(facts: Facts, share: float = 0.5) -> DataFrame:
+    """The loaded hours with less than ``share`` of the median rows of that hour of the week."""
+    hour = times.hour_start("created_at").alias("hour_start")
+    hour_of_week = F.weekday(times.day_of("hour_start")) * 24 + F.hour("hour_start")
+    volumes = (
+        facts.tagged()
+        .groupBy("event_type", hour)
+        .agg(F.count("*").alias("fact_rows"))
+        .withColumns({"hour_of_week": hour_of_week, "weight": F.lit(1)})
+    )
+    return (
+        with_percentiles(volumes, ["event_type", "hour_of_week"], "fact_rows", {"usual_rows": 0.5})
+        .where(F.col("fact_rows") < share * F.col("usual_rows"))
+        .select("event_type", "hour_start", "fact_rows", "usual_rows")
+    )
+
+
+def compare_mart_totals(user_days: DataFrame, repository_days: DataFrame) -> DataFrame:
+    """Per day, the pushes and commits of each mart, and whether the two are ``in_step``.
+
+    This finds a publication that stopped between the marts without reading any facts.
+    """
+    users = user_days.select("event_date", "push_count", "total_commits")
+    repos = repository_days.select("event_date", "total_pushes", "total_commits")
+    both = union_padded(
+        users.toDF("event_date", "user_pushes", "user_commits"),
+        repos.toDF("event_date", "repo_pushes", "repo_commits"),
+    )
+    totals = both.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+    in_step = F.expr("user_pushes <=> repo_pushes AND user_commits <=> repo_commits")
+    return totals.withColumn("in_step", in_step)
+
+
 def reconcile_marts(facts: Facts, user_days: DataFrame, repository_days: DataFrame) -> DataFrame:
     """Per mart and day, how many published rows are missing, extra, changed or right."""
     users = _reconcile(user_totals(facts), user_days, "actor", USER_COUNTERS)

@@ -1,5 +1,6 @@
 """What happens to event documents on their way into the fact tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, hour_start, minutes, seconds_between
 from tallyhouse.functions.values import first_that_applies
+from tallyhouse.operators.percentiles import count_values, percentile_table
 from tallyhouse.periods import HISTORY_START, Hours
 from tallyhouse.plans.events import hourly_rejects, of_kinds, sound_events, timed_events
 from tallyhouse.plans.facts import PUSH, FactKind
@@ -87,3 +89,11 @@ def late_arrivals(documents: DataFrame) -> DataFrame:
             F.max(seconds_between("created_at", received)).alias("max_delay_seconds"),
         )
     )
+
+
+def arrival_delays(documents: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+    """Exact percentiles of how late documents arrive: how long a run must wait to see that many."""
+    delay = seconds_between("created_at", "received_at").alias("delay_seconds")
+    delays = timed_events(of_kinds(documents), "received_at").select(delay)
+    table = percentile_table(count_values(delays, [], "delay_seconds"), "delay_seconds", percents)
+    return table.withColumnRenamed("weight", "documents")

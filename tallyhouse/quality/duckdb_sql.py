@@ -52,6 +52,15 @@ SELECT event_type, hour_start, count(*) AS documents,
        floor(max(epoch_us(received_at) - epoch_us(created_at)) / 1e6)::BIGINT AS max_delay_seconds
 FROM ({plans.TIMED_EVENTS}) GROUP BY ALL"""
 
+ARRIVAL_DELAY_PERCENTILES = f"""
+WITH delays AS (
+    SELECT floor((epoch_us(received_at) - epoch_us(created_at)) / 1e6)::BIGINT AS delay_seconds,
+           row_number() OVER (ORDER BY delay_seconds) AS place, count(*) OVER () AS documents
+    FROM ({plans.TIMED_EVENTS}) WHERE received_at IS NOT NULL)
+SELECT percentile, delay_seconds, documents
+FROM delays JOIN (SELECT unnest([50, 90, 95, 99]) AS percentile)
+     ON place = (documents * percentile + 99) // 100"""
+
 AUDIT_EVENT_LINES = f"""
 SELECT line_id, file_name, CASE
     WHEN regexp_full_match(line, ' *') THEN 'blank'
@@ -96,6 +105,25 @@ SELECT event_type, strftime(gap_start, '%Y-%m-%dT%H:%M:%SZ') AS interval_start,
        strftime(gap_start, '%Y_%m_%d') AS first_partition
 FROM gaps WHERE gap_start < gap_end"""
 
+LOW_VOLUME_HOURS = f"""
+WITH hours AS (
+    SELECT event_type, date_trunc('hour', created_at) AS hour_start, count(*) AS fact_rows,
+           strftime(created_at, '%a %H') AS hour_of_week
+    FROM ({plans.STORED_FACTS}) GROUP BY ALL)
+SELECT event_type, hour_start, fact_rows, usual_rows
+FROM hours JOIN (SELECT event_type, hour_of_week, {plans.percentile("fact_rows", 50)} AS usual_rows
+                 FROM hours GROUP BY ALL) USING (event_type, hour_of_week)
+WHERE 2 * fact_rows < usual_rows"""
+
+MART_TOTALS_CHECK = """
+SELECT *, user_pushes IS NOT DISTINCT FROM repo_pushes
+          AND user_commits IS NOT DISTINCT FROM repo_commits AS in_step
+FROM (SELECT event_date, sum(push_count)::BIGINT AS user_pushes,
+             sum(total_commits)::BIGINT AS user_commits FROM published_user_days GROUP BY ALL)
+FULL JOIN (SELECT event_date, sum(total_pushes)::BIGINT AS repo_pushes,
+                  sum(total_commits)::BIGINT AS repo_commits FROM published_repo_days GROUP BY ALL)
+     USING (event_date)"""
+
 
 def _reconciled(mart: str, expected: str, published: str, name: str, measures: list[str]) -> str:
     same = " AND ".join(f"e.{measure} IS NOT DISTINCT FROM p.{measure}" for measure in measures)

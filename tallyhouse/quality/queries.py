@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.events import first_documents
 from tallyhouse.plans.facts import PUSH
-from tallyhouse.quality import coverage, documents, lines, readings
+from tallyhouse.quality import coverage, documents, lines, names, readings
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse import Warehouse
 
@@ -37,6 +37,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.late_arrivals(Dataset(spark, data_dir).slim_documents)
 
 
+def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the hourly run must wait to see a given share of its documents."""
+    return documents.arrival_delays(Dataset(spark, data_dir).slim_documents)
+
+
 def audit_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's verdict under the strict loading rules."""
     return lines.audit_lines(Dataset(spark, data_dir).lines)
@@ -52,12 +57,28 @@ def unloaded_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_hours(Dataset(spark, data_dir).facts)
 
 
+def low_volume_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours with under half their usual rows, which may have been loaded only in part."""
+    return coverage.thin_hours(Dataset(spark, data_dir).facts)
+
+
+def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two published marts agree on each day's pushes and commits."""
+    data = Dataset(spark, data_dir)
+    return coverage.compare_mart_totals(data.user_days, data.repository_days)
+
+
 def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each published mart day differs from the facts."""
     data = Dataset(spark, data_dir)
     return coverage.reconcile_marts(data.facts, data.user_days, data.repository_days)
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and repositories whose mart rows are split over look-alike spellings."""
+    return names.look_alike_names(Dataset(spark, data_dir).facts)
+
+
 def sensor_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room, what the cleaning keeps and why it drops the rest."""
     return readings.audit_readings(Dataset(spark, data_dir).readings)

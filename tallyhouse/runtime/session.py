@@ -22,6 +22,10 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def cluster_session(name: str) -> SparkSession:
     """A session that leaves master, memory and shuffle width to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS).getOrCreate()

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime.scratch import Scratch
+from tallyhouse.runtime.session import is_single_machine
 
 BatchHandler = Callable[[str, DataFrame], None]
 
@@ -23,6 +25,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -53,7 +57,7 @@ class Progress:
             .option("checkpointLocation", self.folder)
             .trigger(**trigger)
         )
-        with _default_settings(spark, STATE_ON_DISK):
+        with _default_settings(spark, _state_settings(spark)):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -72,14 +76,23 @@ class Progress:
         self.run(stream, keep_and_handle, output_mode)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, and Spark's 200 are too many for one machine."""
+    if not is_single_machine(spark):
+        return STATE_ON_DISK
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

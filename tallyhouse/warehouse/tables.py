@@ -192,6 +192,11 @@ class DailyTable(Table):
                 self.overwrite(merge_by_key(stored, batch, key, version, keep_newer))
         return touched
 
+    def compact(self, days: Days) -> None:
+        """Rewrite days that many appends have left in small files. No row changes."""
+        with self._safety_copy(days) as stored:
+            self.overwrite(stored)
+
     def is_settled(self) -> bool:
         return not self._unsettled_copies()
 

@@ -47,9 +47,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
         wanted = sorted(expected.fetchall(), key=_exact_part_first)
     found = sorted(map(tuple, frame.collect()), key=_exact_part_first)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), data_dir
     for found_row, wanted_row in zip(found, wanted, strict=True):
-        assert all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
+        assert all(map(_same, found_row, wanted_row)), f"{data_dir}: {found_row} != {wanted_row}"
 
 
 def _exact_part_first(row: tuple) -> tuple:

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import cli, schemas
 from tallyhouse.warehouse import layout
-from tests.building import at, day, push
+from tests.building import at, data_files, day, push
 from tests.comparing import assert_rows
 
 
@@ -29,6 +29,10 @@ def test_every_way_of_loading_feeds_one_warehouse(run, build, warehouse, tmp_pat
     arrivals = build.source([push(4, at("05:00"))])
     assert run("stream", "--source", arrivals.path, "--progress", tmp_path / "progress") == 0
 
+    assert len(data_files(tmp_path / "warehouse" / "facts")) == 4
+    assert run("compact", "--first", "2015-01-01") == 0
+    assert len(data_files(tmp_path / "warehouse" / "facts")) == 1
+
     assert run("publish", "--first", "2015-01-01") == 0
     assert run("absorb-late", "--source", build.source([push(5, at("06:00", 2))]).path) == 0
     mart = [(day(1), "ann", 4, None, 4, at("05:00")), (day(2), "ann", 1, None, 1, at("06:00", 2))]

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators import skew
 from tallyhouse.queries import all_queries
+from tallyhouse.runtime.parallel import map_together
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -28,19 +29,22 @@ WITH_A_PLAN_FOR_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def check(spark, name: str, *data_dirs: str) -> None:
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+
+    map_together(spark, compare, data_dirs)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    check(spark, name, sample_dir, awkward_dir, empty_dir)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_KEYS)
-def test_query_matches_its_sql_when_keys_count_as_hot(spark, request, monkeypatch, name, folder):
+def test_query_matches_its_sql_with_hot_keys(spark, monkeypatch, name, sample_dir, awkward_dir):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 70)
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+    check(spark, name, sample_dir, awkward_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
