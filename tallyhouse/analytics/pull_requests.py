@@ -17,6 +17,7 @@ from tallyhouse.operators.timeline import aggregate_so_far, asof_join
 from tallyhouse.periods import ONE_DAY
 from tallyhouse.plans.facts import CLOSED, OPENED, REOPENED, STATE_CHANGES, Facts
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.warehouse.layout import FACT_KEY
 
 PULL_REQUEST_KEY = ["repo", "pr_number"]
 
@@ -95,7 +96,7 @@ def backlog(pull_requests: DataFrame) -> DataFrame:
 
 def openings_with_last_push(facts: Facts) -> DataFrame:
     """Every opening with the latest push its repository had by then; the lowest actor wins ties."""
-    openings = _with_action(facts.pull_requests, OPENED)
+    openings = facts.pull_requests.where(F.col("action") == OPENED).select(*FACT_KEY, "pr_number")
     pushes = facts.pushes.selectExpr("repo", "created_at AS pushed_at", "actor AS pushed_by", "ref")
     matched = asof_join(openings, pushes, "repo", "created_at", "pushed_at")
     return matched.withColumn("seconds_since_push", seconds_between("pushed_at", "created_at"))
@@ -122,20 +123,19 @@ def pushes_during_wait(facts: Facts) -> DataFrame:
 
 def _waits(pull_requests: DataFrame) -> DataFrame:
     """Each pull request's first opening and its first closing that is not before it."""
-    openings = _with_action(pull_requests, OPENED).groupBy(*PULL_REQUEST_KEY)
-    first_openings = openings.agg(F.min("created_at").alias("opened_at")).dropna()
-    in_time = F.col("created_at") >= F.col("opened_at")
+    time, action = F.col("created_at"), F.col("action")
+    first_opening = min_where(action == OPENED, time).over(Window.partitionBy(*PULL_REQUEST_KEY))
+    closes_it = (action == CLOSED) & (time >= F.col("opened_at"))
     return (
-        first_openings.join(_with_action(pull_requests, CLOSED), PULL_REQUEST_KEY, "left")
+        state_changes(pull_requests)
+        .select(*PULL_REQUEST_KEY, time, action)
+        .distinct()
+        .withColumn("opened_at", first_opening)
+        .where(F.isnotnull("opened_at"))
         .groupBy(*PULL_REQUEST_KEY, "opened_at")
-        .agg(min_where(in_time, "created_at").alias("closed_at"))
+        .agg(min_where(closes_it, time).alias("closed_at"))
     )
 
 
-def _with_action(pull_requests: DataFrame, action: str) -> DataFrame:
-    matching = pull_requests.where(F.col("action") == action)
-    return matching.select("created_at", "actor", "repo", "pr_number")
-
-
 def _last_action() -> Column:
     return F.max_by("action", F.struct("created_at", "actor"))

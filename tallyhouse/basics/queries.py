@@ -14,10 +14,10 @@ from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.periods import ALL_DAYS, Days
 from tallyhouse.plans import events, marts, sensors
 from tallyhouse.plans.facts import CLOSED, OPENED, PULL_REQUEST, PUSH
-from tallyhouse.runtime.scratch import fresh_path, materialize
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.streaming import Progress
 from tallyhouse.streaming.documents import ingest_documents
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.layout import FACT_KEY
 
@@ -304,6 +304,6 @@ def hourly_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables when the history is streamed into empty ones."""
-    source = Dataset(spark, data_dir).replay("event_history")
-    progress = Progress(fresh_path(spark, "progress"))
-    return ingest_documents(source, Warehouse.fresh(spark), progress).tagged()
+    with Replay(spark, data_dir) as replay:
+        source = replay.source("event_history")
+        return ingest_documents(source, Warehouse.fresh(spark), replay.progress).tagged()

@@ -76,16 +76,23 @@ def _merge(graph: Graph, actors: DataFrame, repos: DataFrame) -> DataFrame:
 
 def _best_partners(graph: Graph, actors: DataFrame, repos: DataFrame) -> DataFrame:
     """For each community, the ``partner`` with which merging would gain most, if any gains."""
-    sent = graph.send(actors.withColumnRenamed("community", "partner"))
-    crossing = sent.join(repos, ["id", "links"]).where("community <> partner")
-    ties = crossing.select("community", "partner").union(crossing.select("partner", "community"))
+    both_ways = F.stack(F.lit(2), "community", "partner", "partner", "community")
+    counted = (
+        graph.send(actors.withColumnRenamed("community", "partner"))
+        .groupBy("id", "partner")
+        .count()
+        .join(repos, "id")
+        .where("community <> partner")
+        .select(both_ways.alias("community", "partner"), "count")
+        .groupBy("community", "partner")
+        .agg(F.sum("count").alias("count"))
+    )
     volumes = _volumes(actors).join(_volumes(repos), "community", "full")
     own = volumes.toDF("community", "own_actors", "own_repos").fillna(0)
     other = own.toDF("partner", "other_actors", "other_repos")
     total = max(graph.edge_count, 1)
     expected_ties = F.col("own_actors") / total * F.col("other_repos")
     expected_ties += F.col("other_actors") / total * F.col("own_repos")
-    counted = ties.groupBy("community", "partner").count()
     return (
         lookup_join(lookup_join(counted, own, ["community"]), other, ["partner"])
         .withColumn("gain", F.col("count") - expected_ties)

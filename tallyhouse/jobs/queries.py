@@ -66,9 +66,9 @@ def catch_up_hourly_loads(
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables as loaded from the dump files."""
-    folder = fresh_path(spark, "dumps")
-    write_dumps(Dataset(spark, data_dir).lines, folder)
-    return load_dumps(folder, Warehouse.fresh(spark)).tagged()
+    with Scratch(spark, "dumps") as dumps:
+        write_dumps(Dataset(spark, data_dir).lines, dumps.folder.path)
+        return load_dumps(dumps.folder.path, Warehouse.fresh(spark)).tagged()
 
 
 def load_facts_into_database(

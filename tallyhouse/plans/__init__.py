@@ -1 +1 @@
-"""What the warehouse computes, as functions from DataFrames to DataFrames. Nothing here writes."""
+"""What the warehouse computes, as functions from DataFrames to DataFrames. No table changes."""

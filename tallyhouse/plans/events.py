@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.parsing import keep_parsed
 from tallyhouse.periods import ALL_HISTORY, HISTORY_START, Hours
 from tallyhouse.plans.facts import FACT_KINDS, FactKind
+from tallyhouse.runtime.scratch import materialize
 
 HOUR_KEY = ["event_type", "hour_start"]
 LOADED, FAILED = "loaded", "failed"
@@ -111,7 +112,8 @@ def hour_outcomes(events: DataFrame) -> DataFrame:
 
 
 def failed_hours(events: DataFrame) -> DataFrame:
-    return events.where("is_broken").select(*HOUR_KEY).distinct()
+    """The types and hours with a broken event. They are kept, so that sizing them is cheap."""
+    return materialize(events.where("is_broken").select(*HOUR_KEY).distinct())
 
 
 def outside_hours(events: DataFrame, hours: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.keyed import require_not_null
 from tallyhouse.runtime.folders import Folder
+from tallyhouse.runtime.session import is_single_machine
 from tallyhouse.schemas import BIGINT, DATE, INT, STRING, TIME
 
 DIGEST = "key_digest"
@@ -45,8 +46,10 @@ class Database:
     @classmethod
     def embedded(cls, folder: Folder) -> Database:
         """A Derby database inside this process. Only a single-machine session can reach it."""
+        scheme, path = folder.qualified().path.split(":", 1)
+        if scheme != "file" or not is_single_machine(folder.spark):
+            raise RuntimeError("executors cannot reach an embedded database; give a JDBC URL")
         folder.create()
-        path = folder.qualified().locate()[1].toUri().getPath()
         folder.spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(f"jdbc:derby:{path}/data;create=true", text_limit=32_672)
 

@@ -3,11 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.plans.facts import Facts
-from tallyhouse.sources.replay import replay
 from tallyhouse.sources.source import Source
 from tallyhouse.warehouse import layout
 from tallyhouse.warehouse.tables import TableSpec
@@ -36,10 +34,6 @@ class Dataset:
     def table(self, table: str) -> DataFrame:
         return self.source(table).read(self.spark, TABLE_SCHEMAS[table])
 
-    def replay(self, table: str, schema: StructType | None = None) -> Source:
-        """The table, or the fields of it in ``schema``, as a stream of several batches."""
-        return replay(self.spark, self.source(table), schema or TABLE_SCHEMAS[table])
-
     @property
     def history(self) -> Source:
         return self.source("event_history")

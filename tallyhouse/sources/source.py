@@ -32,9 +32,8 @@ class Source:
 
 
 def read_readings(
-    spark: SparkSession, source: Source, placement_column: str = "out_in", streaming: bool = False
+    spark: SparkSession, source: Source, placement_column: str = "out_in"
 ) -> DataFrame:
     """A temperature log. Some loggers call the indoor/outdoor column ``out/in``."""
     schema = schemas.record(schemas.MEASUREMENT, **{placement_column: schemas.STRING})
-    readings = source.stream(spark, schema) if streaming else source.read(spark, schema)
-    return readings.withColumnRenamed(placement_column, "out_in")
+    return source.read(spark, schema).withColumnRenamed(placement_column, "out_in")

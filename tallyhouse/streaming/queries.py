@@ -2,84 +2,71 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import schemas
-from tallyhouse.plans.facts import Facts
-from tallyhouse.runtime.parallel import map_together
-from tallyhouse.runtime.scratch import fresh_path
-from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.dumps import read_dumps, stream_dumps, write_dumps
-from tallyhouse.sources.replay import files_per_batch
-from tallyhouse.sources.source import read_readings
+from tallyhouse.schemas import SLIM_DOCUMENT
 from tallyhouse.streaming import documents, dumps, facts, pull_requests, sensors
-from tallyhouse.streaming.runner import Progress
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.layout import REPOSITORY_STATS
 
 
 def stream_ingest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both fact tables after the history was streamed into the stored rows."""
-    data = Dataset(spark, data_dir)
-    source = data.replay("event_history")
-    warehouse = Warehouse.fresh(spark, data.facts.table_rows())
-    return documents.ingest_documents(source, warehouse, _progress(spark)).tagged()
+    with Replay(spark, data_dir) as replay:
+        source = replay.source("event_history")
+        warehouse = Warehouse.fresh(spark, replay.data.facts.table_rows())
+        return documents.ingest_documents(source, warehouse, replay.progress).tagged()
 
 
 def stream_repository_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository mart as kept current straight from the documents."""
-    source, warehouse = Dataset(spark, data_dir).replay("event_history"), Warehouse.fresh(spark)
-    documents.ingest_documents(source, warehouse, _progress(spark), [REPOSITORY_STATS])
-    return warehouse.read(REPOSITORY_STATS)
+    with Replay(spark, data_dir) as replay:
+        source, warehouse = replay.source("event_history"), Warehouse.fresh(spark)
+        documents.ingest_documents(source, warehouse, replay.progress, [REPOSITORY_STATS])
+        return warehouse.read(REPOSITORY_STATS)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and type, with repeated deliveries counted once."""
-    source = Dataset(spark, data_dir).replay("event_history", schemas.SLIM_DOCUMENT)
-    return documents.count_events_by_hour(source, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        source = replay.source("event_history", SLIM_DOCUMENT)
+        return documents.count_events_by_hour(source, Warehouse.fresh(spark), replay.progress)
 
 
 def stream_pull_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every pull request."""
-    source = Dataset(spark, data_dir).replay("event_history", schemas.SLIM_DOCUMENT)
-    return pull_requests.track_pull_requests(source, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        source = replay.source("event_history", SLIM_DOCUMENT)
+        return pull_requests.track_pull_requests(source, Warehouse.fresh(spark), replay.progress)
 
 
 def stream_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each dump file held when it was landed."""
-    folder = fresh_path(spark, "dumps")
-    write_dumps(Dataset(spark, data_dir).lines, folder)
-    lines = stream_dumps(spark, folder, files_per_batch(read_dumps(spark, folder)))
-    return dumps.land_dumps(lines, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        return dumps.land_dumps(replay.dumps(), Warehouse.fresh(spark), replay.progress)
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user mart as kept current from two streams of facts."""
-    streams = _replay_facts(spark, data_dir)
-    return facts.maintain_user_activity(streams, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        return facts.maintain_user_activity(replay.facts(), Warehouse.fresh(spark), replay.progress)
 
 
 def stream_busy_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a repository had at least three pushes."""
-    pushes = Dataset(spark, data_dir).replay("stored_pushes").stream(spark, schemas.PUSH)
-    return facts.alert_on_busy_repositories(pushes, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        pushes = replay.stream("stored_pushes")
+        return facts.alert_on_busy_repositories(pushes, Warehouse.fresh(spark), replay.progress)
 
 
 def stream_pushes_before_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opened pull request with its author's pushes in the hour before."""
-    streams = _replay_facts(spark, data_dir)
-    return facts.match_pushes_to_openings(streams, Warehouse.fresh(spark), _progress(spark))
+    with Replay(spark, data_dir) as replay:
+        streams = replay.facts()
+        return facts.match_pushes_to_openings(streams, Warehouse.fresh(spark), replay.progress)
 
 
 def stream_yearly_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's coldest and hottest indoor days as kept current from the readings."""
-    source = Dataset(spark, data_dir).replay("sensor_readings")
-    readings = read_readings(spark, source, streaming=True)
-    return sensors.maintain_extreme_days(readings, Warehouse.fresh(spark), _progress(spark))
-
-
-def _replay_facts(spark: SparkSession, data_dir: str) -> Facts:
-    tables = ["stored_pushes", "stored_pull_requests"]
-    return facts.stream_facts(spark, *map_together(spark, Dataset(spark, data_dir).replay, tables))
-
-
-def _progress(spark: SparkSession) -> Progress:
-    return Progress(fresh_path(spark, "progress"))
+    with Replay(spark, data_dir) as replay:
+        readings = replay.stream("sensor_readings")
+        return sensors.maintain_extreme_days(readings, Warehouse.fresh(spark), replay.progress)

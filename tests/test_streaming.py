@@ -1,15 +1,38 @@
 """Each stream is stopped after a write but before its progress is saved, and then resumed."""
 
+from collections import Counter
+
+import pytest
+
 from tallyhouse import schemas
 from tallyhouse.jobs.daily_marts import BOTH_MARTS
 from tallyhouse.jobs.fact_tables import FactTables
+from tallyhouse.plans.facts import Facts
 from tallyhouse.sources.dumps import stream_dumps
-from tallyhouse.sources.source import read_readings
 from tallyhouse.streaming import Progress, documents, dumps, facts, pull_requests, sensors
+from tallyhouse.streaming.replay import Replay
 from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.tables import BatchTable, DailyTable
-from tests.building import at, day, document, pull_request, push, stopped_at
-from tests.comparing import assert_rows
+from tests.building import at, data_files, day, document, pull_request, push, stopped_at
+from tests.comparing import assert_rows, rows_of
+
+
+def stream_facts(spark, pushes, requests) -> Facts:
+    return Facts(pushes.stream(spark, schemas.PUSH), requests.stream(spark, schemas.PULL_REQUEST))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_three_batches(spark, build, tmp_path, files):
+    readings = [(number // 2, None, None, 20, "In") for number in range(30)]
+    table = tmp_path / "sensor_readings.parquet"
+    build.frame(readings, schemas.READING).repartition(files).write.parquet(str(table))
+    batches = []
+    with Replay(spark, str(tmp_path)) as replay:
+        stream = replay.stream("sensor_readings")
+        replay.progress.run(stream, lambda _batch, rows: batches.append(rows_of(rows)))
+    assert len(batches) == 3
+    assert sum(batches, Counter()) == Counter(readings)
+    assert len(data_files(table)) == files
 
 
 def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, warehouse, progress):
@@ -60,7 +83,7 @@ def test_the_user_mart_adds_late_facts_once(spark, build, warehouse, progress):
     pushes = build.source([(at("10:00"), "ann", "o/a", "", 2)], schemas.PUSH)
     requests = build.source([(at("10:00", 90), "ann", "o/a", 1, None)], schemas.PULL_REQUEST)
     build.deliver(pushes, [(at("09:00"), "ann", "o/a", "", 3)], schemas.PUSH)
-    streams = facts.stream_facts(spark, pushes, requests)
+    streams = stream_facts(spark, pushes, requests)
     with stopped_at(DailyTable, "upsert", call=2):
         facts.maintain_user_activity(streams, warehouse, progress)
     mart = [
@@ -87,7 +110,7 @@ def test_an_alert_is_raised_and_then_updated(spark, build, warehouse, progress):
 def test_no_pair_is_lost_when_one_stream_runs_far_ahead(spark, build, warehouse, progress):
     openings = [(at("10:30", number), "ann", "o/a", number, "opened") for number in (1, 200)]
     pushes = build.source([(at("10:00", 200), "ann", "o/a", None, None)], schemas.PUSH)
-    streams = facts.stream_facts(spark, pushes, build.source(openings, schemas.PULL_REQUEST))
+    streams = stream_facts(spark, pushes, build.source(openings, schemas.PULL_REQUEST))
     with stopped_at(BatchTable, "write_batch"):
         facts.match_pushes_to_openings(streams, warehouse, progress)
     clocks = ["09:29:59", "09:30", "10:30", "10:30:01"]
@@ -117,7 +140,7 @@ def test_every_line_of_a_dump_is_landed_once(spark, warehouse, progress, tmp_pat
 def test_a_wider_band_brings_back_a_reading_it_had_excluded(spark, build, warehouse, progress):
     first = [(1, 1, "01-01-2015", 20, "In")] * 30 + [(1, 1, "02-01-2015", 5, "In")]
     source = build.source(first, schemas.READING)
-    readings = read_readings(spark, source, streaming=True)
+    readings = source.stream(spark, schemas.READING)
     with stopped_at(Warehouse, "replace"):
         sensors.maintain_extreme_days(readings, warehouse, progress, k=1)
     hottest = (day(1), "max_temp_day")
