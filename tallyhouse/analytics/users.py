@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hour_start, minutes, month_start, slot_start, week_start
 from tallyhouse.functions.values import first_that_applies, max_where, or_zero
-from tallyhouse.functions.windows import rows_before, rows_so_far
+from tallyhouse.functions.windows import rows_before
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import consecutive_days
 from tallyhouse.operators.skew import split_by_key_size
@@ -113,11 +113,10 @@ def sessions(facts: Facts, gap_minutes: int = 30) -> DataFrame:
     """Each user's working sessions. A pause of more than ``gap_minutes`` starts a new one."""
 
     def with_session_start(spans: DataFrame, first: str, last: str) -> DataFrame:
-        previous_end = F.lag(last).over(Window.partitionBy("actor").orderBy(first))
-        continues = F.col(first) <= previous_end + minutes(gap_minutes)
+        in_order = Window.partitionBy("actor").orderBy(first)
+        continues = F.col(first) <= F.lag(last).over(in_order) + minutes(gap_minutes)
         opened = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col(first)))
-        latest_opening = F.max("opens_at").over(rows_so_far(["actor"], first))
-        return opened.withColumn("session_start", latest_opening)
+        return opened.withColumn("session_start", F.max("opens_at").over(in_order))
 
     def row_by_row(rows: DataFrame) -> DataFrame:
         return _session_totals(with_session_start(rows, "created_at", "created_at"))

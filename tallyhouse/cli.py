@@ -1,14 +1,17 @@
 """The command line: one subcommand per job, for any scheduler to call."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs.catch_up import catch_up
 from tallyhouse.jobs.daily_marts import BOTH_MARTS, publish_marts
+from tallyhouse.jobs.database_load import load_into_database
 from tallyhouse.jobs.export import export_in_time_order
 from tallyhouse.jobs.fact_tables import FactTables, partition_facts, read_facts
 from tallyhouse.jobs.file_load import load_dumps
@@ -17,11 +20,12 @@ from tallyhouse.jobs.late_events import absorb_late_documents
 from tallyhouse.jobs.sensor_refresh import refresh_sensor_tables
 from tallyhouse.periods import HISTORY_START, Days, Hours
 from tallyhouse.plans.events import FAILED
-from tallyhouse.plans.facts import Facts
+from tallyhouse.plans.facts import FACT_KINDS, Facts
 from tallyhouse.queries import all_queries
 from tallyhouse.runtime.session import cluster_session
 from tallyhouse.schemas import PULL_REQUEST, PUSH
 from tallyhouse.sources import Source
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.source import read_readings
 from tallyhouse.streaming import Progress
 from tallyhouse.streaming.documents import ingest_documents
@@ -41,8 +45,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def adopt(spark: SparkSession, args: Arguments) -> None:
     """Copy existing fact tables into the warehouse."""
-    pushes = Source(args.pushes).read(spark, PUSH)
-    pull_requests = Source(args.pull_requests).read(spark, PULL_REQUEST)
+    pushes = _source(args, args.pushes).read(spark, PUSH)
+    pull_requests = _source(args, args.pull_requests).read(spark, PULL_REQUEST)
     partition_facts(Facts(pushes, pull_requests), _warehouse(spark, args))
 
 
@@ -60,6 +64,13 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
     load_dumps(args.folder, _warehouse(spark, args))
 
 
+def load_database(spark: SparkSession, args: Arguments) -> None:
+    """Upsert both kinds of fact into tables of a relational database."""
+    database = Database(**json.loads(args.connection.read_text()))
+    for kind in FACT_KINDS:
+        load_into_database(spark, _source(args), database, kind)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Rebuild days of both marts from the fact tables."""
     warehouse = _warehouse(spark, args)
@@ -103,10 +114,11 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", help="path of the input; a connector may need none")
-    source.add_argument("--format", default="parquet", help="file format or connector")
-    source.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    connector = argparse.ArgumentParser(add_help=False)
+    connector.add_argument("--format", default="parquet", help="file format or connector")
+    connector.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    source = argparse.ArgumentParser(add_help=False, parents=[connector])
+    source.add_argument("--source", help="path or table of the input; a connector may need none")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     target.add_argument("--name", help="prefix of the warehouse's namespaces")
@@ -120,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added.add_argument
 
-    argument = command(adopt, target)
+    argument = command(adopt, connector, target)
     argument("--pushes", required=True)
     argument("--pull-requests", required=True)
 
@@ -132,6 +144,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(load_files, target)("--folder", required=True)
 
+    argument = command(load_database, source)
+    argument("--connection", type=Path, required=True, help='JSON file: {"url", "properties"}')
+
     for job in (publish, compact):
         argument = command(job, target)
         argument("--first", type=date.fromisoformat, required=True, help="first day")
@@ -155,8 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(args: Arguments) -> Source:
-    return Source(args.source, args.format, dict(option.split("=", 1) for option in args.option))
+def _source(args: Arguments, path: str | None = None) -> Source:
+    options = dict(option.split("=", 1) for option in args.option)
+    return Source(path or args.source, args.format, options)
 
 
 def _days(args: Arguments) -> Days:

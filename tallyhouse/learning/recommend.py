@@ -31,7 +31,9 @@ def recommend(facts: Facts, cutoff: date, k: int = 10, circle_weight: float = 0.
     with Scratch(known.sparkSession, "recommend") as scratch:
         links = scratch.keep(known.groupBy("actor", "repo").agg(F.count("*").alias("events")))
         members = scratch.keep(_circles(links))
-        lists = _ranked_lists(links.join(members, "actor"), circle_weight)
+        by_circle = links.join(members, "actor").groupBy("circle", "repo")
+        ties = scratch.keep(by_circle.agg(F.count("*").alias("ties")))
+        lists = _ranked_lists(ties, circle_weight)
         candidates = (
             _positions_to_read(members, lists, k)
             .join(broadcast_if_small(lists.drop("circle")), "position")
@@ -56,9 +58,8 @@ def _circles(links: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_lists(links: DataFrame, circle_weight: float) -> DataFrame:
+def _ranked_lists(ties: DataFrame, circle_weight: float) -> DataFrame:
     """All lists end to end, by ``position``. The site's has no circle and comes first."""
-    ties = links.groupBy("circle", "repo").agg(F.count("*").alias("ties"))
     per_repository = ties.groupBy("repo").agg(F.sum("ties").alias("links"))
     site_list = attach_scalars(per_repository, ties.agg(F.sum("ties").alias("total"))).select(
         "repo", ((1 - circle_weight) * F.col("links") / F.col("total")).alias("score")

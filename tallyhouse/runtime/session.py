@@ -10,11 +10,15 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat many short plans; let them, and their streams, share the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # A local disk lists a thousand day folders faster than a listing job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Opening a file per day costs more than writing it, so even a small table needs all cores.

@@ -13,7 +13,8 @@ from tallyhouse import schemas
 class Source:
     """A path and format, or any connector on Spark's class path with its options.
 
-    The job declares the schema. Options may hold credentials and are never printed.
+    For the format ``jdbc`` the path is a table name. The job declares the schema. Options may hold
+    credentials and are never printed.
     """
 
     path: str | None
@@ -21,14 +22,20 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._load(spark.read, schema)
+        reader = spark.read.format(self.format).options(**self.options)
+        if self.format == "jdbc":
+            # A database has its own schema and accepts no other, so its rows are converted.
+            return reader.load(dbtable=self.path, preferTimestampNTZ=True).to(schema)
+        return _declared_columns(reader.load(self.path, schema=schema), schema)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._load(spark.readStream, schema)
+        reader = spark.readStream.format(self.format).options(**self.options)
+        return _declared_columns(reader.load(self.path, schema=schema), schema)
 
-    def _load(self, reader, schema: StructType) -> DataFrame:
-        rows = reader.format(self.format).schema(schema).options(**self.options).load(self.path)
-        return rows.select(*(f"`{name}`" for name in schema.names))
+
+def _declared_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Without the columns that Spark adds for partition folders."""
+    return rows.select(*(f"`{name}`" for name in schema.names))
 
 
 def read_readings(

@@ -1,5 +1,6 @@
 """Keyed tables over JDBC, in a database embedded in the test's own process."""
 
+import json
 import traceback
 from unittest.mock import patch
 
@@ -7,11 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallyhouse import schemas
+from tallyhouse import cli, schemas
+from tallyhouse.jobs.fact_tables import read_facts
 from tallyhouse.runtime.folders import Folder
+from tallyhouse.sources import Source
 from tallyhouse.sources.database import Database, DatabaseTable
+from tallyhouse.sources.source import read_readings
+from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.layout import FACT_KEY
-from tests.building import at
+from tests.building import at, pull_request, push
 from tests.comparing import assert_rows
 
 ACTORS = ["ann", "Ann", "ann ", "", "\u00e9", "e\u0301"]
@@ -57,3 +62,26 @@ def test_connection_settings_are_never_printed(spark):
     with pytest.raises(ConnectionError) as failure:
         DatabaseTable(spark, database, "facts", schemas.PULL_REQUEST, FACT_KEY).ensure()
     assert password not in repr(database) + "".join(traceback.format_exception(failure.value))
+
+
+def test_facts_go_into_a_database_and_come_back_into_a_warehouse(spark, build, database, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database.url, "text_limit": database.text_limit}))
+    source = build.source([push(1, at("02:30", 67)), pull_request(2, at("03:00"), number=None)])
+    cli.main(["load-database", "--source", source.path, "--connection", str(connection)], spark)
+
+    jdbc = ["--format", "jdbc", "--option", f"url={database.url}"]
+    tables = ["--pushes", "push_events", "--pull-requests", "pull_request_events"]
+    cli.main(["adopt", *jdbc, *tables, "--warehouse", str(tmp_path / "warehouse")], spark)
+    facts = [
+        ("PushEvent", at("02:30", 67), "ann", "o/a", "main", 1, None, None),
+        ("PullRequestEvent", at("03:00"), "ann", "o/a", None, None, None, "opened"),
+    ]
+    assert_rows(read_facts(Warehouse(spark, str(tmp_path / "warehouse"))).tagged(), facts)
+
+
+def test_a_log_table_needs_only_date_temperature_and_placement(spark, build, database):
+    log = build.frame([("In", 20, "1-1-2018")], "`out/in` string, temp long, noted_date string")
+    log.write.jdbc(database.url, "temperatures")
+    readings = read_readings(spark, Source("temperatures", "jdbc", {"url": database.url}), "out/in")
+    assert_rows(readings, [(None, None, "1-1-2018", 20, "In")])
