@@ -84,7 +84,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def absorb_late(spark: SparkSession, args: Arguments) -> None:
     """Fold late documents into the facts and rebuild the mart days they touch."""
-    absorb_late_documents(_source(args), _warehouse(spark, args), args.batch)
+    absorb_late_documents(_source(args), _warehouse(spark, args))
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -142,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--resume", action="store_true", help="keep a ledger and skip the hours it has done")
     argument("--publish", action="store_true", help="also publish the marts of these days")
 
-    command(load_files, target)("--folder", required=True)
+    argument = command(load_files, target)
+    argument("--folder", required=True, help="folder of the dump files")
 
     argument = command(load_database, source)
     argument("--connection", type=Path, required=True, help='JSON file: {"url", "properties"}')
@@ -152,16 +153,18 @@ def build_parser() -> argparse.ArgumentParser:
         argument("--first", type=date.fromisoformat, required=True, help="first day")
         argument("--last", type=date.fromisoformat, help="last day; by default the first")
 
-    command(absorb_late, source, target)("--batch", help="name of the batch in the quarantine")
+    command(absorb_late, source, target)
 
     argument = command(stream, source, target)
     argument("--progress", required=True, help="folder in which the stream saves its progress")
     argument("--every", help="keep running and load at this interval, such as '1 hour'")
     argument("--publish", action="store_true", help="also keep both marts current")
 
-    command(export, source)("--target", required=True)
+    argument = command(export, source)
+    argument("--target", required=True, help="new folder for the files")
 
-    command(sensors, source, target)("--placement-column", default="out_in")
+    argument = command(sensors, source, target)
+    argument("--placement-column", default="out_in", help="the column that says In or Out")
 
     argument = command(query)
     argument("query", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")

@@ -9,7 +9,6 @@ from tallyhouse.runtime.parallel import run_together
 from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.sources.dumps import read_dumps
 from tallyhouse.warehouse import Warehouse, layout
-from tallyhouse.warehouse.catalog import short_digest
 
 
 def load_dumps(folder: str, warehouse: Warehouse) -> Facts:
@@ -24,7 +23,7 @@ def load_dumps(folder: str, warehouse: Warehouse) -> Facts:
         faulty = events.where(F.isnotnull("line")).withColumnRenamed("verdict", "reason")
         run_together(
             spark,
-            lambda: quarantine.write_batch(f"dumps-{short_digest(folder)}", faulty),
+            lambda: quarantine.add(faulty),
             lambda: tables.upsert(events.where(F.col("verdict") == OK)),
         )
     return tables.read()

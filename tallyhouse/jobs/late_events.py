@@ -12,27 +12,22 @@ from tallyhouse.runtime.parallel import run_together
 from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.sources import Source
 from tallyhouse.warehouse import Warehouse, layout
-from tallyhouse.warehouse.catalog import short_digest
 from tallyhouse.warehouse.tables import TableSpec
 
 
-def absorb_late_documents(
-    source: Source, warehouse: Warehouse, batch: str | None = None
-) -> dict[TableSpec, DataFrame]:
-    """Upsert all sound documents of ``source``, refresh their days, and read the marts back.
+def absorb_late_documents(source: Source, warehouse: Warehouse) -> dict[TableSpec, DataFrame]:
+    """Upsert the sound documents, quarantine the others, refresh the days; read the marts back.
 
-    The other documents are quarantined as ``batch``, by default a name derived from the source.
     The touched days are written down before the facts change and struck off after both marts are
     published, so after a stop the next run refreshes them even if it brings other documents.
     """
     spark = warehouse.spark
-    batch = batch or f"late-{short_digest(repr(source))}"
     pending = warehouse.open(layout.DAYS_TO_REFRESH)
     with Scratch(spark, "late-events") as scratch:
 
         def sort_out() -> DataFrame:
             triaged = scratch.keep(triage(source.read(spark, schemas.DOCUMENT)))
-            warehouse.open(layout.REJECTED_DOCUMENTS).write_batch(batch, set_aside(triaged))
+            warehouse.open(layout.REJECTED_DOCUMENTS).add(set_aside(triaged))
             events = taken(triaged)
             pending.append(events.select(day_of("created_at").alias("event_date")).distinct())
             return events

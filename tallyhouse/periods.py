@@ -81,6 +81,11 @@ class Days:
         days = rows.select(F.col(column).cast("date")).dropna().distinct()
         return cls.listed({row[0] for row in days.collect()})
 
+    def with_neighbours(self) -> Days:
+        """The listed days, and the day before and after each of them."""
+        numbers = {day.toordinal() + step for day in self.only for step in (-1, 0, 1)}
+        return Days.listed({date.fromordinal(n) for n in numbers if 0 < n <= date.max.toordinal()})
+
     def __contains__(self, day: date) -> bool:
         if self.only is not None:
             return day in self.only

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import STRING, record
+from tallyhouse.sources.source import ANY_FILE_AGE
 
 TEXT_LINE = record(line=STRING)
 
@@ -28,7 +29,7 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dumps(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _lines(spark.readStream.options(**limit), folder)
+    return _lines(spark.readStream.options(**ANY_FILE_AGE, **limit), folder)
 
 
 def _lines(reader, folder: str) -> DataFrame:

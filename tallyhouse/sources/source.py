@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -29,7 +32,7 @@ class Source:
         return _declared_columns(reader.load(self.path, schema=schema), schema)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.format(self.format).options(**self.options)
+        reader = spark.readStream.format(self.format).options(**{**ANY_FILE_AGE, **self.options})
         return _declared_columns(reader.load(self.path, schema=schema), schema)
 
 

@@ -13,7 +13,10 @@ from tallyhouse.warehouse import Warehouse, layout
 
 
 def maintain_user_activity(facts: Facts, warehouse: Warehouse, progress: Progress) -> DataFrame:
-    """Run the daily job's own aggregation on streams, and upsert the rows each batch changes."""
+    """Run the daily job's own aggregation on streams, and upsert the rows each batch changes.
+
+    The totals replace the mart's rows, so the streams must deliver all facts of their days.
+    """
     mart = warehouse.open(layout.USER_ACTIVITY)
     progress.run_kept(user_activity(facts), lambda _batch, rows: mart.upsert(rows), "update")
     return mart.read()
@@ -51,13 +54,10 @@ def match_pushes_to_openings(facts: Facts, warehouse: Warehouse, progress: Progr
     which each batch reads only the days around its own.
     """
     seen, matches = map(warehouse.open, (layout.MATCHABLE_ACTIVITY, layout.PUSHES_BEFORE_OPENING))
-    time = F.col("created_at")
-    farthest_partner = F.when(F.col("is_push"), time + minutes(60)).otherwise(time - minutes(60))
-    reach = F.explode(F.array(time, farthest_partner)).alias("reach")
 
     def match(batch: str, rows: DataFrame) -> None:
         seen.write_batch(batch, rows)
-        around = Days.found_in(seen.read_batch(batch).select(reach), "reach")
+        around = Days.found_in(seen.read_batch(batch)).with_neighbours()
         nearby = seen.read().where(around.cover(F.col("event_date")))
         matches.write_batch(batch, _new_pairs(nearby, is_new=F.col("batch") == batch))
 

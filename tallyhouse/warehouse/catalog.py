@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -35,7 +35,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, str(root)).qualified()
-        self.name = name or f"warehouse_{short_digest(self.root.path)}"
+        self.name = name or f"warehouse_{sha256(self.root.path.encode()).hexdigest()[:16]}"
         self.initial_rows = dict(initial_rows or {})
         if not re.fullmatch(r"[a-z]\w*", self.name, re.ASCII):
             raise ValueError(f"{self.name!r} is not a plain lower-case identifier")
@@ -94,8 +94,3 @@ class Warehouse:
         if unquote(self.spark.catalog.getDatabase(namespace).locationUri) != location:
             raise ValueError(f"the namespace {namespace} belongs to another folder")
         return namespace
-
-
-def short_digest(text: str) -> str:
-    """A stable name for a path or other text that is safe in identifiers and paths."""
-    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -14,7 +14,7 @@ from datetime import date
 from secrets import randbelow
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,6 +136,13 @@ class BatchTable(Table):
             self._clear_partition(batch)
         self.overwrite(rows.withColumn(self.partition, F.lit(batch)))
 
+    def add(self, rows: DataFrame) -> None:
+        """Write rows as a batch named after their contents. They are read twice."""
+        digests = F.xxhash64(*self._data_columns()).cast("decimal(38)")
+        count, fingerprint = rows.agg(F.count("*"), F.sum(digests)).first()
+        if count:
+            self.write_batch(f"rows-{count}-{fingerprint}", rows)
+
     def read_batch(self, batch: str) -> DataFrame:
         return self.read().where(F.col(self.partition) == batch).drop(self.partition)
 
@@ -165,7 +172,7 @@ class DailyTable(Table):
         """Make ``rows`` the contents of ``days``. Those of the days without a row end empty."""
         rows = rows.where(days.cover(F.col(self.partition)))
         outdated = {day for day in self.days() if day in days}
-        emptied = outdated and outdated - Days.found_in(rows).only
+        emptied = outdated - Days.found_in(rows).only if outdated else set()
         self.overwrite(rows)
         for day in sorted(emptied):
             self._clear_partition(day.isoformat())

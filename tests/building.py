@@ -90,12 +90,13 @@ class Builder:
         self.deliver(source, rows, schema)
         return source
 
-    def deliver(self, source: Source, rows, schema: StructType = schemas.DOCUMENT) -> None:
+    def deliver(self, source: Source, rows, schema: StructType = schemas.DOCUMENT) -> Path:
         """Add a file that arrives after all earlier ones."""
         number = next(self.numbers)
         path = Path(source.path, f"{number}.parquet")
         pq.write_table(arrow_table(rows, schema), path)
         utime(path, (1_500_000_000 + number,) * 2)
+        return path
 
 
 class Killed(BaseException):

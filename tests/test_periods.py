@@ -1,4 +1,4 @@
-from datetime import UTC
+from datetime import UTC, date
 
 import pytest
 
@@ -40,3 +40,8 @@ def test_which_days_are_included():
     assert members(Days(last=day(2))) == [1, 2]
     assert members(Days.listed({day(1), day(4)})) == [1, 4]
     assert members(Days.listed(set())) == []
+
+
+def test_neighbours_stop_at_the_ends_of_the_calendar():
+    found = Days.listed({date.min, day(2), date.max}).with_neighbours().only
+    assert found == {date.min, date(1, 1, 2), day(1), day(2), day(3), date(9999, 12, 30), date.max}

@@ -1,6 +1,7 @@
 """Each stream is stopped after a write but before its progress is saved, and then resumed."""
 
 from collections import Counter
+from os import utime
 
 import pytest
 
@@ -53,6 +54,15 @@ def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, wareh
     assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq", "reason"), [(2, "no_time")])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, build, progress):
+    source, seen = build.source([push(1, None)]), []
+    stream = source.stream(spark, schemas.DOCUMENT).select("seq")
+    progress.run(stream, lambda _batch, rows: seen.extend(rows.collect()))
+    utime(build.deliver(source, [push(2, None)]), (1_000_000_000,) * 2)
+    progress.run(stream, lambda _batch, rows: seen.extend(rows.collect()))
+    assert seen == [(1,), (2,)]
+
+
 def test_two_streams_do_not_overwrite_each_others_quarantine(build, warehouse, tmp_path):
     for seq in (1, 2):
         progress = Progress(str(tmp_path / f"stream-{seq}"))

@@ -143,6 +143,13 @@ def test_writing_a_batch_again_replaces_only_that_batch(warehouse, rows):
     assert_rows(batches.read(), [(*STORED[0], "x"), (*STORED[3], "y")])
 
 
+def test_added_rows_accumulate_but_the_same_rows_are_stored_once(warehouse, rows):
+    batches = warehouse.open(BATCHES)
+    for given in (STORED[:2], STORED[2:], [], STORED[1::-1]):
+        batches.add(rows(*given))
+    assert_rows(batches.read().drop("batch"), STORED)
+
+
 def test_the_root_may_have_an_unusual_name(spark, rows, tmp_path):
     root = tmp_path / "it's a 100% warehouse"
     table = Warehouse(spark, str(root), initial_rows={DAILY: rows(*STORED)}).open(DAILY)
