@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
 from tallyhouse.functions.values import max_where, or_zero
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordered import consecutive_days
 from tallyhouse.operators.percentiles import TRIM_BAND, count_values, percentiles, with_percentiles
 from tallyhouse.plans.sensors import EXTREME_DAY_COUNT, INDOOR, OUTDOOR, dated, extreme_days
+from tallyhouse.runtime.scratch import materialize
 
 ROOM_DAY = ["room_id", "noted_date_dt"]
 
@@ -123,7 +125,7 @@ def anomalies(readings: DataFrame, tolerance: int = 5) -> DataFrame:
     odd_values = with_percentiles(distances, probe_month, "distance", {"spread": 0.5}).where(
         F.col("distance") > tolerance * F.greatest("spread", F.lit(1))
     )
-    return used.join(odd_values, [*probe_month, "temp"]).select(
+    return used.join(broadcast_if_small(materialize(odd_values)), [*probe_month, "temp"]).select(
         "reading_id", "room_id", "noted_date", "out_in", "temp", "typical", "spread"
     )
 

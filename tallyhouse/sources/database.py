@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -29,6 +30,9 @@ DIGEST_TYPE = "CHAR(64)"
 TIME_TEXT_TYPE = "VARCHAR(32)"
 SQL_TYPES = {BIGINT: "BIGINT", DATE: "DATE", INT: "INTEGER", TIME: "TIMESTAMP"}
 
+# The class of SQL states under which databases report a table that does not exist.
+UNKNOWN_NAME_STATES = "42"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -77,25 +81,11 @@ class DatabaseTable:
         self.schema = schema
         self.key = key
 
-    def exists(self) -> bool:
-        with self._connect() as connection:
-            try:
-                connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError as error:
-                # SQL state class 42 covers unknown names.
-                if not (error.java_exception.getSQLState() or "").startswith("42"):
-                    raise
-                return False
-        return True
-
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent, in one transaction with its initial rows."""
-        if self.exists():
+        if self._exists(self.name):
             return
-        columns = ", ".join(
-            f'"{column.name}" {self._sql_type(column)}' + " NOT NULL" * (column.name in self.key)
-            for column in self.schema
-        )
+        columns = ", ".join(map(self._definition, self.schema))
         create = f'CREATE TABLE {self.name} ("{DIGEST}" {DIGEST_TYPE} PRIMARY KEY, {columns})'
         if initial_rows is None:
             self._transact(create)
@@ -113,19 +103,11 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """Scan the table in parallel. Ranges of the digest are even however skewed the keys are."""
-        selected = ", ".join(
-            f'CAST("{column.name}" AS {TIME_TEXT_TYPE}) AS "{column.name}"'
-            if column.dataType == TIME
-            else f'"{column.name}"'
-            for column in self.schema
-        )
-        count = self.database.connections
-        cuts = [f"{index * 0x10000 // count:04x}" for index in range(count)] + ["g"]
-        ranges = [f"\"{DIGEST}\" >= '{a}' AND \"{DIGEST}\" < '{b}'" for a, b in zip(cuts, cuts[1:])]
+        selected = ", ".join(map(self._incoming, self.schema))
         rows = self.spark.read.jdbc(
             self.database.url,
             f'(SELECT "{DIGEST}", {selected} FROM {self.name}) AS scanned',
-            predicates=ranges,
+            predicates=_digest_ranges(self.database.connections),
             properties={"fetchsize": "10000", **self.database.properties},
         )
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
@@ -146,7 +128,7 @@ class DatabaseTable:
             self._transact(f'CREATE INDEX ix_{uuid4().hex} ON {staging} ("{DIGEST}")')
             yield staging
         finally:
-            if DatabaseTable(self.spark, self.database, staging, self.schema, self.key).exists():
+            if self._exists(staging):
                 self._transact(f"DROP TABLE {staging}")
 
     def _outgoing(self, column: StructField) -> Column:
@@ -160,6 +142,14 @@ class DatabaseTable:
             value = F.when(too_long, refusal).otherwise(value)
         return value.alias(column.name)
 
+    def _incoming(self, column: StructField) -> str:
+        name = f'"{column.name}"'
+        return f"CAST({name} AS {TIME_TEXT_TYPE}) AS {name}" if column.dataType == TIME else name
+
+    def _definition(self, column: StructField) -> str:
+        constraint = " NOT NULL" if column.name in self.key else ""
+        return f'"{column.name}" {self._sql_type(column)}{constraint}'
+
     def _insert_from(self, staging: str) -> str:
         # A task that is retried after its commit stages its rows twice; hence DISTINCT.
         values = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f)})' for f in self.schema)
@@ -168,6 +158,15 @@ class DatabaseTable:
     def _sql_type(self, column: StructField) -> str:
         return self.database.text_type if column.dataType == STRING else SQL_TYPES[column.dataType]
 
+    def _exists(self, table: str) -> bool:
+        try:
+            self._transact(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_NAME_STATES):
+                return False
+            raise
+        return True
+
     def _transact(self, *statements: str) -> None:
         with self._connect() as connection:
             for statement in statements:
@@ -192,3 +191,10 @@ class DatabaseTable:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _digest_ranges(count: int) -> list[str]:
+    """Conditions that cut all hexadecimal digests into ``count`` equal ranges."""
+    cuts = [f"{index * 0x10000 // count:04x}" for index in range(count)] + ["g"]
+    column = f'"{DIGEST}"'
+    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]

@@ -17,8 +17,8 @@ from tallyhouse.warehouse import Warehouse, layout
 def track_pull_requests(source: Source, warehouse: Warehouse, progress: Progress) -> DataFrame:
     """Keep the state table current, and read it back.
 
-    A pull request stays in the partition of the day under which it was first filed. Most events
-    concern recent pull requests, so a batch leaves most partitions unwritten.
+    Each batch scans the table once for its pull requests. These stay in the partition of the day
+    under which they were first filed, and most are recent, so most partitions stay unwritten.
     """
     spark, table = warehouse.spark, warehouse.open(layout.PULL_REQUEST_STATE)
     documents = of_kinds(source.stream(spark, schemas.SLIM_DOCUMENT), [PULL_REQUEST])
