@@ -62,7 +62,8 @@ def survival(pull_requests: DataFrame) -> DataFrame:
     """The share of pull requests ``still_open`` after each number of days, by Kaplan and Meier.
 
     The mean time to close looks too good, as it leaves out the slowest: those not closed yet.
-    Here they count as ``waiting`` for as long as the table has watched them.
+    Here they count as ``waiting`` for as long as the table has watched them. The running sums
+    see one row per number of days.
     """
     table_end = pull_requests.agg(F.max("created_at").alias("table_end"))
     watched = seconds_between("opened_at", F.coalesce("closed_at", "table_end"))

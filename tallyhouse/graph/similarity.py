@@ -27,13 +27,15 @@ def sharing_two_contributors(graph: Graph) -> DataFrame:
     edges = _shareable_edges(graph)
     widest = edges.groupBy(REPO).agg(F.max(F.struct("actor_links", ACTOR)).alias("widest"))
     prefixes = graph.keep(lookup_join(edges, widest, [REPO]).where("actor <> widest.actor"))
-    met = _meet(prefixes, prefixes).where("a.repo < b.repo").groupBy("a", "b").count()
 
     # Of the two actors left out, only the less active one can belong to both repositories.
     in_doubt = F.least("a.widest", "b.widest")[ACTOR]
-    asked_of = F.when(F.col("a.widest") < F.col("b.widest"), F.col("b")).otherwise(F.col("a"))
+    asked_of = F.expr("if(a.widest < b.widest, b.repo, a.repo)")
     pairs = (
-        met.withColumns({ACTOR: in_doubt, REPO: asked_of[REPO]})
+        _meet(prefixes, prefixes)
+        .where("a.repo < b.repo")
+        .groupBy(*_pair_columns(), in_doubt.alias(ACTOR), asked_of.alias(REPO))
+        .count()
         .join(edges, [ACTOR, REPO], "left")
         .withColumn("shared_actors", F.col("count") + F.isnotnull("actor_links").cast("long"))
         .where(F.col("shared_actors") >= 2)
@@ -45,6 +47,7 @@ def nearly_same_contributors(
     graph: Graph, threshold: float = 0.6, min_contributors: int = 3
 ) -> DataFrame:
     """All pairs of repositories whose Jaccard ``similarity`` is at least ``threshold``."""
+    # The threshold as the fraction p / q, so that every comparison is between integers.
     p, q = Fraction(threshold).limit_denominator(1000).as_integer_ratio()
     size, remaining = F.col("repo_links"), F.col("remaining")
     edges = _shareable_edges(graph).where(size >= min_contributors)
@@ -57,25 +60,26 @@ def nearly_same_contributors(
     as_larger = graph.keep(ranked.where(remaining * q >= size * p))
     as_smaller = as_larger.where(remaining * (p + q) >= size * 2 * p)
 
-    def is_enough(overlap: Column) -> Column:
-        return overlap * (p + q) >= (F.col("a.repo_links") + F.col("b.repo_links")) * p
+    def is_enough(overlap: str) -> Column:
+        return F.col(overlap) * (p + q) >= F.col("sizes") * p
 
     candidates = (
         _meet(as_smaller, as_larger)
         .where("(a.repo_links, a.repo) < (b.repo_links, b.repo)")
-        .where(is_enough(F.least("a.remaining", "b.remaining")))
-        .select(*(F.col(side).dropFields("remaining").alias(side) for side in "ab"))
+        .select(*_pair_columns(), F.least("a.remaining", "b.remaining").alias("at_most"))
+        .where(is_enough("at_most"))
+        .drop("at_most")
         .distinct()
     )
     members = edges.select(REPO, ACTOR)
     pairs = (
-        candidates.withColumn(REPO, F.col("a.repo"))
+        candidates.withColumn(REPO, F.col("one"))
         .join(members, REPO)
-        .withColumn(REPO, F.col("b.repo"))
+        .withColumn(REPO, F.col("other"))
         .join(members, [REPO, ACTOR], "left_semi")
-        .groupBy("a", "b")
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_actors"))
-        .where(is_enough(F.col("shared_actors")))
+        .where(is_enough("shared_actors"))
     )
     return _named(graph, pairs.withColumn("similarity", _jaccard()), "similarity")
 
@@ -102,16 +106,20 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
     return a.join(b.hint("merge"), [ACTOR, "block"]).select("a", "b")
 
 
+def _pair_columns() -> list[Column]:
+    """The ids of two repositories that have met, and the sum of their sizes."""
+    sizes = F.col("a.repo_links") + F.col("b.repo_links")
+    return [F.col("a.repo").alias("one"), F.col("b.repo").alias("other"), sizes.alias("sizes")]
+
+
 def _jaccard() -> Column:
-    shared = F.col("shared_actors")
-    return shared / (F.col("a.repo_links") + F.col("b.repo_links") - shared)
+    return F.col("shared_actors") / (F.col("sizes") - F.col("shared_actors"))
 
 
 def _named(graph: Graph, pairs: DataFrame, *measures: str) -> DataFrame:
     names = graph.nodes_of(REPO).select("id", "name")
     return materialize(
-        pairs.selectExpr("a.repo AS a", "b.repo AS b", *measures)
-        .join(names.toDF("a", "one"), "a")
-        .join(names.toDF("b", "other"), "b")
-        .selectExpr("least(one, other) AS repo_a", "greatest(one, other) AS repo_b", *measures)
+        pairs.join(names.toDF("one", "a"), "one")
+        .join(names.toDF("other", "b"), "other")
+        .selectExpr("least(a, b) AS repo_a", "greatest(a, b) AS repo_b", *measures)
     )

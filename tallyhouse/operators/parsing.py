@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-def keep_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Set the column ``name`` to ``parsed``, and keep the rows where that is not null."""
-    # Filters on the output of a generator stay above it.
-    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.isnotnull(name))
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Set the column ``name`` to ``parsed`` through a generator, above which its filters stay."""
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
 def with_json_object(rows: DataFrame, text: str, name: str, shape: DataType) -> DataFrame:

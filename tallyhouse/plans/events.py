@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import hour_start, parse_event_time, time_literal
 from tallyhouse.functions.values import branch_name, first_that_applies, list_length
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.operators.parsing import keep_parsed
+from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.periods import ALL_HISTORY, HISTORY_START, Hours
 from tallyhouse.plans.facts import FACT_KINDS, FactKind
 from tallyhouse.runtime.scratch import materialize
@@ -47,17 +47,7 @@ def defect(start: datetime | None = None) -> Column:
 
 def flatten(documents: DataFrame, *extra: Column | str) -> DataFrame:
     """One flat event per document, with the columns of both fact tables and any ``extra``."""
-    return _flat_fields(documents, *extra).withColumn("created_at", parse_event_time("created_at"))
-
-
-def timed_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
-    """The flat events of the documents that have a sound time."""
-    fields = _flat_fields(documents, *extra)
-    return keep_parsed(fields, "created_at", parse_event_time("created_at"))
-
-
-def _flat_fields(documents: DataFrame, *extra: Column | str) -> DataFrame:
-    return documents.select(
+    fields = documents.select(
         "seq",
         F.col("type").alias("event_type"),
         "created_at",
@@ -69,6 +59,12 @@ def _flat_fields(documents: DataFrame, *extra: Column | str) -> DataFrame:
         "payload.action",
         *extra,
     )
+    return with_parsed(fields, "created_at", parse_event_time("created_at"))
+
+
+def timed_events(documents: DataFrame, *extra: Column | str) -> DataFrame:
+    """The flat events of the documents that have a sound time."""
+    return flatten(documents, *extra).where(F.isnotnull("created_at"))
 
 
 def sound_events(documents: DataFrame, *extra: Column | str) -> DataFrame:

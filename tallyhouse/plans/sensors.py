@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_day_first_date
-from tallyhouse.operators.parsing import keep_parsed
+from tallyhouse.operators.parsing import with_parsed
 from tallyhouse.operators.percentiles import TRIM_BAND, count_values, overall_percentiles
 from tallyhouse.operators.ranking import top_k_per_group
 
@@ -40,12 +40,12 @@ def band_of_counts(counts: DataFrame, fractions: Mapping[str, float] = TRIM_BAND
 
 def with_day(readings: DataFrame) -> DataFrame:
     """Add ``noted_date_dt``, which is null where ``noted_date`` is null or unreadable."""
-    return readings.withColumn("noted_date_dt", parse_day_first_date("noted_date"))
+    return with_parsed(readings, "noted_date_dt", parse_day_first_date("noted_date"))
 
 
 def dated(readings: DataFrame) -> DataFrame:
     """:func:`with_day` for only the readings that have a day."""
-    return keep_parsed(readings, "noted_date_dt", parse_day_first_date("noted_date"))
+    return with_day(readings).where(F.isnotnull("noted_date_dt"))
 
 
 def has_unreadable_date() -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import parse_day_first_date
 from tallyhouse.functions.values import first_that_applies
-from tallyhouse.plans.sensors import INDOOR, temperature_band, with_day
+from tallyhouse.plans.sensors import INDOOR, temperature_band
 
 
 def audit_readings(readings: DataFrame) -> DataFrame:
@@ -17,11 +18,10 @@ def audit_readings(readings: DataFrame) -> DataFrame:
         below_band=temp < low,
         above_band=temp > high,
         kept_undated=F.isnull("noted_date"),
-        kept=F.isnotnull("noted_date_dt"),
+        kept=parse_day_first_date("noted_date").isNotNull(),
     ).otherwise("bad_date")
     return (
-        with_day(readings)
-        .groupBy("room_id", outcome.alias("outcome"))
+        readings.groupBy("room_id", outcome.alias("outcome"))
         .agg(F.count("*").alias("readings"))
         .withColumns({"low": low, "high": high})
     )

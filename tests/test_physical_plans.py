@@ -51,6 +51,7 @@ def test_the_band_reaches_the_scan_of_the_readings(data):
     plan = executed_plan(sensors.clean_readings(data.readings, sensors.Band(10, 40)))
     assert "EqualTo(out_in,In), GreaterThanOrEqual(temp,10), LessThanOrEqual(temp,40)" in plan
     assert "Exchange" not in plan
+    assert plan.count("regexp_replace") == 1
 
 
 def test_a_line_is_parsed_once(data):
