@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse import cli, schemas
 from tallyhouse.warehouse import layout
@@ -52,3 +53,13 @@ def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     words = ["query", "preview_source", "--data", awkward_dir, "--output", output]
     assert cli.main(words, spark) == 0
     assert spark.read.parquet(output).count() == 1
+
+
+def test_an_export_never_overwrites_an_earlier_one(spark, build, tmp_path):
+    source, target = build.source([push(1, at("10:00"))]), tmp_path / "export"
+    words = ["export", "--source", source.path, "--target", str(target)]
+    assert cli.main(words, spark) == 0
+    written = data_files(target)
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(words, spark)
+    assert data_files(target) == written != set()

@@ -118,6 +118,20 @@ def test_a_broken_document_fails_only_its_own_type_and_hour(build, warehouse, ca
     assert "PushEvent hour 2015-01-01 00:00:00 is not loaded: 1 of 4" in caplog.text
 
 
+def test_one_event_type_commits_even_if_the_other_cannot(build, warehouse, monkeypatch):
+    upsert = DailyTable.upsert
+
+    def refuse_pushes(table, *arguments):
+        if table.spec is PUSH.table:
+            raise OSError("no room for pushes")
+        return upsert(table, *arguments)
+
+    monkeypatch.setattr(DailyTable, "upsert", refuse_pushes)
+    with pytest.raises(OSError, match="no room"):
+        load_hours(build.source(DOCUMENTS), warehouse, FIRST_DAY)
+    assert_facts(warehouse, [], PULL_REQUESTS)
+
+
 @pytest.mark.parametrize("step", [(Table, "append"), (FactTables, "upsert")], ids=lambda s: s[1])
 def test_a_resumed_catch_up_counts_like_an_unbroken_one(build, warehouse, step):
     stored = build.facts([(at("00:00"), "ann", "o/a", None, None)])

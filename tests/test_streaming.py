@@ -4,6 +4,7 @@ from collections import Counter
 from os import utime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.jobs.daily_marts import BOTH_MARTS
@@ -54,6 +55,21 @@ def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, wareh
     assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq", "reason"), [(2, "no_time")])
 
 
+def test_a_stream_with_an_interval_takes_up_files_that_arrive_later(spark, build, tmp_path):
+    source, seen = build.source([push(1, None)]), []
+
+    def read_and_deliver(_batch, rows):
+        seen.extend(rows.select("seq").collect())
+        if len(seen) == 2:
+            raise RuntimeError("seen enough")
+        build.deliver(source, [push(2, None)])
+
+    progress = Progress(str(tmp_path / "progress"), every="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        progress.run(source.stream(spark, schemas.DOCUMENT), read_and_deliver)
+    assert seen == [(1,), (2,)]
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, build, progress):
     source, seen = build.source([push(1, None)]), []
     stream = source.stream(spark, schemas.DOCUMENT).select("seq")
