@@ -40,3 +40,24 @@ def merge_by_key(
     old = stored.withColumn("_incoming", F.lit(False))
     new = batch.withColumn("_incoming", F.lit(True))
     return latest_by_key(old.unionByName(new), key, order).drop("_incoming")
+
+
+def changes_by_key(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    keep_newer: bool = False,
+) -> DataFrame:
+    """The rows by which :func:`merge_by_key` changes ``stored``, and if each ``replaces`` one."""
+    values = F.struct(*(name for name in batch.columns if name not in key))
+    old = F.col("_stored")
+    is_change = old != values
+    if keep_newer and version:
+        is_change &= F.struct(*version) >= F.struct(*(old[name].alias(name) for name in version))
+    return (
+        latest_by_key(batch, key, version)
+        .join(stored.select(*key, values.alias("_stored")), list(key), "left")
+        .where(old.isNull() | is_change)
+        .select(*batch.columns, old.isNotNull().alias("replaces"))
+    )

@@ -2,7 +2,7 @@
 
 from tallyhouse import schemas
 from tallyhouse.schemas import BIGINT, BINARY, BOOLEAN, DATE, INT, STRING, TIME, record
-from tallyhouse.warehouse.tables import BatchTable, DailyTable, Table, TableSpec
+from tallyhouse.warehouse.tables import BatchTable, DailyTable, DatedBatchTable, Table, TableSpec
 
 FACT_KEY = ("created_at", "actor", "repo")
 
@@ -114,7 +114,7 @@ RAW_DOCUMENTS = TableSpec(
 )
 
 MATCHABLE_ACTIVITY = TableSpec(
-    BatchTable,
+    DatedBatchTable,
     "raw",
     "matchable_activity",
     record(schemas.PUSH, pr_number=INT, is_push=BOOLEAN, event_date=DATE, batch=STRING),

@@ -1,4 +1,4 @@
-"""Three kinds of table: refreshed in full, written batch by batch, and partitioned by day.
+"""The kinds of table: refreshed in full, written batch by batch, and partitioned by day.
 
 Every table takes one writer at a time.
 """
@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from secrets import randbelow
 from typing import Generic, TypeVar
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.keyed import latest_by_key, merge_by_key, require_not_null
+from tallyhouse.operators.keyed import changes_by_key, latest_by_key, merge_by_key, require_not_null
 from tallyhouse.periods import ALL_DAYS, Days
 from tallyhouse.runtime.folders import Folder
 from tallyhouse.runtime.scratch import Scratch
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 # at 0. With a number of its own, an append does not also commit what a killed writer left there.
 JOB_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
+FILE_BYTES = 128 * 2**20
+
 AnyTable = TypeVar("AnyTable", bound="Table")
 
 
@@ -47,7 +50,7 @@ class TableSpec(Generic[AnyTable]):
 class Table:
     """A table without partitions."""
 
-    partition: str | None = None
+    partitions: tuple[str, ...] = ()
 
     def __init__(self, spec: TableSpec, name: str, folder: Folder) -> None:
         self.spec = spec
@@ -60,10 +63,9 @@ class Table:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spec.schema)
         # As a table option, dynamic overwrite holds for every writer in every session. insertInto
         # ignores the writer option of that name and would wipe all other partitions.
-        partitioning = (
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition})"
-            if self.partition
-            else ""
+        partitioning = ", ".join(self.partitions) and (
+            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({', '.join(self.partitions)})"
         )
         has_files = self.folder.exists()
         self.spark.sql(
@@ -86,22 +88,28 @@ class Table:
         return self._conform(self.spark.table(self.name))
 
     def append(self, rows: DataFrame) -> None:
-        writer = self._arrange(rows).write.option(JOB_ATTEMPT_OPTION, 1 + randbelow(2**31 - 1))
-        writer.parquet(self.folder.path, mode="append", partitionBy=self.partition)
+        self._add_files(rows)
         self._take_up_files()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows or, once ``rows`` are computed in full, the partitions they fall in."""
-        self._arrange(rows).write.insertInto(self.name, overwrite=True)
-        # A stream writes through a session of its own.
-        self.spark.catalog.refreshTable(self.name)
+        self._insert_overwrite(self._arrange(rows))
 
     def clear(self) -> None:
         self.spark.sql(f"INSERT OVERWRITE {self.name} {self._no_rows()}")
 
+    def _add_files(self, rows: DataFrame) -> None:
+        writer = self._arrange(rows).write.option(JOB_ATTEMPT_OPTION, 1 + randbelow(2**31 - 1))
+        writer.parquet(self.folder.path, mode="append", partitionBy=self.partitions)
+
+    def _insert_overwrite(self, arranged: DataFrame) -> None:
+        arranged.write.insertInto(self.name, overwrite=True)
+        # A stream writes through a session of its own.
+        self.spark.catalog.refreshTable(self.name)
+
     def _clear_partition(self, value: str) -> None:
         # Dropping a partition of an external table leaves its files, so it is emptied first.
-        partition = f"PARTITION ({self.partition} = {sql_text(value)})"
+        partition = f"PARTITION ({self.partitions[0]} = {sql_text(value)})"
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {self._no_rows()}")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
@@ -109,25 +117,31 @@ class Table:
         return f"SELECT {', '.join('NULL' for _ in self._data_columns())} WHERE false"
 
     def _take_up_files(self) -> None:
-        if self.partition:
+        if self.partitions:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def _fingerprint(self, rows: DataFrame) -> tuple:
+        """The number of rows and a sum of their hashes, which ignores their order."""
+        digests = F.xxhash64(*self._data_columns()).cast("decimal(38)")
+        return rows.agg(F.count("*"), F.sum(digests)).first()
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.schema.names)
 
     def _data_columns(self) -> list[str]:
-        return [name for name in self.spec.schema.names if name != self.partition]
+        return [name for name in self.spec.schema.names if name not in self.partitions]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows as they are written. Inserts go by position, with the partition column last."""
-        return rows.select(*self._data_columns(), *filter(None, [self.partition]))
+        """Rows as they are written. Inserts go by position, with the partition columns last."""
+        return rows.select(*self._data_columns(), *self.partitions)
 
 
 class BatchTable(Table):
     """A growing table with one partition per batch. Writing a batch again replaces it."""
 
     partition = "batch"
+    partitions = (partition,)
 
     def write_batch(self, batch: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
@@ -138,8 +152,7 @@ class BatchTable(Table):
 
     def add(self, rows: DataFrame) -> None:
         """Write rows as a batch named after their contents. They are read twice."""
-        digests = F.xxhash64(*self._data_columns()).cast("decimal(38)")
-        count, fingerprint = rows.agg(F.count("*"), F.sum(digests)).first()
+        count, fingerprint = self._fingerprint(rows)
         if count:
             self.write_batch(f"rows-{count}-{fingerprint}", rows)
 
@@ -147,10 +160,24 @@ class BatchTable(Table):
         return self.read().where(F.col(self.partition) == batch).drop(self.partition)
 
 
+class DatedBatchTable(Table):
+    """A growing table partitioned by day and then batch, so that readers open only their days."""
+
+    partitions = ("event_date", "batch")
+
+    def write_batch(self, batch: str, rows: DataFrame) -> None:
+        """Writing the same rows under the same name again changes nothing."""
+        self.overwrite(rows.withColumn("batch", F.lit(batch)))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows).hint("rebalance", "event_date")
+
+
 class DailyTable(Table):
     """A keyed table with one partition per day. A key always belongs to the same day."""
 
     partition = "event_date"
+    partitions = (partition,)
 
     def days(self) -> set[date]:
         """The days that have a partition."""
@@ -178,37 +205,70 @@ class DailyTable(Table):
             self._clear_partition(day.isoformat())
 
     def upsert(self, batch: DataFrame, keep_newer: bool = False) -> Days:
-        """Insert new keys and replace known ones. Writes, and returns, only the batch's days.
+        """Insert new keys and replace known ones, and return the batch's days.
 
-        A batch that falls between the stored keys, as the next hour of a day does, is appended
-        and rewrites nothing. ``batch`` is read twice and must give the same rows both times. For
-        ``keep_newer`` see :func:`~tallyhouse.operators.keyed.merge_by_key`.
+        New keys are appended, however late they come. Only a day in which a stored row really
+        changes is rewritten. ``batch`` is read several times and must always give the same rows.
+        For ``keep_newer`` see :func:`~tallyhouse.operators.keyed.merge_by_key`.
         """
-        key, version = self.spec.key, self.spec.version
-        batch = require_not_null(self._conform(batch), [self.partition])
+        key, version, day = self.spec.key, self.spec.version, F.col(self.partition)
+        batch = self._conform(batch)
         touched, in_key_range = self._extent(batch)
-        if not touched.only:
-            return touched
-        shared = Days.listed(touched.only & self.days())
-        if not shared.only:
-            self.overwrite(latest_by_key(batch, key, version))
-        elif self.read(shared).where(in_key_range).isEmpty():
-            self.append(latest_by_key(batch, key, version))
-        else:
-            with self._safety_copy(shared) as stored:
+        shared = touched.only & self.days()
+        rewritten = Days.listed(touched.only - shared)
+        if shared:
+            with Scratch(self.spark, "upsert") as scratch:
+                stored = self.read(Days.listed(shared)).where(in_key_range)
+                meeting = batch.where(Days.listed(shared).cover(day))
+                changes = scratch.keep(changes_by_key(stored, meeting, key, version, keep_newer))
+                replaces = dict(changes.groupBy(day).agg(F.bool_or("replaces")).collect())
+                if extended := {changed for changed in replaces if not replaces[changed]}:
+                    self._add_files(changes.where(Days.listed(extended).cover(day)))
+                    self.spark.catalog.refreshTable(self.name)
+            rewritten = Days.listed(rewritten.only | (replaces.keys() - extended))
+
+        batch = batch.where(rewritten.cover(day))
+        if rewritten.only & shared:
+            with self._safety_copy(self.read(rewritten)) as stored:
                 self.overwrite(merge_by_key(stored, batch, key, version, keep_newer))
+        elif rewritten.only:
+            self.overwrite(latest_by_key(batch, key, version))
         return touched
 
-    def compact(self, days: Days) -> None:
-        """Rewrite days that many appends have left in small files. No row changes."""
-        with self._safety_copy(days) as stored:
-            self.overwrite(stored)
+    def rewrite_days(self, rows: DataFrame, days: Days) -> None:
+        """:meth:`replace_days` with rows that are computed from this table itself.
+
+        The safety copy holds the new rows, so a stop leaves no copy of a deleted one behind.
+        """
+        if days.only == frozenset():
+            return
+        with self._safety_copy(rows.where(days.cover(F.col(self.partition)))) as saved:
+            self.replace_days(saved, days)
+
+    def files(self, days: Days = ALL_DAYS) -> DataFrame:
+        """Per day, the number of ``files`` that hold its rows and their size in ``bytes``."""
+        rows = self.spark.table(self.name).where(days.cover(F.col(self.partition)))
+        files = rows.select(self.partition, "_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        return files.groupBy(self.partition).agg(*sizes)
+
+    def compact(self, days: Days, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the days that have more files than their size needs. No row changes.
+
+        Merged files take less room, so this repeats until a second run would find nothing to do.
+        """
+        needed = F.ceil(F.col("bytes") / file_bytes)
+        while True:
+            scattered = self.files(days).where(F.col("files") > needed)
+            if not (counts := dict(scattered.select(self.partition, needed).collect())):
+                return
+            self._merge_files(counts)
 
     def is_settled(self) -> bool:
         return not self._unsettled_copies()
 
     def recover(self) -> None:
-        """Put back the days that an upsert was replacing when its process was killed."""
+        """Put back the days that a writer was replacing when its process was killed."""
         for copy in self._unsettled_copies():
             log.warning("%s: restoring the days saved in %s", self.name, copy.path)
             self.overwrite(self._read_copy(copy))
@@ -221,29 +281,56 @@ class DailyTable(Table):
         return balanced.sortWithinPartitions(self.partition, *self.spec.key)
 
     def _extent(self, batch: DataFrame) -> tuple[Days, Column]:
-        """The batch's days, and a test for lying within its range of the first key column."""
-        leading = self.spec.schema[self.spec.key[0]]
+        """The batch's days, and a test for lying within its range of the first key column.
+
+        A null in a key fails here, before anything is written.
+        """
+        leading, needed = self.spec.schema[self.spec.key[0]], {*self.spec.key, self.partition}
         # As text the bounds come back from Python unchanged, whatever its time zone.
         bounds = (bound(leading.name).cast("string") for bound in (F.min, F.max))
-        days, *texts = batch.agg(F.collect_set(self.partition), *bounds).first()
+        totals = F.collect_set(self.partition), *bounds, F.bit_or(F.hash(*needed))
+        days, *texts, _ = require_not_null(batch, needed).agg(*totals).first()
         low, high = (F.lit(text).cast(leading.dataType) for text in texts)
         return Days.listed(set(days)), F.col(leading.name).between(low, high)
 
+    def _merge_files(self, counts: dict[date, int]) -> None:
+        """Rewrite each day as so many files, one per task, checking its rows before and after."""
+        days, day = Days.listed(set(counts)), F.col(self.partition)
+        first, count = (
+            F.map_from_arrays(F.lit(list(counts)), F.lit(numbers[: len(counts)]))[day]
+            for numbers in ([0, *accumulate(counts.values())], [*counts.values()])
+        )
+        task = (first + F.pmod(F.xxhash64(*self.spec.key), count)).cast("int")
+        expected = self._fingerprint(self.read(days))
+
+        def check(rows: DataFrame) -> None:
+            if self._fingerprint(rows) != expected:
+                raise RuntimeError(f"merging files would have changed the rows of {self.name}")
+
+        with self._safety_copy(self.read(days), check) as stored:
+            dealt = Table._arrange(self, stored).repartitionById(sum(counts.values()), task)
+            self._insert_overwrite(dealt.sortWithinPartitions(day, *self.spec.key))
+            check(self.read(days))
+            if not self.files(days).where(F.col("files") > count).isEmpty():
+                raise RuntimeError("spark.sql.files.maxRecordsPerFile splits the merged files")
+
     def _unsettled_copies(self) -> list[Folder]:
         copies = self._safety_folder().children()
         return [c for c in copies if c.is_marked("COMPLETE") and not c.is_marked("SETTLED")]
 
     @contextmanager
-    def _safety_copy(self, days: Days) -> Iterator[DataFrame]:
-        """Hold a copy of ``days`` while they are overwritten.
+    def _safety_copy(self, rows: DataFrame, check: Callable | None = None) -> Iterator[DataFrame]:
+        """Hold a copy of whole days, which ``check`` may refuse, while they are overwritten.
 
         Spark commits an overwrite by deleting each old day and then moving the new one in. Stored
         rows may have no other source, so a stop between those two steps must not lose them.
         """
         copy = Scratch(self.spark, "days", self._safety_folder())
-        self.read(days).write.parquet(copy.folder.path)
-        copy.folder.mark("COMPLETE")
+        self._conform(rows).write.parquet(copy.folder.path)
         stored = self._read_copy(copy.folder)
+        if check:
+            check(stored)
+        copy.folder.mark("COMPLETE")
         try:
             yield stored
         except Exception:

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ def test_keys_beyond_the_stored_ones_are_appended_once(warehouse, rows, tmp_path
     assert_rows(table.read(), STORED[:2] + batch)
 
 
+def test_a_late_new_key_and_rows_that_change_nothing_leave_the_stored_files(table, rows, tmp_path):
+    stored_files, late = data_files(tmp_path / "warehouse"), (day(1), "ab", 5)
+    table.upsert(rows(late, *STORED))
+    assert_rows(table.read(), [*STORED, late])
+    assert len(data_files(tmp_path / "warehouse") - stored_files) == 1
+    assert stored_files < data_files(tmp_path / "warehouse")
+
+
+def test_a_day_of_hourly_batches_with_late_rows_writes_every_row_once(warehouse, rows, tmp_path):
+    table, expected, written = warehouse.open(DAILY), [], {}
+    for hour in range(24):
+        batch = [(day(3), f"{n}-{hour}", n) for n in range(20)] + [(day(hour % 2), str(hour), 0)]
+        table.upsert(rows(*batch, *expected[:2]))
+        expected += batch
+        written |= {f: pq.read_metadata(f).num_rows for f in data_files(tmp_path / "warehouse")}
+    assert_rows(table.read(), expected)
+    assert sum(written.values()) == len(expected)
+
+
 def test_task_output_of_a_killed_writer_is_never_committed(warehouse, rows, tmp_path):
     table, batches = warehouse.open(BY_NAME), warehouse.open(BATCHES)
     table.upsert(rows(STORED[0]))
