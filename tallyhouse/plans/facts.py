@@ -68,6 +68,14 @@ class Facts(NamedTuple):
 
         return Facts(*map(restrict, self))
 
+    def matching(self, keys: DataFrame) -> Facts:
+        """The facts that agree with a row of ``keys`` in all its columns."""
+        return Facts(*(rows.join(keys, keys.columns, "left_semi") for rows in self))
+
+    def without(self, keys: DataFrame) -> Facts:
+        """The facts that are not :meth:`matching`."""
+        return Facts(*(rows.join(keys, keys.columns, "left_anti") for rows in self))
+
     def activity(self) -> DataFrame:
         """All rows of both, with ``is_push`` and ``event_date``, padded with nulls."""
         both = union_padded(

@@ -1,21 +1,23 @@
 """Streams of event documents: into the facts, into the marts, and counted by hour."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.times import hour_start
+from tallyhouse.functions.times import day_of, hour_start
 from tallyhouse.jobs.daily_marts import MART_PLANS
 from tallyhouse.jobs.fact_tables import FactTables
 from tallyhouse.plans.events import set_aside, taken, timed_events, triage
 from tallyhouse.plans.facts import Facts
 from tallyhouse.runtime.parallel import map_together, run_together
+from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.sources import Source
 from tallyhouse.streaming.runner import Progress
 from tallyhouse.warehouse import Warehouse, layout
-from tallyhouse.warehouse.tables import TableSpec
+from tallyhouse.warehouse.tables import DailyTable, TableSpec
 
 
 def ingest_documents(
@@ -24,8 +26,8 @@ def ingest_documents(
     """Keep both fact tables, and the given marts, current; quarantine the unsound documents.
 
     The fact tables are the only state. They remember each row's ``seq``, so the highest one wins
-    whichever batch brings it. A replaced fact can lower a total or a maximum, so the mart days
-    that a batch touches are rebuilt from the facts, not added to.
+    whichever batch brings it. A replaced fact can lower a total or a maximum, so the mart rows
+    that a batch touches are recomputed from their facts, not added to.
     """
     spark = warehouse.spark
     tables, quarantine = FactTables(warehouse), warehouse.open(layout.REJECTED_DOCUMENTS)
@@ -37,13 +39,20 @@ def ingest_documents(
             lambda: quarantine.write_batch(batch, set_aside(triaged)),
             lambda: tables.upsert(taken(triaged), keep_newer=True),
         )
-        facts = tables.read(days)
-        map_together(spark, lambda mart: mart.overwrite(MART_PLANS[mart.spec](facts)), mart_tables)
+        refresh = partial(_refresh_rows, taken(triaged), tables.read(days))
+        map_together(spark, refresh, mart_tables)
 
     progress.run_kept(triage(source.stream(spark, schemas.DOCUMENT)), ingest)
     return tables.read()
 
 
+def _refresh_rows(events: DataFrame, facts: Facts, mart: DailyTable) -> None:
+    """Recompute the mart's rows for the days and names that the events have."""
+    keys = events.withColumn("event_date", day_of("created_at")).select(*mart.spec.key).distinct()
+    with Scratch(mart.spark, "mart-rows") as scratch:
+        mart.upsert(scratch.keep(MART_PLANS[mart.spec](facts.matching(keys))))
+
+
 def count_events_by_hour(source: Source, warehouse: Warehouse, progress: Progress) -> DataFrame:
     """Count the events of every type per hour. An event that is delivered again counts once.
 

@@ -1,6 +1,6 @@
 """Streams of facts: the user mart, alerts on busy repositories, and pushes before an opening."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hour_start, minutes
@@ -51,46 +51,41 @@ def match_pushes_to_openings(facts: Facts, warehouse: Warehouse, progress: Progr
 
     Either stream may be any distance ahead, so no row can ever be forgotten. Spark's own stream
     join would hold both feeds whole in its state store; here they are appended to a table, of
-    which each batch reads only the days around its own.
+    which each batch opens only the days around its own.
     """
     seen, matches = map(warehouse.open, (layout.MATCHABLE_ACTIVITY, layout.PUSHES_BEFORE_OPENING))
 
     def match(batch: str, rows: DataFrame) -> None:
         seen.write_batch(batch, rows)
-        around = Days.found_in(seen.read_batch(batch)).with_neighbours()
-        nearby = seen.read().where(around.cover(F.col("event_date")))
-        matches.write_batch(batch, _new_pairs(nearby, is_new=F.col("batch") == batch))
+        nearby = seen.read().where(Days.found_in(rows).with_neighbours().cover(F.col("event_date")))
+        new, old = nearby.where(F.col("batch") == batch), nearby.where(F.col("batch") != batch)
+        matches.write_batch(batch, _pairs(new, nearby).union(_pairs(old, new)))
 
-    progress.run(facts.activity().where(F.col("is_push") | (F.col("action") == OPENED)), match)
+    progress.run_kept(facts.activity().where(F.col("is_push") | (F.col("action") == OPENED)), match)
     return matches.read().drop("batch")
 
 
-def _new_pairs(activity: DataFrame, is_new: Column) -> DataFrame:
-    """The matching pairs with at least one new side.
+def _pairs(with_openings: DataFrame, with_pushes: DataFrame) -> DataFrame:
+    """The matches between the openings in one table of activity and the pushes in another.
 
     The clock hour is part of the join key, so an opening meets at most two hours of one author's
     pushes to one repository.
     """
     opened_at, hour = F.col("opened_at"), hour_start("created_at")
-    openings = activity.where(~F.col("is_push")).select(
+    openings = with_openings.where(~F.col("is_push")).select(
         "actor",
         "repo",
         F.explode(F.array(hour - minutes(60), hour)).alias("hour"),
         F.col("created_at").alias("opened_at"),
         "pr_number",
-        is_new.alias("is_new_opening"),
     )
-    pushes = activity.where("is_push").select(
+    pushes = with_pushes.where("is_push").select(
         "actor",
         "repo",
         hour.alias("hour"),
         F.col("created_at").alias("pushed_at"),
         "ref",
         "commit_count",
-        is_new.alias("is_new_push"),
-    )
-    return (
-        openings.join(pushes, ["actor", "repo", "hour"])
-        .where(F.col("pushed_at").between(opened_at - minutes(60), opened_at))
-        .where("is_new_opening OR is_new_push")
     )
+    in_time = F.col("pushed_at").between(opened_at - minutes(60), opened_at)
+    return openings.join(pushes, ["actor", "repo", "hour"]).where(in_time)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.analytics.pull_requests import PULL_REQUEST_KEY, state_after, state_changes
 from tallyhouse.functions.times import day_of
+from tallyhouse.functions.values import min_where
 from tallyhouse.plans.events import of_kinds, timed_events
 from tallyhouse.plans.facts import OPENED, PULL_REQUEST
-from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.sources import Source
 from tallyhouse.streaming.runner import Progress
 from tallyhouse.warehouse import Warehouse, layout
@@ -17,42 +17,30 @@ from tallyhouse.warehouse import Warehouse, layout
 def track_pull_requests(source: Source, warehouse: Warehouse, progress: Progress) -> DataFrame:
     """Keep the state table current, and read it back.
 
-    Each batch scans the table once for its pull requests. These stay in the partition of the day
-    under which they were first filed, and most are recent, so most partitions stay unwritten.
+    Spark's state holds each pull request's latest change, its first opening and the day under which
+    it was first filed. A batch thus knows the partitions of the rows it changes and opens no other.
     """
-    spark, table = warehouse.spark, warehouse.open(layout.PULL_REQUEST_STATE)
-    documents = of_kinds(source.stream(spark, schemas.SLIM_DOCUMENT), [PULL_REQUEST])
+    table = warehouse.open(layout.PULL_REQUEST_STATE)
+    documents = of_kinds(source.stream(warehouse.spark, schemas.SLIM_DOCUMENT), [PULL_REQUEST])
     action = F.col("action")
-    observed = state_changes(timed_events(documents)).select(
-        *PULL_REQUEST_KEY,
-        state_after(action).alias("state"),
+    change = F.struct(
         F.col("created_at").alias("changed_at"),
-        F.col("actor").alias("changed_by"),
-        F.when(action == OPENED, F.col("created_at")).alias("opened_at"),
         "seq",
-        F.lit(None).cast("date").alias("event_date"),
+        state_after(action).alias("state"),
+        F.col("actor").alias("changed_by"),
     )
-
-    def fold_in(_batch: str, rows: DataFrame) -> None:
-        with Scratch(spark, "batch") as scratch:
-            news = scratch.keep(_combine(rows))
-            known = table.read().join(news, PULL_REQUEST_KEY, "left_semi")
-            current = _combine(known.unionByName(news))
-            filed_under = F.coalesce("event_date", day_of("changed_at"))
-            table.upsert(scratch.keep(current.withColumn("event_date", filed_under)))
-
-    progress.run(observed, fold_in)
-    return table.read().drop("seq", "event_date")
-
-
-def _combine(states: DataFrame) -> DataFrame:
-    """Merge the states of each pull request. Their order and any repeats make no difference."""
-    return (
-        states.groupBy(*PULL_REQUEST_KEY)
+    # In a stream the current time is that of the batch, and a repeated batch keeps its own.
+    filing = F.struct(F.current_timestamp().alias("at"), day_of("created_at").alias("event_date"))
+    states = (
+        state_changes(timed_events(documents))
+        .withColumn("filing", filing)
+        .groupBy(*PULL_REQUEST_KEY)
         .agg(
-            F.max(F.struct("changed_at", "seq", "state", "changed_by")).alias("latest"),
-            F.min("opened_at").alias("opened_at"),
-            F.min("event_date").alias("event_date"),
+            F.max(change).alias("latest"),
+            min_where(action == OPENED, "created_at").alias("opened_at"),
+            F.min("filing").alias("filing"),
         )
-        .select(*PULL_REQUEST_KEY, "latest.*", "opened_at", "event_date")
+        .select(*PULL_REQUEST_KEY, "latest.*", "opened_at", "filing.event_date")
     )
+    progress.run_kept(states, lambda _batch, rows: table.upsert(rows), "update")
+    return table.read().drop("seq", "event_date")

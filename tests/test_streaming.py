@@ -1,6 +1,7 @@
 """Each stream is stopped after a write but before its progress is saved, and then resumed."""
 
 from collections import Counter
+from contextlib import contextmanager
 from os import utime
 
 import pytest
@@ -23,6 +24,18 @@ def stream_facts(spark, pushes, requests) -> Facts:
     return Facts(pushes.stream(spark, schemas.PUSH), requests.stream(spark, schemas.PULL_REQUEST))
 
 
+@contextmanager
+def unreadable(folder, event_date):
+    """Make any job fail that opens a file of this day."""
+    saved = {f: f.read_bytes() for f in data_files(folder) if f"event_date={event_date}" in f.parts}
+    assert saved
+    for file, contents in saved.items():
+        file.write_bytes(bytes(len(contents)))
+    yield
+    for file, contents in saved.items():
+        file.write_bytes(contents)
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_three_batches(spark, build, tmp_path, files):
     readings = [(number // 2, None, None, 20, "In") for number in range(30)]
@@ -55,6 +68,17 @@ def test_the_highest_seq_wins_in_facts_and_marts_whatever_its_batch(build, wareh
     assert_rows(warehouse.read(layout.REJECTED_DOCUMENTS).select("seq", "reason"), [(2, "no_time")])
 
 
+def test_a_batch_recomputes_only_the_mart_rows_that_it_touches(build, warehouse, progress):
+    source = build.source([push(1, at("10:00")), push(2, at("12:00"), "bob")])
+    documents.ingest_documents(source, warehouse, progress, BOTH_MARTS)
+    marked = (day(1), "bob", 99, 99, 99, None)
+    warehouse.open(layout.USER_ACTIVITY).upsert(build.frame([marked], schemas.USER_DAY))
+    build.deliver(source, [push(3, at("11:00"))])
+    documents.ingest_documents(source, warehouse, progress, BOTH_MARTS)
+    refreshed = (day(1), "ann", 2, None, 2, at("11:00"))
+    assert_rows(warehouse.read(layout.USER_ACTIVITY), [marked, refreshed])
+
+
 def test_a_stream_with_an_interval_takes_up_files_that_arrive_later(spark, build, tmp_path):
     source, seen = build.source([push(1, None)]), []
 
@@ -105,6 +129,30 @@ def test_a_late_opening_does_not_reopen_a_pull_request(build, warehouse, progres
     assert_rows(state, [("o/a", 1, "closed", at("10:00", 5), None, at("09:00"))])
 
 
+def test_pull_request_states_are_updated_without_opening_other_days(
+    build, warehouse, progress, tmp_path
+):
+    source = build.source([pull_request(n, at("10:00", n), number=n) for n in (1, 2)])
+    pull_requests.track_pull_requests(source, warehouse, progress)
+    build.deliver(source, [pull_request(3, at("10:00", 9), action="closed", number=2)])
+    with unreadable(tmp_path / "warehouse", day(1)):
+        state = pull_requests.track_pull_requests(source, warehouse, progress)
+    assert_rows(state.select("pr_number", "state"), [(1, "open"), (2, "closed")])
+
+
+def test_openings_are_matched_without_opening_distant_days(
+    spark, build, warehouse, progress, tmp_path
+):
+    pushes = build.source([(at("23:30", n), "ann", "o/a", "", n) for n in (1, 8)], schemas.PUSH)
+    requests = build.source([], schemas.PULL_REQUEST)
+    streams = stream_facts(spark, pushes, requests)
+    facts.match_pushes_to_openings(streams, warehouse, progress)
+    build.deliver(requests, [(at("00:10", 9), "ann", "o/a", 1, "opened")], schemas.PULL_REQUEST)
+    with unreadable(tmp_path / "warehouse", day(1)):
+        pairs = facts.match_pushes_to_openings(streams, warehouse, progress)
+    assert_rows(pairs.select("commit_count"), [(8,)])
+
+
 def test_the_user_mart_adds_late_facts_once(spark, build, warehouse, progress):
     pushes = build.source([(at("10:00"), "ann", "o/a", "", 2)], schemas.PUSH)
     requests = build.source([(at("10:00", 90), "ann", "o/a", 1, None)], schemas.PULL_REQUEST)
