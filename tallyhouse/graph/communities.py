@@ -7,6 +7,8 @@ best community independently, so the sides take turns. Single nodes cannot unite
 team, so between turns whole communities merge.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +18,26 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime.scratch import materialize
 
 
-def communities(graph: Graph, merges: int = 3) -> DataFrame:
+def communities(graph: Graph) -> DataFrame:
     """Every node with its ``community``, named after its most linked repository, and its size.
 
-    A community never spans separate components.
+    Merging goes on for as long as it raises the modularity, and the best division is returned. A
+    community never spans separate components.
     """
     # Labels break ties, so they come from the names: ids differ from run to run.
     alone = graph.nodes_of(REPO).select("id", "links", F.xxhash64("name").alias("community"))
     actors = _follow(graph, alone)
     repos = _follow(graph, actors)
-    for _ in range(merges):
-        actors = _follow(graph, _merge(graph, actors, repos))
-        repos = _follow(graph, actors)
+    best = _modularity(graph, repos)
+    while True:
+        merged_actors = _follow(graph, _merge(graph, actors, repos))
+        merged_repos = _follow(graph, merged_actors)
+        if (reached := _modularity(graph, merged_repos)) <= best:
+            break
+        actors, repos, best = merged_actors, merged_repos, reached
 
     kind, most_linked_first = F.col("kind"), F.struct(-F.col("links"), "name")
-    members = graph.nodes.join(actors.union(repos).drop("links"), "id")
+    members = graph.nodes.join(actors.union(repos).select("id", "community"), "id")
     namesake = F.coalesce(min_where(kind == REPO, most_linked_first), F.min(most_linked_first))
     summaries = members.groupBy("community").agg(
         namesake["name"].alias("namesake"),
@@ -45,18 +52,28 @@ def communities(graph: Graph, merges: int = 3) -> DataFrame:
 
 
 def _follow(graph: Graph, side: DataFrame) -> DataFrame:
-    """The best community for each node of the other side, given those of this ``side``."""
+    """The best community for each node of the other side, given those of this ``side``.
+
+    Its ``surplus`` is the node's links into that community less those expected by chance.
+    """
     expected_ties = F.col("links") / max(graph.edge_count, 1) * F.col("volume")
-    best_first = F.struct(F.col("count") - expected_ties, "community")
+    best_first = F.struct((F.col("count") - expected_ties).alias("surplus"), "community")
     return graph.keep(
         graph.send(lookup_join(side, _volumes(side), ["community"]))
         .groupBy("id", "links", "community", "volume")
         .count()
         .groupBy("id", "links")
-        .agg(F.max_by("community", best_first).alias("community"))
+        .agg(F.max(best_first).alias("best"))
+        .select("id", "links", "best.*")
     )
 
 
+def _modularity(graph: Graph, followers: DataFrame) -> Decimal:
+    """From the side that chose last. Decimals add up to the same value in any order."""
+    surplus = followers.agg(F.sum(F.col("surplus").cast("decimal(28, 9)"))).first()[0]
+    return (surplus or Decimal(0)) / max(graph.edge_count, 1)
+
+
 def _merge(graph: Graph, actors: DataFrame, repos: DataFrame) -> DataFrame:
     """The repositories' communities after merging.
 

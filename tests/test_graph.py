@@ -127,6 +127,14 @@ def test_teams_stay_apart_although_a_hub_and_a_machine_connect_them(build):
     assert len(found) == len({community for _, community in found}) == len(teams)
 
 
+def test_large_teams_are_recovered_whole(build):
+    random, members = Random(7), product("ABCDEFGH", range(6000), range(4))
+    links = [(f"{team}{actor}", f"{team}/{random.randrange(3000)}") for team, actor, _ in members]
+    with Graph(build.frame(links, LINK)) as planted:
+        found = communities(planted).selectExpr("left(name, 1)", "community").distinct().collect()
+    assert sorted(team for team, _ in found) == list("ABCDEFGH")
+
+
 def sample_links(sample_dir: str) -> list[tuple[str, str]]:
     sql = "SELECT actor, repo FROM stored_pushes UNION SELECT actor, repo FROM stored_pull_requests"
     with connect(sample_dir) as connection:
