@@ -1,15 +1,26 @@
 """Exporting events as files that a consumer can replay from first to last."""
 
+import logging
+import re
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.events import of_kinds, timed_events
 from tallyhouse.plans.facts import FACT_KINDS, FactKind
+from tallyhouse.runtime.folders import Folder
 from tallyhouse.runtime.parallel import map_together
+from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.schemas import BIGINT, STRING, TIME
 from tallyhouse.sources import Source
 
+log = logging.getLogger(__name__)
+
+# How Spark names a file: the task's number, the job's id, the task's own count and the extension.
+PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)(\..*)")
+
 EXPORTED_EVENT = schemas.record(
     event_type=STRING, row_position=BIGINT, seq=BIGINT, created_at=TIME, actor=STRING, repo=STRING
 )
@@ -18,20 +29,39 @@ EXPORTED_EVENT = schemas.record(
 def export_in_time_order(
     spark: SparkSession, source: Source, target: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write a new folder per event type under ``target``, and read them back.
+    """Write a folder per event type under ``target``, and read them back.
 
     Each file holds one range of a distributed sort and is named after its position in that sort,
     so reading a folder's files in name order gives its rows by ``row_position``.
+
+    A folder gets its name only when it is finished, and a finished one is never written again, so
+    a stopped export can be rerun. An unfinished folder that is in the way is set aside.
     """
-    documents = source.read(spark, schemas.SLIM_DOCUMENT)
+    documents, root = source.read(spark, schemas.SLIM_DOCUMENT), Folder(spark, target)
 
-    def export(kind: FactKind) -> str:
+    def export(kind: FactKind) -> None:
+        folder = root / kind.event_type
+        if folder.is_marked("SUCCESS"):
+            log.warning("%s is already exported and stays as it is", folder.path)
+            return
         events = timed_events(of_kinds(documents, [kind]))
         narrow = events.select("event_type", "seq", "created_at", "actor", "repo")
-        numbered = number_rows(narrow, ["created_at", "seq"], "row_position")
-        folder = f"{target}/{kind.event_type}"
-        numbered.select(*EXPORTED_EVENT.names).write.format(file_format).save(folder)
-        return folder
+        with Scratch(spark, "_export", root) as scratch:
+            numbered = number_rows(narrow, ["created_at", "seq"], "row_position", scratch)
+            numbered.select(*EXPORTED_EVENT.names).write.save(scratch.folder.path, file_format)
+            _number_files(scratch.folder)
+            if folder.exists():
+                folder.move_to(root / f"_unfinished-{kind.event_type}-{uuid4().hex}")
+            scratch.folder.move_to(folder)
+            folder.mark("SUCCESS")
 
-    folders = map_together(spark, export, FACT_KINDS)
+    map_together(spark, export, FACT_KINDS)
+    folders = [(root / kind.event_type).path for kind in FACT_KINDS]
     return spark.read.format(file_format).schema(EXPORTED_EVENT).load(folders)
+
+
+def _number_files(folder: Folder) -> None:
+    """Spark's own five digits would put file 100,000 before file 20,000."""
+    parts = filter(None, (PART_FILE.fullmatch(file.name) for file in folder.children()))
+    for number, part in enumerate(sorted(parts, key=lambda part: (int(part[1]), int(part[2])))):
+        (folder / part[0]).move_to(folder / f"part-{number:010d}{part[3]}")

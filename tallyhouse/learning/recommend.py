@@ -10,11 +10,17 @@ new ones within the first ``n + k`` entries of those two lists; the result is ex
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import repository_owner
-from tallyhouse.operators.joins import attach_scalars, broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import (
+    attach_scalars,
+    every_shard,
+    lookup_join,
+    one_shard,
+    shard_count,
+)
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.unions import union_padded
@@ -23,6 +29,7 @@ from tallyhouse.plans.facts import Facts
 from tallyhouse.runtime.scratch import Scratch, materialize
 
 POSITIONS_PER_PAGE = 10_000
+READERS_PER_SHARD = 256
 
 
 def recommend(facts: Facts, cutoff: date, k: int = 10, circle_weight: float = 0.5) -> DataFrame:
@@ -33,10 +40,13 @@ def recommend(facts: Facts, cutoff: date, k: int = 10, circle_weight: float = 0.
         members = scratch.keep(_circles(links))
         by_circle = links.join(members, "actor").groupBy("circle", "repo")
         ties = scratch.keep(by_circle.agg(F.count("*").alias("ties")))
-        lists = _ranked_lists(ties, circle_weight)
+        lists = _ranked_lists(ties, circle_weight, scratch)
+        readers = union_padded(members, members.drop("circle"))
+        extents = scratch.keep(_extents(lists, readers))
+        entries = _with_extent(lists, extents).withColumn("shard", every_shard(_shards(k)))
         candidates = (
-            _positions_to_read(members, lists, k)
-            .join(broadcast_if_small(lists.drop("circle")), "position")
+            _positions_to_read(_with_extent(readers, extents), k)
+            .join(entries, ["position", "shard"])
             .groupBy("actor", "repo")
             .agg(F.max("score").alias("score"))
             .join(links, ["actor", "repo"], "left_anti")
@@ -58,7 +68,7 @@ def _circles(links: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_lists(ties: DataFrame, circle_weight: float) -> DataFrame:
+def _ranked_lists(ties: DataFrame, circle_weight: float, scratch: Scratch) -> DataFrame:
     """All lists end to end, by ``position``. The site's has no circle and comes first."""
     per_repository = ties.groupBy("repo").agg(F.sum("ties").alias("links"))
     site_list = attach_scalars(per_repository, ties.agg(F.sum("ties").alias("total"))).select(
@@ -68,24 +78,50 @@ def _ranked_lists(ties: DataFrame, circle_weight: float) -> DataFrame:
     mixed = F.col("score") + circle_weight * F.col("ties") / F.col("total")
     circle_lists = lookup_join(lookup_join(ties, per_circle, ["circle"]), site_list, ["repo"])
     lists = union_padded(circle_lists.select("circle", "repo", mixed.alias("score")), site_list)
-    return number_rows(lists, [F.asc_nulls_first("circle"), F.desc("score"), "repo"], "position")
+    order = [F.asc_nulls_first("circle"), F.desc("score"), "repo"]
+    return number_rows(lists, order, "position", scratch)
 
 
-def _positions_to_read(members: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """A row per user and ``position`` at the top of their two lists.
+def _extents(lists: DataFrame, readers: DataFrame) -> DataFrame:
+    """Per list: its ``first`` and ``last`` position, its ``readers`` and their number of links."""
+    return (
+        union_padded(lists.select("circle", "position"), readers.select("circle", "repos"))
+        .groupBy("circle")
+        .agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            F.count("repos").alias("readers"),
+            F.sum("repos").alias("reader_links"),
+        )
+    )
+
+
+def _with_extent(rows: DataFrame, extents: DataFrame) -> DataFrame:
+    is_site = F.isnull("circle")
+    on_site = attach_scalars(rows.where(is_site), extents.where(is_site).drop("circle"))
+    return lookup_join(rows, extents, ["circle"]).unionByName(on_site)
+
+
+def _shards(k: int) -> Column:
+    """Into how many shards the readers of a ``position`` are split.
+
+    Everybody reads the head of a list. To get d entries further takes d repositories of one's own,
+    which bounds the readers there without counting them.
+    """
+    depth = F.greatest(F.col("position") - F.col("first") + 1 - k, F.lit(1))
+    return shard_count(F.least("readers", F.col("reader_links") / depth), READERS_PER_SHARD)
+
+
+def _positions_to_read(readers: DataFrame, k: int) -> DataFrame:
+    """A row per user, ``position`` at the top of their two lists, and ``shard`` of its readers.
 
     Long stretches are cut into pages and dealt out to tasks before they are expanded.
     """
-    extents = lists.groupBy("circle").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
-    in_circle = lookup_join(members, extents, ["circle"])
-    on_site = attach_scalars(members, extents.where(F.isnull("circle")).drop("circle"))
-    page_end = F.least("last", F.col("page") + POSITIONS_PER_PAGE - 1)
+    last = F.least("last", F.col("first") + F.col("repos") + k - 1)
+    page_end = F.least(last, F.col("page") + POSITIONS_PER_PAGE - 1)
     return (
-        in_circle.unionByName(on_site)
-        .withColumn("last", F.least("last", F.col("first") + F.col("repos") + k - 1))
-        .withColumn("page", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_PAGE))))
+        readers.withColumn("page", F.explode(F.sequence("first", last, F.lit(POSITIONS_PER_PAGE))))
         .repartition("actor", "page")
-        .select("actor", F.explode(F.sequence("page", page_end)).alias("position"))
+        .withColumn("position", F.explode(F.sequence("page", page_end)))
+        .select("actor", "position", one_shard("actor", _shards(k)).alias("shard"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.values import or_zero
 from tallyhouse.functions.windows import rows_before, rows_so_far
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import Scratch
 
 # monotonically_increasing_id() keeps the row's index within its partition in the low 33 bits.
 INDEX_BITS = 33
@@ -95,13 +95,16 @@ def consecutive_days(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], position: str, scratch: Scratch
+) -> DataFrame:
     """Sort all rows and number them 1, 2, 3 and so on. ``order`` must leave no ties.
 
     Every partition of the sort counts its own rows, and only those counts are collected. The
-    result stays sorted within and across partitions.
+    result stays sorted within and across partitions, and lasts as long as ``scratch``.
     """
-    stamped = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = rows.orderBy(*order)
+    stamped = scratch.checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", INDEX_BITS).cast("int")
     sizes = dict(stamped.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

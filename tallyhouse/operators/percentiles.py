@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import Scratch, materialize
 
 # The percentiles between which a measurement counts as plausible.
 TRIM_BAND = {"low": 0.05, "high": 0.95}
@@ -49,10 +49,12 @@ def wide_percentiles(counts: DataFrame, value: str, fractions: Mapping[str, floa
 
     A distributed sort cuts the values into even slices, which are ranked in parallel.
     """
-    sliced = checkpoint(counts.orderBy(value).withColumn("_slice", F.spark_partition_id()))
-    reached = running_totals(sliced, [], value, {"_reached": "weight"}, F.col("_slice"))
-    ranked = attach_scalars(reached, sliced.agg(F.sum("weight").alias("_total")))
-    return _pick(ranked, [], value, fractions)
+    sliced = counts.orderBy(value).withColumn("_slice", F.spark_partition_id())
+    with Scratch(counts.sparkSession, "percentiles") as scratch:
+        sliced = scratch.checkpoint(sliced)
+        reached = running_totals(sliced, [], value, {"_reached": "weight"}, F.col("_slice"))
+        ranked = attach_scalars(reached, sliced.agg(F.sum("weight").alias("_total")))
+        return materialize(_pick(ranked, [], value, fractions))
 
 
 def percentile_table(counts: DataFrame, value: str, percents: Sequence[int]) -> DataFrame:

@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def locate(self):
         """Hadoop's file system and path objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -36,6 +40,12 @@ class Folder:
         file_system, path = self.locate()
         file_system.mkdirs(path)
 
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder or file to a path that is not in use."""
+        file_system, path = self.locate()
+        if target.exists() or not file_system.rename(path, target.locate()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def children(self) -> list[Folder]:
         file_system, path = self.locate()
         if not file_system.exists(path):

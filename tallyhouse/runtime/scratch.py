@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -17,7 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for checkpoints.
 
-    Only a session on a single machine may do without one; it gets a temporary folder.
+    Only a session on a single machine may do without one. It gets a temporary folder, which lasts
+    until the process ends. A checkpoint folder that the session already has is never changed.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -25,6 +28,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -40,21 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "result").keep(rows)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but the partitions and the order within them stay as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch:
     """A new folder for one run's intermediate tables. As a context it removes itself at the end.
 
-    This is the only place where the library removes files, and it names the folder itself.
+    This module is the only place where the library removes files, and only those it made itself.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: Folder | None = None) -> None:
         self.spark = spark
         self.folder = (parent or shared_folder(spark)) / f"{purpose}-{uuid4().hex}"
+        self._checkpoints: list[Folder] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back, which cuts their lineage and reveals their size."""
@@ -62,13 +61,22 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`keep`, but the partitions and the order within them stay as they are."""
+        shared_folder(self.spark)
+        saved = rows.checkpoint()
+        path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        self._checkpoints.append(Folder(self.spark, path.get()))
+        return saved
+
     def read_all(self, schema: StructType) -> DataFrame:
         """Everything kept so far as one table. All of it must have this schema."""
         return self.spark.read.schema(schema).parquet(self.folder.path, recursiveFileLookup=True)
 
     def remove(self) -> None:
-        file_system, path = self.folder.locate()
-        file_system.delete(path, True)
+        for folder in (self.folder, *self._checkpoints):
+            file_system, path = folder.locate()
+            file_system.delete(path, True)
 
     def __enter__(self) -> Scratch:
         return self

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins, keyed, ordered, percentiles, ranking, skew, timeline, unions
+from tallyhouse.runtime.scratch import Scratch
 from tests.building import at, day
 from tests.comparing import assert_rows, executed_plan
 
@@ -70,7 +71,7 @@ def test_runs_of_days_cross_a_new_year_but_not_a_gap(build):
 def test_rows_are_numbered_across_partitions_even_if_most_share_a_value(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(1000).selectExpr("if(id < 700, 5, id % 10) AS time", "id")
-    numbered = ordered.number_rows(rows, ["time", "id"], "position")
+    numbered = ordered.number_rows(rows, ["time", "id"], "position", Scratch(spark, "test"))
     expected = [(*row, position) for position, row in enumerate(sorted(rows.collect()), 1)]
     assert [tuple(row) for row in numbered.collect()] == expected
     sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
