@@ -35,9 +35,11 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def weights_in_turn(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights in turn."""
-    sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    turn = ((F.col("place") - 1) % len(weights)).cast("int")
-    return sources.select("source", F.lit([float(w) for w in weights])[turn].alias("weight"))
+    sources, turn = docs.select("source").distinct(), (F.col("place") - 1) % len(weights)
+    weight = F.lit([float(value) for value in weights])[turn.cast("int")]
+    with Steps(docs.sparkSession, "sources") as steps:
+        numbered = number_rows(sources, [F.asc_nulls_last("source")], "place", steps)
+        return steps.result(numbered.select("source", weight.alias("weight")))
 
 
 def plan_mix(
