@@ -1,71 +1,95 @@
-"""Accounts that behave like machines: they never sleep, and they work for everybody.
+"""Accounts that behave like machines.
 
-There are no labels, and machines are too few to form a cluster. So the model is one of ordinary
-accounts, learned by medians and quartiles that the machines cannot distort, and an account is
-scored by how far it lies from them. Names play no part.
+A machine gives itself away in any one of four ways: it never sleeps, it starts on the same second
+of the hour, it acts faster than hands can, or it works for everybody. Each trait gets a weight of
+evidence that grows with the observations behind it, so every account is scored, and one with few
+events scores low. What is usual is learned from medians, which the machines cannot distort. Names
+play no part.
 """
 
+from datetime import date
 from math import tau
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import hour_start
-from tallyhouse.functions.values import repository_owner
+from tallyhouse.functions.times import hour_start, seconds_between
+from tallyhouse.functions.values import or_zero, repository_owner
+from tallyhouse.learning.logistic import fit_probability
 from tallyhouse.operators.joins import attach_scalars, broadcast_if_small
 from tallyhouse.plans.facts import Facts
 from tallyhouse.runtime.scratch import materialize
 
-TRAITS = ("sleeplessness", "spread")
+EVIDENCE = ("sleepless_evidence", "schedule_evidence", "burst_evidence", "spread_evidence")
 
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_QUARTILE_RANGE = 1.349
+# What is taken as usual before any account is seen, and as how many accounts that counts.
+PRIOR_SLEEPLESSNESS, PRIOR_SPREAD, PRIOR_SPREAD_RANGE = 0.3, 0.5, 1.0
+PRIOR_ACCOUNTS = 50
 
-# Keeps a population of nearly identical accounts from making every difference look huge.
-MIN_DEVIATION = 0.05
+# The limits of a person: keeping up one event a minute, and starting within five minutes or so.
+HAND_SECONDS = 60
+HAND_IRREGULARITY = 0.125
 
+# Anything faster or more regular counts no more, so that a few coincidences prove nothing.
+FASTEST_SECONDS = 10
+LEAST_IRREGULARITY = 0.001
 
-def detect_automation(facts: Facts, min_hours: int = 24, threshold: float = 3.5) -> DataFrame:
-    """Every account's habits, its ``automation_score`` and whether it ``is_automated``.
 
-    The score is the geometric mean of the standard deviations by which the account is both more
-    sleepless and more widely spread than the usual one, so a merely busy person scores low. It is
-    null for accounts active in fewer than ``min_hours`` clock hours, which show no rhythm yet.
+def detect_automation(facts: Facts, threshold: float = 6.0) -> DataFrame:
+    """Every account's habits and evidence, its ``automation_score`` and if it ``is_automated``."""
+    return weigh_accounts(facts.activity(), threshold)
+
+
+def weigh_accounts(events: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """:func:`detect_automation` for any rows of ``created_at``, ``actor`` and ``repo``.
+
+    The score is the strongest evidence. That of the three rhythms is roughly a log-likelihood
+    ratio of machine to person, and that of the spread is a distance in quartile ranges.
     """
-    habits = materialize(account_habits(facts))
-    is_established = F.col("active_hours") >= min_hours
-    quartiles = (F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(f"usual_{t}") for t in TRAITS)
-    norms = habits.where(is_established).agg(*quartiles)
-    sleepless, spread = (_excess(F.col(trait), F.col(f"usual_{trait}")) for trait in TRAITS)
-    score = F.when(is_established, F.sqrt(sleepless * spread))
-    return attach_scalars(habits, norms).select(
-        *habits.columns,
-        score.alias("automation_score"),
-        F.coalesce(score >= threshold, F.lit(False)).alias("is_automated"),
+    habits = materialize(account_habits(events))
+    repeats, usual = F.col("active_hours") - 1, F.col("usual")
+    sleepless = repeats * (2 * F.col("sleeplessness") - 1 - usual["sleeplessness"])
+    irregularity = F.greatest(1 - F.col("regularity"), F.lit(LEAST_IRREGULARITY))
+    schedule = repeats / 2 * F.ln(HAND_IRREGULARITY / irregularity)
+    pace = F.greatest("peak_gap_seconds", F.lit(FASTEST_SECONDS))
+    burst = F.greatest(F.col("peak_events") - 3, F.lit(0)) * F.ln(HAND_SECONDS / pace)
+    spread = (F.col("spread") - usual["spread"]) / usual["spread_range"]
+    score = F.greatest(F.lit(0.0), *EVIDENCE)
+    return (
+        attach_scalars(habits, _usual_habits(habits))
+        .withColumns(dict(zip(EVIDENCE, (sleepless, schedule, burst, spread), strict=True)))
+        .withColumns({"automation_score": score, "is_automated": score >= threshold})
+        .drop("usual")
     )
 
 
-def account_habits(facts: Facts) -> DataFrame:
-    """Per account: its events, its active clock hours, the owners it works for, and two traits.
+def account_habits(events: DataFrame) -> DataFrame:
+    """Per account: its events, its active clock hours, the owners it works for, and its traits.
 
     ``sleeplessness`` is the circular variance of those hours on the 24-hour dial: 0 for always the
-    same time of day and 1 for day and night alike. ``spread`` is the entropy of the events over
-    the owners, which unlike their number does not grow just because someone is busy.
+    same time of day and 1 for day and night alike. ``regularity`` is 1 if the first event of every
+    hour falls on the same second of it. The busiest hour has ``peak_events``, on average
+    ``peak_gap_seconds`` apart. ``spread`` is the entropy of the events over the owners, which
+    unlike their number does not grow just because someone is busy.
     """
-    activity, angle, events = facts.activity(), F.hour("hour") * (tau / 24), F.col("count")
+    count, time = F.col("count"), F.col("created_at")
+    gap = F.try_divide(seconds_between("first", "last"), count - 1)
     rhythm = (
-        activity.groupBy("actor", hour_start("created_at").alias("hour"))
-        .count()
+        events.groupBy("actor", hour_start(time).alias("hour"))
+        .agg(F.count("*").alias("count"), F.min(time).alias("first"), F.max(time).alias("last"))
         .groupBy("actor")
         .agg(
-            F.sum(events).alias("event_count"),
+            F.sum(count).alias("event_count"),
             F.count("*").alias("active_hours"),
-            (1 - F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle)))).alias("sleeplessness"),
+            (1 - _concentration(F.hour("hour") / 24)).alias("sleeplessness"),
+            _concentration(seconds_between("hour", "first") / 3600).alias("regularity"),
+            F.max(count).alias("peak_events"),
+            F.max_by(gap, F.struct(count, "hour")).alias("peak_gap_seconds"),
         )
     )
-    entropy = F.abs(F.ln(F.sum(events)) - F.sum(events * F.ln(events)) / F.sum(events))
+    entropy = F.abs(F.ln(F.sum(count)) - F.sum(count * F.ln(count)) / F.sum(count))
     reach = (
-        activity.groupBy("actor", repository_owner("repo"))
+        events.groupBy("actor", repository_owner("repo"))
         .count()
         .groupBy("actor")
         .agg(F.count("*").alias("owners"), entropy.alias("spread"))
@@ -76,11 +100,44 @@ def account_habits(facts: Facts) -> DataFrame:
 def without_automation(facts: Facts) -> Facts:
     """The facts of the accounts that behave like people."""
     machines = materialize(detect_automation(facts).where("is_automated").select("actor"))
-    machines = broadcast_if_small(machines)
-    return Facts(*(rows.join(machines, "actor", "left_anti") for rows in facts))
+    return facts.without(broadcast_if_small(machines))
 
 
-def _excess(trait: Column, quartiles: Column) -> Column:
-    deviation = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
-    excess = F.greatest(trait - quartiles[1], F.lit(0))
-    return excess / F.greatest(deviation, F.lit(MIN_DEVIATION))
+def learn_from_reviews(events: DataFrame, reviews: DataFrame, cutoff: date) -> DataFrame:
+    """Each account's ``machine_probability``, learned from moderators' opinions before ``cutoff``.
+
+    ``earlier_opinion`` is the majority of those, and ``later_opinion`` that of the reviews from the
+    cutoff on, which the model never sees. Both are null without a majority.
+    """
+    vote, reviewed_on = F.col("automated").cast("int") * 2 - 1, F.col("reviewed_on")
+    periods = {"earlier_opinion": reviewed_on < cutoff, "later_opinion": reviewed_on >= cutoff}
+    majorities = ((F.nullifzero(F.sum(F.when(at, vote))) > 0).alias(n) for n, at in periods.items())
+    opinions = reviews.groupBy("actor").agg(*majorities)
+    accounts = materialize(weigh_accounts(events).join(opinions, "actor", "left"))
+    features = [F.asinh(F.greatest(name, F.lit(0.0))) for name in (*EVIDENCE, "automation_score")]
+    opinion = F.col("earlier_opinion")
+    probability = fit_probability(accounts.where(opinion.isNotNull()), features, opinion)
+    return accounts.select("actor", *EVIDENCE, probability.alias("machine_probability"), *periods)
+
+
+def _concentration(turns: Column) -> Column:
+    """Aggregate: 1 if all positions on a dial are the same, and 0 if they are spread evenly."""
+    return F.hypot(F.avg(F.sin(turns * tau)), F.avg(F.cos(turns * tau)))
+
+
+def _usual_habits(habits: DataFrame) -> DataFrame:
+    """One row: the population's medians, drawn towards the priors where there are few accounts."""
+    accounts = F.count("*")
+
+    def blended(learned: Column, prior: float) -> Column:
+        return (accounts * or_zero(learned) + PRIOR_ACCOUNTS * prior) / (accounts + PRIOR_ACCOUNTS)
+
+    sleeplessness = F.percentile_approx("sleeplessness", 0.5)
+    quartiles = F.percentile_approx("spread", [0.25, 0.5, 0.75])
+    spread_range = F.greatest(quartiles[2] - quartiles[0], F.lit(PRIOR_SPREAD_RANGE / 2))
+    usual = F.struct(
+        blended(sleeplessness, PRIOR_SLEEPLESSNESS).alias("sleeplessness"),
+        blended(quartiles[1], PRIOR_SPREAD).alias("spread"),
+        blended(spread_range, PRIOR_SPREAD_RANGE).alias("spread_range"),
+    )
+    return habits.agg(usual.alias("usual"))

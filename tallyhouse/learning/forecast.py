@@ -28,38 +28,48 @@ class Smoother(NamedTuple):
 
     decay: float
     discount: float
+    memory_weeks: int = MEMORY_WEEKS
 
     def forecast_sql(self, week: int) -> str:
         """The forecast of column ``week_<week>`` from those of the weeks before it."""
-        weights = [self.decay**age for age in range(MEMORY_WEEKS)]
+        weights = [self.decay**age for age in range(self.memory_weeks)]
         terms = " + ".join(f"{w}D * week_{week + 1 + age}" for age, w in enumerate(weights))
         return f"greatest(0D, ({terms}) / {sum(weights)}D - {self.discount}D)"
 
 
-def forecast_pushes(pushes: DataFrame, cutoff: date) -> DataFrame:
-    """Per repository known before ``cutoff``: last week's pushes, next week's and a forecast."""
-    history = materialize(_weekly_pushes(pushes, cutoff))
+def forecast_pushes(
+    pushes: DataFrame,
+    cutoff: date,
+    memory_weeks: int = MEMORY_WEEKS,
+    backtest_weeks: int = BACKTEST_WEEKS,
+) -> DataFrame:
+    """Per repository known before ``cutoff``: last week's pushes, next week's and a forecast.
+
+    A forecast weighs the ``memory_weeks`` before it. The smoother is chosen by its errors on the
+    last ``backtest_weeks`` before the cutoff. Older pushes only make a repository known.
+    """
+    history = materialize(_weekly_pushes(pushes, cutoff, memory_weeks + backtest_weeks))
     return history.selectExpr(
         "repo",
         "week_1 AS previous_pushes",
         "week_0 AS actual_pushes",
-        f"{fit_smoother(history).forecast_sql(0)} AS forecast",
+        f"{fit_smoother(history, memory_weeks, backtest_weeks).forecast_sql(0)} AS forecast",
     )
 
 
-def fit_smoother(history: DataFrame) -> Smoother:
+def fit_smoother(history: DataFrame, memory_weeks: int, backtest_weeks: int) -> Smoother:
     """The smoother with the least absolute error on the last known weeks; one pass tries all."""
-    candidates = [Smoother(*setting) for setting in product(DECAYS, DISCOUNTS)]
-    weeks = range(1, BACKTEST_WEEKS + 1)
+    candidates = [Smoother(*setting, memory_weeks) for setting in product(DECAYS, DISCOUNTS)]
+    weeks = range(1, backtest_weeks + 1)
     errors = [" + ".join(f"abs({c.forecast_sql(w)} - week_{w})" for w in weeks) for c in candidates]
     totals = history.selectExpr(*(f"coalesce(sum({error}), 0)" for error in errors)).first()
     return min(zip(totals, candidates, strict=True))[1]
 
 
-def _weekly_pushes(pushes: DataFrame, cutoff: date) -> DataFrame:
+def _weekly_pushes(pushes: DataFrame, cutoff: date, past_weeks: int) -> DataFrame:
     """``week_0`` starts at the cutoff, ``week_1`` is the week before, and so on."""
     week = F.col("week")
-    weeks = range(MEMORY_WEEKS + BACKTEST_WEEKS + 1)
+    weeks = range(past_weeks + 1)
     return (
         pushes.where(Days(last=cutoff + timedelta(6)).cover_time(F.col("created_at")))
         .withColumn("week", F.ceil(F.datediff(F.lit(cutoff), day_of("created_at")) / 7))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.learning.automation import detect_automation, without_automation
+from tallyhouse.learning.automation import detect_automation, learn_from_reviews, without_automation
 from tallyhouse.learning.forecast import forecast_pushes
 from tallyhouse.learning.placement import classify_placement
 from tallyhouse.learning.recommend import recommend
@@ -52,6 +52,14 @@ def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_automation(Dataset(spark, data_dir).facts)
 
 
+def classify_reported_accounts(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2015, 3, 16)
+) -> DataFrame:
+    """How likely each reported account is a machine, learned from moderators' earlier opinions."""
+    data = Dataset(spark, data_dir)
+    return learn_from_reviews(data.table("reported_events"), data.table("account_reviews"), cutoff)
+
+
 def human_repository_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository mart as it reads without the automated accounts."""
     return repository_stats(without_automation(Dataset(spark, data_dir).facts))

@@ -96,3 +96,9 @@ REPOSITORY_DAY = record(
 MEASUREMENT = record(reading_id=BIGINT, room_id=BIGINT, noted_date=STRING, temp=INT)
 
 READING = record(MEASUREMENT, out_in=STRING)
+
+REPORTED_EVENT = record(
+    event_id=BIGINT, created_at=TIME, actor=STRING, repo=STRING, event_type=STRING
+)
+
+ACCOUNT_REVIEW = record(review_id=BIGINT, actor=STRING, reviewed_on=DATE, automated=BOOLEAN)

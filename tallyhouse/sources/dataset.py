@@ -1,4 +1,4 @@
-"""A data folder: the seven input tables, each stored as ``<name>.parquet``."""
+"""A data folder: the input tables, each stored as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "published_user_days": schemas.USER_DAY,
     "published_repo_days": schemas.REPOSITORY_DAY,
     "sensor_readings": schemas.READING,
+    "reported_events": schemas.REPORTED_EVENT,
+    "account_reviews": schemas.ACCOUNT_REVIEW,
 }
 
 

@@ -141,4 +141,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         published_user_days=mart(ACTORS, "nnnt"),
         published_repo_days=mart(REPOS, "nntnnntnnt"),
         sensor_readings=[reading() for _ in range(700)],
+        reported_events=[(n, moment(), pick(ACTORS), pick(REPOS), pick(TYPES)) for n in range(90)],
+        account_reviews=[
+            (n, pick([*ACTORS, None]), pick([*DAYS, None]), pick([True, False, None]))
+            for n in range(30)
+        ],
     )

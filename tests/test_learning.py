@@ -1,7 +1,7 @@
 """The models against simple baselines, on data that they have not seen."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.learning import queries, recommend
-from tallyhouse.learning.automation import detect_automation, without_automation
+from tallyhouse.learning.automation import detect_automation, weigh_accounts, without_automation
 from tallyhouse.learning.forecast import forecast_pushes
 from tallyhouse.learning.placement import classify_placement
 from tallyhouse.learning.retention import predict_return
 from tallyhouse.learning.segments import segment_users
 from tallyhouse.periods import ONE_DAY, Days
 from tallyhouse.sources.dataset import Dataset
-from tests.building import at, day
+from tests.building import at, day, write_tables
 from tests.comparing import assert_rows
 
 CUTOFF = date(2015, 2, 15)
@@ -56,6 +56,7 @@ def test_recommendations_hit_far_more_often_than_popularity(spark, sample_dir, a
 
 def test_recommendations_equal_scoring_every_repository(build, monkeypatch):
     monkeypatch.setattr(recommend, "POSITIONS_PER_PAGE", 4)
+    monkeypatch.setattr(recommend, "READERS_PER_SHARD", 2)
     random = Random(6)
     repos = [f"{owner}/{number}" for owner in ("o", "p", "") for number in range(7)]
     links = {(f"a{random.randrange(15)}", random.choice(repos)) for _ in range(70)}
@@ -80,6 +81,20 @@ def test_recommendations_equal_scoring_every_repository(build, monkeypatch):
     assert_rows(recommend.recommend(build.facts(pushes), day(2), k=4), expected)
 
 
+def test_no_join_key_holds_all_readers_of_the_most_popular_repositories(build, monkeypatch):
+    largest, to_read = [], recommend._positions_to_read
+
+    def measure_and_read(*arguments):
+        positions = to_read(*arguments)
+        largest.extend(positions.groupBy("position", "shard").count().agg(F.max("count")).first())
+        return positions
+
+    monkeypatch.setattr(recommend, "_positions_to_read", measure_and_read)
+    pushes = [(at("10:00"), f"a{number}", f"o/{number % 30}", "", 1) for number in range(5000)]
+    assert recommend.recommend(build.facts(pushes), day(2)).count() == 50_000
+    assert largest[0] < 1.5 * recommend.READERS_PER_SHARD
+
+
 def test_return_probabilities_rank_well_and_ignore_the_future(spark, sample, activity):
     found = queries.predict_contributor_return(spark, sample.folder).toPandas().set_index("actor")
     earlier = activity[activity.event_date < CUTOFF]
@@ -161,3 +176,48 @@ def test_exactly_the_samples_machines_are_detected(sample, activity):
     assert {row.actor for row in accounts if row.is_automated} == machines != set()
     kept = without_automation(sample.facts).activity().count()
     assert kept == (~activity.actor.isin(machines)).sum()
+
+
+def planted_pushes() -> list[tuple]:
+    random, start = Random(8), at("00:00")
+    seconds = {
+        "burst": [4 * n for n in range(20_000)],
+        "nightly": [86_400 * n + 3 * 3600 for n in range(8)],
+        "sleepless": random.sample(range(50 * 86_400), 60),
+        "busy": [86_400 * (n // 40) + random.randrange(9 * 3600, 19 * 3600) for n in range(2000)],
+        "once": [0],
+    }
+    return [
+        (start + timedelta(seconds=second), actor, f"o/{second % 3}", "", 1)
+        for actor in seconds
+        for second in set(seconds[actor])
+    ]
+
+
+def test_any_one_extreme_trait_gives_a_machine_away_and_every_account_is_scored(build):
+    accounts = detect_automation(build.facts(planted_pushes())).collect()
+    assert {row.actor for row in accounts if not row.is_automated} == {"busy", "once"}
+    assert sum(row.automation_score >= 0 for row in accounts) == 5
+
+
+def test_the_repository_mart_without_machines(spark, tmp_path):
+    nightly = [(at("03:00", number), "job", "o/a", "", 50) for number in range(1, 9)]
+    pushes = [(at("10:00"), "ann", "o/a", "", 2), (at("11:20"), "bob", "o/a", "", None)]
+    requests = [
+        (at("03:00:01"), "job", "o/a", 9, "opened"),
+        (at("12:40"), "ann", "o/a", 3, "opened"),
+        (at("13:10"), "cy", "o/a", 2, "opened"),
+        (at("09:00", 2), "cy", "o/a", 2, "closed"),
+    ]
+    folder = write_tables(tmp_path, stored_pushes=nightly + pushes, stored_pull_requests=requests)
+    first = (day(1), "o/a", 2, 2, at("11:20"), 2, 2, 3, at("13:10"), None, None, None)
+    second = (day(2), "o/a", *[None] * 7, 1, 2, at("09:00", 2))
+    assert_rows(queries.human_repository_stats(spark, folder), [first, second])
+
+
+def test_machines_are_found_as_moderators_later_judged_them(spark, sample):
+    learned = queries.classify_reported_accounts(spark, sample.folder)
+    unaided = weigh_accounts(sample.table("reported_events")).select("actor", "is_automated")
+    found = learned.join(unaided, "actor").dropna(subset="later_opinion").toPandas()
+    assert (found.is_automated == found.later_opinion).mean() > 0.9
+    assert ((found.machine_probability > 0.5) == found.later_opinion).mean() > 0.93
