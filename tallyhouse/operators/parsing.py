@@ -8,6 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Standard JSON only, with numbers and strings of any length. The parser recurses, so the depth is
+# kept well within an executor's stack.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": "1500",
+}
+
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Set the column ``name`` to ``parsed`` through a generator, above which its filters stay."""
@@ -19,11 +29,15 @@ def with_json_object(rows: DataFrame, text: str, name: str, shape: DataType) ->
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     a list of itself and its own hash: only if it is exactly one value does the hash come second.
-    An object that repeats a member's name is ambiguous, and Spark takes it for invalid.
+
+    Of members with the same name the last counts. Spark has only a session setting for that, which
+    it reads when the query runs, so this turns it on and leaves it on. Spark's parser rejects
+    names of over 50,000 characters, and nesting beyond ``PARSER_OPTIONS``.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_intact = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    found = F.try_variant_get("_sealed", "$[0]", shape.simpleString())
-    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed))
+    is_intact = F.get("_sealed", 1).try_cast("long") == seal
+    found = F.try_variant_get(F.get("_sealed", 0), "$", shape.simpleString())
+    parsed = rows.withColumn("_sealed", F.from_json(sealed, "array<variant>", PARSER_OPTIONS))
     return parsed.withColumn(name, F.when(is_intact, found)).drop("_sealed")

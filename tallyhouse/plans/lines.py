@@ -12,10 +12,11 @@ from tallyhouse.functions.json_values import (
     is_blank,
     string_value,
 )
-from tallyhouse.functions.times import parse_event_time
+from tallyhouse.functions.times import hour_start, parse_event_time
 from tallyhouse.functions.values import branch_name, first_that_applies, list_length, text_or_empty
-from tallyhouse.operators.parsing import with_json_object
-from tallyhouse.plans.facts import FACT_TYPES
+from tallyhouse.operators.parsing import with_json_object, with_parsed
+from tallyhouse.periods import Hours
+from tallyhouse.plans.facts import FACT_TYPES, PUSH
 
 OK = "ok"
 
@@ -66,26 +67,61 @@ def is_mistyped(value: Column, typed_value: Column) -> Column:
     return ~has_no_value(value) & typed_value.isNull()
 
 
+def breaks_strict_rules() -> Column:
+    """The payload rules that tell a missing field from an explicit null.
+
+    A push may leave ``ref`` out but not null it, and a pull request may null ``action`` and
+    ``number`` but not leave them out.
+    """
+    payload = F.col("payload")
+    ref, commits = payload["ref"], payload["commits"]
+    bad_ref = ref.isNotNull() & string_value(ref).isNull()
+    bad_push = bad_ref | is_mistyped(commits, elements(commits))
+    bad_pull_request = payload["action"].isNull() | payload["number"].isNull()
+    return F.when(F.col("event_type") == PUSH.event_type, bad_push).otherwise(bad_pull_request)
+
+
 def line_events(lines: DataFrame) -> DataFrame:
     """A flat event and a ``verdict`` per line. Only a line that needs repair keeps its text."""
-    payload = F.col("payload")
-    typed = {name: read(payload[name]) for name, read in PAYLOAD_READERS.items()}
-    mistyped = F.greatest(*(is_mistyped(payload[name], F.col(name)) for name in typed))
-    return (
-        with_envelope(lines)
-        .withColumns(typed)
-        .withColumn("verdict", verdict(mistyped))
-        .select(
-            "event_type",
-            "created_at",
-            "actor",
-            "repo",
-            branch_name("ref").alias("ref"),
-            list_length("commits").alias("commit_count"),
-            F.col("number").alias("pr_number"),
-            "action",
-            "verdict",
-            "file_name",
-            F.when(~F.col("verdict").isin(HARMLESS_VERDICTS), F.col("line")).alias("line"),
-        )
+    judged = _with_payload(lines).withColumn("verdict", verdict(_any_mistyped(*PAYLOAD_READERS)))
+    faulty_line = F.when(~F.col("verdict").isin(HARMLESS_VERDICTS), F.col("line")).alias("line")
+    return judged.select(*_flat_event(), "verdict", "file_name", faulty_line)
+
+
+def strict_events(lines: DataFrame, hours: Hours) -> DataFrame:
+    """Like :func:`~tallyhouse.plans.events.events_in_hours`, for lines under the strict rules.
+
+    A pull request's ``action`` and ``number`` must also have their types. ``line_id`` is the seq.
+    """
+    is_push = F.col("event_type") == PUSH.event_type
+    is_bad = breaks_strict_rules() | (~is_push & _any_mistyped("action", "number"))
+    event = F.struct(
+        F.col("line_id").alias("seq"),
+        *_flat_event(),
+        (verdict(is_bad) != OK).alias("is_broken"),
+        hour_start("created_at").alias("hour_start"),
     )
+    events = with_parsed(_with_payload(lines), "event", event).select("event.*")
+    return events.where(F.col("event_type").isin(FACT_TYPES) & hours.cover(F.col("created_at")))
+
+
+def _with_payload(lines: DataFrame) -> DataFrame:
+    typed = {name: read(F.col("payload")[name]) for name, read in PAYLOAD_READERS.items()}
+    return with_envelope(lines).withColumns(typed)
+
+
+def _any_mistyped(*names: str) -> Column:
+    return F.greatest(*(is_mistyped(F.col("payload")[name], F.col(name)) for name in names))
+
+
+def _flat_event() -> list[Column | str]:
+    return [
+        "event_type",
+        "created_at",
+        "actor",
+        "repo",
+        branch_name("ref").alias("ref"),
+        list_length("commits").alias("commit_count"),
+        F.col("number").alias("pr_number"),
+        "action",
+    ]

@@ -3,25 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import elements, json_type, members, string_value
-from tallyhouse.plans.facts import PUSH
-from tallyhouse.plans.lines import is_mistyped, verdict, with_envelope, with_fields
+from tallyhouse.functions.json_values import json_type, members
+from tallyhouse.plans.lines import breaks_strict_rules, verdict, with_envelope, with_fields
 from tallyhouse.schemas import JSON_OBJECT
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` by its ``verdict`` under the strict rules.
-
-    These tell a missing field from an explicit null: a push may leave ``ref`` out but not null it,
-    and a pull request may null ``action`` and ``number`` but not leave them out.
-    """
-    payload = F.col("payload")
-    ref, commits = payload["ref"], payload["commits"]
-    bad_ref = ref.isNotNull() & string_value(ref).isNull()
-    bad_push = bad_ref | is_mistyped(commits, elements(commits))
-    bad_pull_request = payload["action"].isNull() | payload["number"].isNull()
-    is_push = F.col("event_type") == PUSH.event_type
-    strict = verdict(F.when(is_push, bad_push).otherwise(bad_pull_request))
+    """Replace each ``line`` by its ``verdict`` under the strict rules."""
+    strict = verdict(breaks_strict_rules())
     return with_envelope(lines).select(*lines.drop("line").columns, strict.alias("verdict"))
 
 

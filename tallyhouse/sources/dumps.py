@@ -1,12 +1,13 @@
 """Folders of JSON Lines dumps, read as (``file_name``, ``line``) rows.
 
 A dump is one text file, or a subfolder ``dump=_<name>`` of text files when it was too large for
-one writer.
+one writer. A name that no folder can have is replaced by its digest and listed in ``_long_names``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.folders import Folder
 from tallyhouse.schemas import STRING, record
 from tallyhouse.sources.source import ANY_FILE_AGE
 
@@ -14,13 +15,20 @@ TEXT_LINE = record(line=STRING)
 
 # Keeps Spark from taking a subfolder's name for a number, a date or a null.
 NAME_GUARD = "_"
+LONGEST_NAME = 80
+LONG_NAME = record(dump=STRING, long_name=STRING)
 
 
 def write_dumps(lines: DataFrame, folder: str) -> None:
     """Write the lines unchanged, as one dump per ``file_name``, into a new folder."""
-    dump = F.concat(F.lit(NAME_GUARD), F.url_encode("file_name")).alias("dump")
-    named = lines.select("line", dump).hint("rebalance", "dump")
+    encoded = F.concat(F.lit(NAME_GUARD), F.url_encode("file_name"))
+    is_long = F.length(encoded) > LONGEST_NAME
+    dump = F.when(is_long, F.concat(F.lit("x"), F.sha2("file_name", 256))).otherwise(encoded)
+    named = lines.select("line", dump.alias("dump")).hint("rebalance", "dump")
     named.write.partitionBy("dump").text(folder, lineSep="\n")
+    long_names = lines.where(is_long).select(dump, "file_name").toDF(*LONG_NAME.names)
+    if not long_names.isEmpty():
+        long_names.distinct().write.parquet(_long_names(lines.sparkSession, folder).path)
 
 
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,11 +40,18 @@ def stream_dumps(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _lines(spark.readStream.options(**ANY_FILE_AGE, **limit), folder)
 
 
+def _long_names(spark: SparkSession, folder: str) -> Folder:
+    return Folder(spark, folder) / "_long_names" / "all"
+
+
 def _lines(reader, folder: str) -> DataFrame:
     # Only a line feed ends a line; a carriage return is white space to JSON.
     lines = reader.schema(TEXT_LINE).text(folder, lineSep="\n")
     if "dump" in lines.columns:
         name = F.url_decode(F.substr("dump", F.lit(len(NAME_GUARD) + 1)))
+        if (listed := _long_names(lines.sparkSession, folder)).exists():
+            long_names = lines.sparkSession.read.schema(LONG_NAME).parquet(listed.path)
+            lines, name = lines.join(long_names, "dump", "left"), F.coalesce("long_name", name)
     else:
         # Spark reports a file's name as part of a URI, where a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

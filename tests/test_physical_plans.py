@@ -55,7 +55,7 @@ def test_the_band_reaches_the_scan_of_the_readings(data):
 
 
 def test_a_line_is_parsed_once(data):
-    assert executed_plan(lines.line_events(data.lines)).count("parseJson") == 1
+    assert executed_plan(lines.line_events(data.lines)).count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", REPORTS)
