@@ -7,16 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs import database_jobs
 from tallyhouse.jobs.catch_up import catch_up
 from tallyhouse.jobs.daily_marts import BOTH_MARTS, publish_marts
-from tallyhouse.jobs.database_load import load_into_database
+from tallyhouse.jobs.database_jobs import DatabaseWarehouse, TableNames
 from tallyhouse.jobs.export import export_in_time_order
 from tallyhouse.jobs.fact_tables import FactTables, partition_facts, read_facts
 from tallyhouse.jobs.file_load import load_dumps
-from tallyhouse.jobs.hourly_load import load_hours
+from tallyhouse.jobs.hourly_load import load_hours, load_strict_lines
 from tallyhouse.jobs.late_events import absorb_late_documents
+from tallyhouse.jobs.retention import erase_dormant
 from tallyhouse.jobs.sensor_refresh import refresh_sensor_tables
 from tallyhouse.periods import HISTORY_START, Days, Hours
 from tallyhouse.plans.events import FAILED
@@ -30,6 +32,7 @@ from tallyhouse.sources.source import read_readings
 from tallyhouse.streaming import Progress
 from tallyhouse.streaming.documents import ingest_documents
 from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse.tables import FILE_BYTES
 
 # The exit status of a load that finished but had to leave out some hours.
 SOME_HOURS_FAILED = 3
@@ -56,7 +59,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
     outcomes = (catch_up if args.resume else load_hours)(_source(args), warehouse, hours)
     if args.publish:
         publish_marts(read_facts(warehouse), warehouse, hours.days)
-    return 0 if outcomes.where(outcomes.status == FAILED).isEmpty() else SOME_HOURS_FAILED
+    return _exit_status(outcomes)
 
 
 def load_files(spark: SparkSession, args: Arguments) -> None:
@@ -64,11 +67,26 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
     load_dumps(args.folder, _warehouse(spark, args))
 
 
-def load_database(spark: SparkSession, args: Arguments) -> None:
-    """Upsert both kinds of fact into tables of a relational database."""
-    database = Database(**json.loads(args.connection.read_text()))
-    for kind in FACT_KINDS:
-        load_into_database(spark, _source(args), database, kind)
+def load_lines(spark: SparkSession, args: Arguments) -> int:
+    """Load hours of raw JSON lines under the strict payload rules."""
+    hours = Hours(args.start, args.end)
+    return _exit_status(load_strict_lines(_source(args), _warehouse(spark, args), hours))
+
+
+def load_database(spark: SparkSession, args: Arguments) -> int:
+    """Load hours of event documents into the fact tables of a relational database."""
+    hours = Hours(args.start, args.end)
+    return _exit_status(database_jobs.load_hours(_source(args), _database(spark, args), hours))
+
+
+def publish_database(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild days of both marts in a relational database from its fact tables."""
+    database_jobs.publish_marts(_database(spark, args), _days(args))
+
+
+def sensors_database(spark: SparkSession, args: Arguments) -> None:
+    """Refresh the cleaned readings and the extreme days in a relational database."""
+    database_jobs.refresh_sensor_tables(_database(spark, args))
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -79,7 +97,12 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the files that hourly loads have left in days of the fact tables."""
-    FactTables(_warehouse(spark, args)).compact(_days(args))
+    FactTables(_warehouse(spark, args)).compact(_days(args), args.file_bytes)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase dormant accounts from the facts and both marts."""
+    erase_dormant(_warehouse(spark, args), args.cutoff)
 
 
 def absorb_late(spark: SparkSession, args: Arguments) -> None:
@@ -122,6 +145,15 @@ def build_parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     target.add_argument("--name", help="prefix of the warehouse's namespaces")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--connection", type=Path, required=True, help='JSON file with a "url"')
+    database.add_argument("--table", action="append", default=[], metavar="ROLE=NAME")
+    hours = argparse.ArgumentParser(add_help=False)
+    hours.add_argument("--start", type=datetime.fromisoformat, default=HISTORY_START)
+    hours.add_argument("--end", type=datetime.fromisoformat, help="first hour not to load")
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date.fromisoformat, required=True, help="first day")
+    days.add_argument("--last", type=date.fromisoformat, help="last day; by default the first")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -136,22 +168,24 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--pushes", required=True)
     argument("--pull-requests", required=True)
 
-    argument = command(load, source, target)
-    argument("--start", type=datetime.fromisoformat, default=HISTORY_START, help="first hour")
-    argument("--end", type=datetime.fromisoformat, help="first hour not to load")
+    argument = command(load, source, target, hours)
     argument("--resume", action="store_true", help="keep a ledger and skip the hours it has done")
     argument("--publish", action="store_true", help="also publish the marts of these days")
 
     argument = command(load_files, target)
     argument("--folder", required=True, help="folder of the dump files")
 
-    argument = command(load_database, source)
-    argument("--connection", type=Path, required=True, help='JSON file: {"url", "properties"}')
+    command(load_lines, source, target, hours)
+    command(publish, target, days)
+    command(load_database, source, database, hours)
+    command(publish_database, database, days)
+    command(sensors_database, database)
+
+    argument = command(compact, target, days)
+    argument("--file-bytes", type=int, default=FILE_BYTES, help="size of file to aim at")
 
-    for job in (publish, compact):
-        argument = command(job, target)
-        argument("--first", type=date.fromisoformat, required=True, help="first day")
-        argument("--last", type=date.fromisoformat, help="last day; by default the first")
+    argument = command(erase, target)
+    argument("--cutoff", type=date.fromisoformat, required=True, help="keep all active since then")
 
     command(absorb_late, source, target)
 
@@ -161,7 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--publish", action="store_true", help="also keep both marts current")
 
     argument = command(export, source)
-    argument("--target", required=True, help="new folder for the files")
+    argument("--target", required=True, help="folder for the files")
 
     argument = command(sensors, source, target)
     argument("--placement-column", default="out_in", help="the column that says In or Out")
@@ -184,3 +218,12 @@ def _days(args: Arguments) -> Days:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
+
+
+def _database(spark: SparkSession, args: Arguments) -> DatabaseWarehouse:
+    names = TableNames(**dict(table.split("=", 1) for table in args.table))
+    return DatabaseWarehouse(spark, Database(**json.loads(args.connection.read_text())), names)
+
+
+def _exit_status(outcomes: DataFrame) -> int:
+    return 0 if outcomes.where(outcomes.status == FAILED).isEmpty() else SOME_HOURS_FAILED

@@ -47,6 +47,29 @@ LOAD_FACTS_INTO_DATABASE = plans.upserted(
     "stored_pull_requests", plans.pull_requests_of(plans.SOUND_EVENTS)
 )
 
+LOAD_STRICT_HOURS = f"""
+WITH taken AS (
+    SELECT *, event_type = 'PushEvent' AS is_push, date_trunc('hour', created_at) AS hour_start,
+           actor IS NOT NULL AND repo IS NOT NULL AND payload IS NOT NULL AND if(is_push,
+               coalesce(json_type(payload, '$.ref'), 'VARCHAR') = 'VARCHAR'
+               AND coalesce(json_type(payload, '$.commits'), 'NULL') IN ('NULL', 'ARRAY'),
+               json_type(payload, '$.action') IN ('NULL', 'VARCHAR')
+               AND (json_type(payload, '$.number') = 'NULL'
+                    OR json_type(payload, '$.number') IN ('BIGINT', 'UBIGINT')
+                       AND try_cast(payload ->> '$.number' AS INT) IS NOT NULL)) AS sound
+    FROM ({plans.LINE_ENVELOPES})
+    WHERE event_type IN ('PushEvent', 'PullRequestEvent') AND created_at >= '2015-01-01'),
+failed AS (SELECT DISTINCT event_type, hour_start FROM taken WHERE sound IS NOT true)
+SELECT event_type, 'loaded' AS status, created_at, actor, repo,
+       if(is_push, replace(coalesce(payload ->> '$.ref', ''), 'refs/heads/', ''), NULL) AS ref,
+       if(is_push, coalesce(json_array_length(payload, '$.commits'), 0), NULL)::INT AS commit_count,
+       if(is_push, NULL, try_cast(payload ->> '$.number' AS INT)) AS pr_number,
+       if(is_push, NULL, payload ->> '$.action') AS action
+FROM taken ANTI JOIN failed USING (event_type, hour_start)
+QUALIFY line_id = max(line_id) OVER (PARTITION BY event_type, created_at, actor, repo)
+UNION ALL BY NAME
+SELECT event_type, 'failed' AS status, hour_start AS created_at FROM failed"""
+
 EVENTS_TO_MARTS = plans.user_days_of(plans.facts_of(plans.WHOLE_HOUR_EVENTS))
 
 USER_ACTIVITY_MART = plans.USER_ACTIVITY
@@ -78,6 +101,16 @@ REFRESH_LATE_DAYS = _republished(
     f"event_date IN (SELECT created_at::DATE FROM ({plans.SOUND_EVENTS}))",
 )
 
+ERASE_DORMANT_ACCOUNTS = f"""
+WITH judged AS (
+    SELECT *, max(created_at) OVER (PARTITION BY actor) < '2015-02-01' AS dormant
+    FROM ({plans.STORED_FACTS})),
+losing AS (SELECT created_at::DATE AS event_date, repo FROM judged WHERE dormant)
+FROM published_repo_days ANTI JOIN losing USING (event_date, repo)
+UNION ALL
+FROM ({plans.repository_days_of("FROM judged WHERE NOT dormant")})
+SEMI JOIN losing USING (event_date, repo)"""
+
 PARTITION_FACT_TABLES = f"""
 SELECT event_type, created_at::DATE AS event_date, count(*) AS fact_rows,
        count(DISTINCT actor) AS actors, count(DISTINCT repo) AS repos,

@@ -1,15 +1,19 @@
 """Writing to both fact tables, and setting them up from unpartitioned ones."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.unions import union_tagged
-from tallyhouse.periods import ALL_DAYS, Days
+from tallyhouse.periods import ALL_DAYS, ONE_DAY, Days
 from tallyhouse.plans.facts import FACT_KINDS, FactKind, Facts
 from tallyhouse.runtime.parallel import map_together
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse.tables import FILE_BYTES
 
 
 class FactTables:
@@ -31,8 +35,14 @@ class FactTables:
 
         return Days.listed(frozenset().union(*map_together(self.spark, upsert_kind, self.tables)))
 
-    def compact(self, days: Days) -> None:
-        map_together(self.spark, lambda table: table.compact(days), self.tables.values())
+    def compact(self, days: Days, file_bytes: int = FILE_BYTES) -> None:
+        tables = self.tables.values()
+        map_together(self.spark, lambda table: table.compact(days, file_bytes), tables)
+
+    def file_counts(self, name: str) -> DataFrame:
+        """The number of data files per ``event_type`` and day, in a column of this name."""
+        parts = {kind.event_type: table.files() for kind, table in self.tables.items()}
+        return union_tagged("event_type", parts).drop("bytes").withColumnRenamed("files", name)
 
     def read(self, days: Days = ALL_DAYS) -> Facts:
         return Facts(*(self.tables[kind].read(days) for kind in FACT_KINDS))
@@ -44,6 +54,19 @@ def read_facts(warehouse: Warehouse) -> Facts:
     return Facts(*map_together(warehouse.spark, warehouse.read, tables))
 
 
+def compact_finished_days(
+    warehouse: Warehouse, cutoff: date, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Merge the files of the days before ``cutoff``, and report every day's rows and files."""
+    tables, day = FactTables(warehouse), ["event_type", "event_date"]
+    before = materialize(tables.file_counts("files_before"))
+    tables.compact(Days(last=cutoff - ONE_DAY), file_bytes)
+    hours = F.count_distinct(F.hour("created_at")).alias("loaded_hours")
+    dated = tables.read().tagged().withColumn("event_date", day_of("created_at"))
+    contents = dated.groupBy(*day).agg(F.count("*").alias("fact_rows"), hours)
+    return contents.join(before, day).join(tables.file_counts("files_after"), day)
+
+
 def partition_facts(source: Facts, warehouse: Warehouse) -> Facts:
     """Copy unpartitioned fact tables into the warehouse, day for day, and check the row counts."""
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.catch_up import catch_up
 from tallyhouse.jobs.daily_marts import load_and_publish, publish_day, publish_marts
-from tallyhouse.jobs.database_load import load_into_database
+from tallyhouse.jobs.database_jobs import DatabaseWarehouse, load_sound_documents
 from tallyhouse.jobs.export import export_in_time_order
 from tallyhouse.jobs.fact_tables import partition_facts, partition_profile, read_facts
 from tallyhouse.jobs.file_load import load_dumps
-from tallyhouse.jobs.hourly_load import load_hour, load_hours
+from tallyhouse.jobs.hourly_load import load_hour, load_hours, load_strict_lines
 from tallyhouse.jobs.late_events import absorb_late_documents
+from tallyhouse.jobs.retention import erase_dormant
 from tallyhouse.jobs.sensor_refresh import refresh_clean_readings, refresh_sensor_tables
 from tallyhouse.operators.unions import union_tagged
 from tallyhouse.periods import ALL_DAYS, ALL_HISTORY, Days, Hours
+from tallyhouse.plans.events import FAILED, LOADED
 from tallyhouse.plans.facts import PULL_REQUEST, PUSH, FactKind
 from tallyhouse.runtime.scratch import Scratch, fresh_path
 from tallyhouse.sources.database import Database
@@ -23,11 +25,10 @@ from tallyhouse.sources.dumps import write_dumps
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.layout import REPOSITORY_STATS, USER_ACTIVITY
 
-DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
-
 SCHEDULED_HOUR = datetime(2015, 2, 28, 15)
 SCHEDULED_DAY = date(2015, 2, 20)
 BACKFILL_DAYS = Days(date(2015, 2, 1), date(2015, 2, 28))
+RETENTION_CUTOFF = date(2015, 2, 1)
 
 
 def load_push_events(spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY) -> DataFrame:
@@ -79,13 +80,19 @@ def load_facts_into_database(
     Without ``database``, the JDBC URL in ``spark.tallyhouse.database.url`` is used. Without that
     too, an embedded database is made, which executors in other processes cannot reach.
     """
-    if database is None:
-        url = spark.conf.get(DATABASE_URL_SETTING, None)
-        database = Database(url) if url else Database.embedded(Scratch(spark, "database").folder)
     data = Dataset(spark, data_dir)
-    return load_into_database(
-        spark, data.history, database, PULL_REQUEST, initial_rows=data.pull_requests
-    )
+    warehouse = DatabaseWarehouse(spark, database or Database.of_session(spark))
+    return load_sound_documents(data.history, warehouse, PULL_REQUEST, data.pull_requests)
+
+
+def load_strict_hours(spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY) -> DataFrame:
+    """The facts loaded from the raw lines under the strict rules, and a row per failed hour."""
+    warehouse = Warehouse.fresh(spark)
+    outcomes = load_strict_lines(Dataset(spark, data_dir).source("event_lines"), warehouse, hours)
+    failed = outcomes.where(outcomes.status == FAILED).withColumnRenamed("hour_start", "created_at")
+    facts = read_facts(warehouse).tagged()
+    both = union_tagged("status", {LOADED: facts, FAILED: failed.drop("status")})
+    return both.select("event_type", "status", *facts.columns[1:])
 
 
 def events_to_marts(spark: SparkSession, data_dir: str, hours: Hours = ALL_HISTORY) -> DataFrame:
@@ -134,6 +141,15 @@ def refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return absorb_late_documents(data.history, warehouse)[USER_ACTIVITY]
 
 
+def erase_dormant_accounts(
+    spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF
+) -> DataFrame:
+    """The repository mart after the accounts without a fact since the cutoff were erased."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, data.facts.table_rows() | data.published_marts)
+    return erase_dormant(warehouse, cutoff)
+
+
 def partition_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each partition after the stored facts were moved into the warehouse."""
     facts = Dataset(spark, data_dir).facts

@@ -1,37 +1,22 @@
-"""Keyed tables in a relational database, reached over JDBC.
-
-Executors write a batch into a staging table in parallel. One transaction then moves it into the
-target, so a load that fails at any point leaves the target as it was.
-
-Databases disagree about equal text: some ignore case or trailing spaces. The primary key is
-therefore a SHA-256 digest of the key columns, which keeps keys apart exactly as Spark does.
-"""
+"""A relational database, reached over JDBC: its connection settings and its transactions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.keyed import require_not_null
 from tallyhouse.runtime.folders import Folder
+from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.runtime.session import is_single_machine
-from tallyhouse.schemas import BIGINT, DATE, INT, STRING, TIME
 
-DIGEST = "key_digest"
-DIGEST_TYPE = "CHAR(64)"
-TIME_TEXT_TYPE = "VARCHAR(32)"
-SQL_TYPES = {BIGINT: "BIGINT", DATE: "DATE", INT: "INTEGER", TIME: "TIMESTAMP"}
+URL_SETTING = "spark.tallyhouse.database.url"
 
-# The class of SQL states under which databases report a table that does not exist.
-UNKNOWN_NAME_STATES = "42"
+# The SQL states by which common databases report that a table or its schema does not exist.
+NO_SUCH_TABLE_STATES = {"42704", "42P01", "42S02", "42S03", "42S04", "42X05", "42Y07", "S0002"}
 
 
 @dataclass(frozen=True)
@@ -57,130 +42,49 @@ class Database:
         folder.spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(f"jdbc:derby:{path}/data;create=true", text_limit=32_672)
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Database:
+        """The one whose JDBC URL is in ``spark.tallyhouse.database.url``, or a new embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url) if url else cls.embedded(Scratch(spark, "database").folder)
+
     @property
     def text_type(self) -> str:
         return f"VARCHAR({self.text_limit})" if self.text_limit else "TEXT"
 
-
-class DatabaseTable:
-    """A table of ``schema`` with one row per ``key``. Names are plain, unquoted identifiers."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        database: Database,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-    ) -> None:
-        if not all(part.isascii() and part.isidentifier() for part in name.split(".")):
-            raise ValueError(f"{name!r} is not a plain table name")
-        self.spark = spark
-        self.database = database
-        self.name = name
-        self.schema = schema
-        self.key = key
-
-    def ensure(self, initial_rows: DataFrame | None = None) -> None:
-        """Create the table if it is absent, in one transaction with its initial rows."""
-        if self._exists(self.name):
-            return
-        columns = ", ".join(map(self._definition, self.schema))
-        create = f'CREATE TABLE {self.name} ("{DIGEST}" {DIGEST_TYPE} PRIMARY KEY, {columns})'
-        if initial_rows is None:
-            self._transact(create)
-        else:
-            with self._staged(initial_rows) as staging:
-                self._transact(create, self._insert_from(staging))
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert new keys and replace the rows of known ones. The batch has one row per key."""
-        with self._staged(batch) as staging:
-            self._transact(f'CREATE INDEX ix_{uuid4().hex} ON {staging} ("{DIGEST}")')
-            self._transact(
-                f'DELETE FROM {self.name} WHERE "{DIGEST}" IN (SELECT "{DIGEST}" FROM {staging})',
-                self._insert_from(staging),
-            )
-
-    def read(self) -> DataFrame:
-        """Scan the table in parallel. Ranges of the digest are even however skewed the keys are."""
-        selected = ", ".join(map(self._incoming, self.schema))
-        rows = self.spark.read.jdbc(
-            self.database.url,
-            f'(SELECT "{DIGEST}", {selected} FROM {self.name}) AS scanned',
-            predicates=_digest_ranges(self.database.connections),
-            properties={"fetchsize": "10000", **self.database.properties},
-        )
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = f"{self.name}_{uuid4().hex[:12]}"
-        outgoing = require_not_null(rows, self.key).select(*map(self._outgoing, self.schema))
-        digest = F.sha2(F.to_json(F.struct(*self.key)), 256).alias(DIGEST)
-        times = [f"{f.name} {TIME_TEXT_TYPE}" for f in self.schema if f.dataType == TIME]
-        writer = (
-            outgoing.select(digest, "*")
-            .repartition(self.database.connections, DIGEST)
-            .write.option("createTableColumnTypes", ", ".join([f"{DIGEST} {DIGEST_TYPE}", *times]))
-        )
-        try:
-            writer.jdbc(self.database.url, staging, properties=dict(self.database.properties))
-            yield staging
-        finally:
-            if self._exists(staging):
-                self._transact(f"DROP TABLE {staging}")
-
-    def _outgoing(self, column: StructField) -> Column:
-        """Times travel as text, because JDBC shifts timestamps by the JVM's time zone."""
-        value, limit = F.col(column.name), self.database.text_limit
-        if column.dataType == TIME:
-            value = value.cast("string")
-        elif column.dataType == STRING and limit:
-            too_long = F.length(F.encode(value, "UTF-16BE")) > 2 * limit
-            refusal = F.raise_error(f"{column.name} is longer than {limit} characters")
-            value = F.when(too_long, refusal).otherwise(value)
-        return value.alias(column.name)
-
-    def _incoming(self, column: StructField) -> str:
-        name = f'"{column.name}"'
-        return f"CAST({name} AS {TIME_TEXT_TYPE}) AS {name}" if column.dataType == TIME else name
-
-    def _definition(self, column: StructField) -> str:
-        constraint = " NOT NULL" if column.name in self.key else ""
-        return f'"{column.name}" {self._sql_type(column)}{constraint}'
-
-    def _insert_from(self, staging: str) -> str:
-        # A task that is retried after its commit stages its rows twice; hence DISTINCT.
-        values = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f)})' for f in self.schema)
-        return f'INSERT INTO {self.name} SELECT DISTINCT "{DIGEST}", {values} FROM {staging}'
-
-    def _sql_type(self, column: StructField) -> str:
-        return self.database.text_type if column.dataType == STRING else SQL_TYPES[column.dataType]
-
-    def _exists(self, table: str) -> bool:
-        try:
-            self._transact(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError as error:
-            if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_NAME_STATES):
-                return False
-            raise
-        return True
-
-    def _transact(self, *statements: str) -> None:
-        with self._connect() as connection:
+    def query(self, spark: SparkSession, sql: str, parts: list[str] | None = None) -> DataFrame:
+        """The rows of a query, read by one task for each of the conditions in ``parts``."""
+        properties = {"fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, f"({sql}) AS q", predicates=parts, properties=properties)
+
+    def columns_of(self, spark: SparkSession, table: str) -> list[str] | None:
+        """The names of a table's columns, or ``None`` if there is no such table."""
+        no_rows = f"SELECT * FROM {table} WHERE 1 = 0"
+        with self._connect(spark) as connection:
+            try:
+                found = connection.createStatement().executeQuery(no_rows)
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in NO_SUCH_TABLE_STATES:
+                    return None
+                raise
+            columns = found.getMetaData()
+            return [columns.getColumnName(n + 1) for n in range(columns.getColumnCount())]
+
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run all of the statements or none."""
+        with self._connect(spark) as connection:
             for statement in statements:
                 connection.createStatement().execute(statement)
             connection.commit()
 
     @contextmanager
-    def _connect(self):
-        java = self.spark._jvm.java
+    def _connect(self, spark: SparkSession) -> Iterator:
+        java = spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.database.properties.items():
+        for name, value in self.properties.items():
             properties.setProperty(name, value)
         try:
-            connection = java.sql.DriverManager.getConnection(self.database.url, properties)
+            connection = java.sql.DriverManager.getConnection(self.url, properties)
         except Py4JJavaError as error:
             # The original message repeats the URL.
             state = error.java_exception.getSQLState()
@@ -191,10 +95,3 @@ class DatabaseTable:
         finally:
             connection.rollback()
             connection.close()
-
-
-def _digest_ranges(count: int) -> list[str]:
-    """Conditions that cut all hexadecimal digests into ``count`` equal ranges."""
-    cuts = [f"{index * 0x10000 // count:04x}" for index in range(count)] + ["g"]
-    column = f'"{DIGEST}"'
-    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]

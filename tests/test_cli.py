@@ -1,13 +1,16 @@
 """The command line, from arguments to written tables."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallyhouse import cli, schemas
+from tallyhouse.jobs import export
+from tallyhouse.runtime.scratch import shared_folder
 from tallyhouse.warehouse import layout
-from tests.building import at, data_files, day, push
+from tests.building import at, data_files, day, push, stopped_at
 from tests.comparing import assert_rows
 
 
@@ -40,6 +43,17 @@ def test_every_way_of_loading_feeds_one_warehouse(run, build, warehouse, tmp_pat
     assert_rows(warehouse.read(layout.USER_ACTIVITY), mart)
 
 
+def test_raw_lines_are_loaded_strictly_and_dormant_accounts_erased(run, build, warehouse):
+    events = [push(0, at("10:00"), "gone"), push(0, at("10:00", 3)), push(0, at("11:00", 3))]
+    events += [push(0, at("10:00", 3), commits=0), push(0, at("11:30", 3), ref=None)]
+    rows = [(line_id, "dump.json", json.dumps(event)) for line_id, event in enumerate(events)]
+    lines = build.source(rows, schemas.EVENT_LINE)
+    assert run("load-lines", "--source", lines.path) == cli.SOME_HOURS_FAILED
+    assert run("erase", "--cutoff", "2015-01-02") == 0
+    stored = warehouse.read(layout.PUSH_EVENTS).select("created_at", "commit_count")
+    assert_rows(stored, [(at("10:00", 3), 0)])
+
+
 def test_the_sensor_job_reads_a_csv_log_with_its_own_column_name(run, warehouse, tmp_path):
     log = tmp_path / "log.csv"
     log.write_text("id,room,noted_date,temp,out/in\n1,1,01-01-2015 09:30,20,In\n")
@@ -55,11 +69,19 @@ def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(output).count() == 1
 
 
-def test_an_export_never_overwrites_an_earlier_one(spark, build, tmp_path):
+def test_a_stopped_export_is_redone_and_a_finished_one_is_kept(spark, build, tmp_path):
     source, target = build.source([push(1, at("10:00"))]), tmp_path / "export"
     words = ["export", "--source", source.path, "--target", str(target)]
-    assert cli.main(words, spark) == 0
-    written = data_files(target)
-    with pytest.raises(AnalysisException, match="already exists"):
+    (target / "PushEvent" / "_temporary").mkdir(parents=True)
+    shared = Path(urlparse(shared_folder(spark).path).path)
+    shared_before = set(shared.rglob("*"))
+    with stopped_at(export, "_number_files"):
         cli.main(words, spark)
-    assert data_files(target) == written != set()
+    assert cli.main(words, spark) == 0
+    written = {file: file.stat().st_mtime_ns for file in data_files(target)}
+
+    build.deliver(source, [push(2, at("11:00"))])
+    assert cli.main(words, spark) == 0
+    assert {file: file.stat().st_mtime_ns for file in data_files(target)} == written
+    assert spark.read.parquet(str(target / "PushEvent")).count() == 1
+    assert set(shared.rglob("*")) == shared_before

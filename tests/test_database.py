@@ -9,14 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyhouse import cli, schemas
+from tallyhouse.jobs import database_jobs
+from tallyhouse.jobs.database_jobs import DatabaseWarehouse, TableNames
 from tallyhouse.jobs.fact_tables import read_facts
+from tallyhouse.periods import Days
+from tallyhouse.plans.facts import PULL_REQUEST, PUSH
 from tallyhouse.runtime.folders import Folder
 from tallyhouse.sources import Source
-from tallyhouse.sources.database import Database, DatabaseTable
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.database_table import DatabaseTable
 from tallyhouse.sources.source import read_readings
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.layout import FACT_KEY
-from tests.building import at, pull_request, push
+from tests.building import at, day, pull_request, push
 from tests.comparing import assert_rows
 
 ACTORS = ["ann", "Ann", "ann ", "", "\u00e9", "e\u0301"]
@@ -85,3 +90,82 @@ def test_a_log_table_needs_only_date_temperature_and_placement(spark, build, dat
     log.write.jdbc(database.url, "temperatures")
     readings = read_readings(spark, Source("temperatures", "jdbc", {"url": database.url}), "out/in")
     assert_rows(readings, [(None, None, "1-1-2018", 20, "In")])
+
+
+def existing_table(spark, database: Database, name: str) -> DatabaseTable:
+    """A table as its owner made it: other column order, unquoted names and the real key."""
+    database.transact(
+        spark,
+        f"CREATE TABLE {name} (actor VARCHAR(99), repo VARCHAR(99), created_at TIMESTAMP, "
+        "action VARCHAR(99), pr_number INTEGER, PRIMARY KEY (created_at, actor, repo))",
+    )
+    return DatabaseTable(spark, database, name, schemas.PULL_REQUEST, FACT_KEY)
+
+
+def test_whole_hours_are_loaded_twice_into_an_existing_table(spark, build, database):
+    table = existing_table(spark, database, "used.requests")
+    stored = [(at("02:30", 67), actor, "o/a", 1, "opened") for actor in ("ann", "Ann", "")]
+    table.upsert(build.frame(stored, schemas.PULL_REQUEST))
+    replacing = pull_request(1, at("02:30", 67), action=None, number=None)
+    failing = [pull_request(2, at("04:00")), pull_request(3, at("04:59"), None)]
+    source = build.source([replacing, *failing, pull_request(4, at("05:00"), "ann ")])
+    warehouse = DatabaseWarehouse(spark, database, TableNames("used.pushes", table.name))
+    for _ in range(2):
+        outcomes = database_jobs.load_hours(source, warehouse)
+        assert_rows(outcomes.where("status = 'failed'").select("hour_start"), [(at("04:00"),)])
+        new = [(*stored[0][:3], None, None), (at("05:00"), "ann ", "o/a", 1, "opened")]
+        assert_rows(table.read(), new + stored[1:])
+    assert len(database.columns_of(spark, table.name)) == 5
+
+
+def test_keys_that_the_database_confuses_fail_and_are_not_merged(spark, build, database):
+    ignoring_case = "2;create=true;territory=en;collation=TERRITORY_BASED:PRIMARY"
+    lax = Database(database.url.replace(";create=true", ignoring_case), text_limit=99)
+    for where, row, refusal in [(lax, STORED[1], "keys apart"), (database, STORED[2], "duplicate")]:
+        table = existing_table(spark, where, "requests")
+        table.upsert(build.frame(STORED[:1], schemas.PULL_REQUEST))
+        with pytest.raises((ValueError, Py4JJavaError), match=refusal):
+            table.upsert(build.frame([row], schemas.PULL_REQUEST))
+        assert_rows(table.read(), STORED[:1])
+
+
+def test_only_a_missing_table_counts_as_absent(spark, database):
+    assert database.columns_of(spark, "nowhere.nothing") is None
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        database.columns_of(spark, "select")
+
+
+def test_days_change_in_both_marts_or_in_neither(spark, build, database):
+    names = TableNames(*(f"daily.{name}" for name in ("pushes", "requests", "users", "repos")))
+    warehouse = DatabaseWarehouse(spark, database, names)
+    facts = build.facts([(at("00:00", n), "ann", "o/a", "", 2) for n in (1, 3)])
+    warehouse.facts(PUSH).ensure(facts.pushes)
+    warehouse.facts(PULL_REQUEST).ensure()
+    users, repositories = map(warehouse.table, (layout.USER_ACTIVITY, layout.REPOSITORY_STATS))
+    published = [(day(number), "old", 9, None, None, None) for number in (1, 2, 3)]
+    users.ensure(build.frame(published, schemas.USER_DAY))
+    repositories.ensure()
+
+    database.transact(spark, "ALTER TABLE daily.repos ADD CONSTRAINT shut CHECK (1 = 0)")
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        database_jobs.publish_marts(warehouse, Days(day(1), day(2)))
+    assert_rows(users.read(), published)
+    tables = spark.read.jdbc(database.url, "SYS.SYSTABLES")
+    assert tables.where("TABLENAME RLIKE '^(USERS|REPOS)_'").isEmpty()
+
+    database.transact(spark, "ALTER TABLE daily.repos DROP CONSTRAINT daily.shut")
+    database_jobs.publish_marts(warehouse, Days(day(1), day(2)))
+    assert_rows(users.read(), [(day(1), "ann", 1, None, 2, at("00:00")), published[2]])
+    assert_rows(repositories.read(), [(day(1), "o/a", 1, 2, at("00:00"), 1, *[None] * 6)])
+
+
+def test_sensor_tables_are_replaced_with_their_repeats(spark, build, database):
+    warehouse = DatabaseWarehouse(spark, database)
+    log, quarantine = map(warehouse.readings, ("sensor_readings", "undated_readings"))
+    for number in (1, 2):
+        rows = [(-3, f"{number}-1-2015", "In")] * 2 + [(-3, "never", "In"), (-3, None, "In ")]
+        log.replace(build.frame([*rows, (None, None, None)], log.schema))
+        tables = database_jobs.refresh_sensor_tables(warehouse)
+    assert_rows(tables[layout.CLEAN_READINGS], [(day(2), "2-1-2015", -3)] * 2)
+    assert_rows(tables[layout.EXTREME_DAYS], [(day(2), "min_temp_day"), (day(2), "max_temp_day")])
+    assert_rows(quarantine.read(), [(-3, "never", "In")])
