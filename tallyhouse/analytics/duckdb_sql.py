@@ -60,7 +60,7 @@ SELECT week_start, count(*) FILTER (week_start = first_week) AS new,
        count(first_week) - new - retained AS returned, count(was_active) - retained AS lost
 FROM weeks FULL JOIN (SELECT actor, week_start + 7 AS week_start, true AS was_active FROM weeks)
      USING (actor, week_start)
-GROUP BY 1 HAVING count(first_week) > 0"""
+GROUP BY 1 HAVING week_start <= (SELECT max(week_start) FROM weeks)"""
 
 ACTIVITY_STREAKS = f"""
 WITH days AS (SELECT DISTINCT actor, event_date FROM {_ACTIVITY}),
@@ -112,10 +112,17 @@ SELECT repo, pr_number,
 FROM {_STATE_CHANGES} GROUP BY repo, pr_number"""
 
 PULL_REQUEST_SURVIVAL = f"""
-WITH watched AS (
+WITH lives AS (
+    SELECT min(created_at) FILTER (action = 'opened') AS opened_at,
+           min(created_at) FILTER (stays_closed) AS closed_at
+    FROM (SELECT *, bool_and(action = 'closed') OVER (
+              PARTITION BY repo, pr_number ORDER BY created_at DESC, actor DESC) AS stays_closed
+          FROM {_STATE_CHANGES})
+    GROUP BY repo, pr_number),
+watched AS (
     SELECT closed_at, {_seconds("opened_at", "until")} // 86400 AS days
     FROM (SELECT *, coalesce(closed_at, (SELECT max(created_at) FROM stored_pull_requests)) AS until
-          FROM ({PULL_REQUEST_LIFECYCLE}))
+          FROM lives)
     WHERE until >= opened_at)
 SELECT days_open, count(*) AS waiting, count(closed_at) FILTER (days = days_open) AS closed,
        product(1 - closed / waiting) OVER (ORDER BY days_open) AS still_open
@@ -222,6 +229,24 @@ SELECT repo, sum(n)::BIGINT AS pushes, count(*) AS contributors, arg_min(actor,
        max(n) / sum(n) AS top_share, min(place) FILTER (2 * so_far >= total) AS actors_for_half
 FROM ranked GROUP BY repo"""
 
+CONTRIBUTION_FUNNEL = f"""
+WITH watched AS (
+    SELECT *, min(created_at) FILTER (event_type = 'WatchEvent')
+              OVER (PARTITION BY repo, actor) AS watch
+    FROM ({plans.EVENTS}) WHERE actor IS NOT NULL AND repo IS NOT NULL),
+forked AS (
+    SELECT *, min(created_at) FILTER (event_type = 'ForkEvent' AND created_at >= watch)
+              OVER (PARTITION BY repo, actor) AS fork
+    FROM watched WHERE watch IS NOT NULL),
+journeys AS (
+    SELECT repo, watch, fork, min(created_at) FILTER (
+               event_type = 'PullRequestEvent' AND action = 'opened' AND created_at >= fork
+           ) AS opening
+    FROM forked GROUP BY repo, actor, watch, fork)
+SELECT repo, count(watch) AS watchers, count(fork) AS forkers, count(opening) AS openers,
+       {percentile(_seconds("watch", "opening"), 50)} AS median_seconds
+FROM journeys GROUP BY repo"""
+
 TRIMMED_PUSH_SIZES = f"""
 WITH sizes AS (SELECT repo, commit_count AS size FROM stored_pushes WHERE commit_count IS NOT NULL),
 bands AS (

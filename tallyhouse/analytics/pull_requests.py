@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, minutes, seconds_between, time_literal
-from tallyhouse.functions.values import min_where, or_zero
+from tallyhouse.functions.values import max_where, min_where, or_zero
 from tallyhouse.functions.windows import rows_so_far
 from tallyhouse.operators.joins import attach_scalars
 from tallyhouse.operators.ordered import running_totals
@@ -62,8 +62,9 @@ def survival(pull_requests: DataFrame) -> DataFrame:
     """The share of pull requests ``still_open`` after each number of days, by Kaplan and Meier.
 
     The mean time to close looks too good, as it leaves out the slowest: those not closed yet.
-    Here they count as ``waiting`` for as long as the table has watched them. The running sums
-    see one row per number of days.
+    Here they count as ``waiting`` for as long as the table has watched them. The wait runs from
+    the first opening to the closing that no reopening undoes. The running sums see one row per
+    number of days.
     """
     table_end = pull_requests.agg(F.max("created_at").alias("table_end"))
     watched = seconds_between("opened_at", F.coalesce("closed_at", "table_end"))
@@ -71,8 +72,7 @@ def survival(pull_requests: DataFrame) -> DataFrame:
     # A running product as a sum of logarithms. A factor of 0 can only be the last one.
     product = F.exp(F.sum(F.ln(1 - closed / waiting)).over(rows_so_far([], "days_open")))
     return (
-        attach_scalars(lifecycles(pull_requests), table_end)
-        .where(watched >= 0)
+        attach_scalars(_lives(pull_requests), table_end)
         .groupBy(F.floor(watched / ONE_DAY.total_seconds()).alias("days_open"))
         .agg(F.count("*").alias("waiting"), F.count("closed_at").alias("closed"))
         .withColumn("waiting", F.sum(waiting).over(rows_so_far([], F.desc("days_open"))))
@@ -138,5 +138,21 @@ def _waits(pull_requests: DataFrame) -> DataFrame:
     )
 
 
+def _lives(pull_requests: DataFrame) -> DataFrame:
+    """Each pull request's first opening, and its first closing after it was last (re)opened."""
+    action, when_and_who = F.col("action"), F.struct("created_at", "actor")
+    pull_request = Window.partitionBy(*PULL_REQUEST_KEY)
+    return (
+        state_changes(pull_requests)
+        .withColumn("last_opening", max_where(action != CLOSED, when_and_who).over(pull_request))
+        .groupBy(*PULL_REQUEST_KEY)
+        .agg(
+            min_where(action == OPENED, "created_at").alias("opened_at"),
+            min_where(when_and_who > F.col("last_opening"), "created_at").alias("closed_at"),
+        )
+        .where(F.isnotnull("opened_at"))
+    )
+
+
 def _last_action() -> Column:
     return F.max_by("action", F.struct("created_at", "actor"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import pull_requests, pushes, repositories, rooms, users
+from tallyhouse.analytics import funnel, pull_requests, pushes, repositories, rooms, users
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -96,6 +96,11 @@ def contributor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.concentration(Dataset(spark, data_dir).pushes)
 
 
+def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a repository's watchers fork it and then open a pull request, and how soon."""
+    return funnel.funnel(Dataset(spark, data_dir).slim_documents)
+
+
 def trimmed_push_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's typical push size, with bulk imports trimmed away."""
     return pushes.trimmed_sizes(Dataset(spark, data_dir).pushes)

@@ -69,9 +69,10 @@ def weekly_cohorts(facts: Facts) -> DataFrame:
 
 
 def weekly_movements(facts: Facts) -> DataFrame:
-    """Each active week's users as new, retained from the week before or back after a pause.
+    """Each week's users as new, retained from the week before or back after a pause.
 
-    ``lost`` counts those of the week before who are missing.
+    ``lost`` counts those of the week before who are missing, also in a week when nobody came.
+    Only the week after the end of the data is left out, since nobody is known to be lost in it.
     """
     by_week = Window.partitionBy("actor").orderBy("week")
     pause = F.datediff("week", F.lag("week").over(by_week))
@@ -80,13 +81,14 @@ def weekly_movements(facts: Facts) -> DataFrame:
     departure = F.when(~F.lead("week").over(by_week).eqNullSafe(next_week), "lost")
     moves = F.stack(F.lit(2), "week", "arrival", next_week, "departure").alias("week_start", "move")
     counts = (F.count_if(F.col("move") == move).alias(move) for move in MOVES)
+    last_week = facts.activity().agg(week_start(F.max("created_at"))).scalar()
     return (
         _active_weeks(facts)
         .withColumns({"arrival": arrival, "departure": departure})
         .select(moves)
         .groupBy("week_start")
         .agg(*counts)
-        .where("new + retained + returned > 0")
+        .where(F.col("week_start") <= last_week)
     )
 
 

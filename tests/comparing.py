@@ -45,11 +45,16 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types, strict=True))
-        wanted = sorted(expected.fetchall(), key=_exact_part_first)
+        assert_close_rows(frame, expected.fetchall(), data_dir)
+
+
+def assert_close_rows(frame: DataFrame, expected, label: str = "") -> None:
+    """Like :func:`assert_rows`, but doubles may differ in the last digits."""
+    wanted = sorted(expected, key=_exact_part_first)
     found = sorted(map(tuple, frame.collect()), key=_exact_part_first)
-    assert len(found) == len(wanted), data_dir
+    assert len(found) == len(wanted), label
     for found_row, wanted_row in zip(found, wanted, strict=True):
-        assert all(map(_same, found_row, wanted_row)), f"{data_dir}: {found_row} != {wanted_row}"
+        assert all(map(_same, found_row, wanted_row)), f"{label}: {found_row} != {wanted_row}"
 
 
 def _exact_part_first(row: tuple) -> tuple:
