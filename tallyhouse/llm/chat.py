@@ -2,7 +2,9 @@
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,10 +39,14 @@ class ChatTemplate:
         return self.begin, self.role_mark, self.text_mark, self.end, *self.reserved
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._openers(), r"$1\\")
+        # A plain search is many times cheaper than the pattern, and most texts need no more.
+        has_end = [text.contains(control[1:]) for control in self.controls]
+        escaped = F.regexp_replace(text, self._openers(), r"$1\\")
+        return F.when(reduce(or_, has_end), escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._openers() + r"\\", "$1")
+        unescaped = F.regexp_replace(text, self._openers() + r"\\", "$1")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation, as they were."""
@@ -73,7 +79,7 @@ def format_conversations(
 
     It has ``conv_id``, ``branch``, ``branch_score``, ``formatted`` and ``loss_spans``: the
     ``start`` from 0 and ``length``, in code points, of every text of a learned role. A null role or
-    text is an empty one. Texts take no part in finding the paths.
+    text is an empty one.
     """
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(template.role_mark), role, F.lit(template.text_mark))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.frames import Steps
+from tallyhouse.operators.skew import split_by_key_size
+from tallyhouse.operators.unions import union_padded
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -35,11 +37,11 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     # Decimals add up to the same value in any order, which keeps ties stable.
     score = F.col("score").try_cast("decimal(28, 9)").alias("score")
-    content = F.max(F.struct(score, "parent_id", "role", "text")).alias("content")
-    distinct = messages.groupBy(_node("message_id").alias("node")).agg(content)
+    keyed = messages.withColumns({"node": _node("message_id"), "version": _version()})
+    choice = F.max(F.struct(score, "parent_id", "version")).alias("choice")
     with Steps(messages.sparkSession, "reply-trees") as steps:
-        nodes = steps.keep(distinct.select("node", "content.*"))
-        paths = steps.keep(_paths(nodes, steps).join(nodes.select("node", "score"), "node"))
+        nodes = steps.keep(keyed.groupBy("node").agg(choice).select("node", "choice.*"))
+        paths = steps.keep(_paths(nodes, steps).join(nodes.drop("parent_id"), "node"))
         order = (F.desc_nulls_last("branch_score"), F.desc("length"), "start")
         rank = F.row_number().over(Window.partitionBy("start.conv_id").orderBy(*order))
         ranked = (
@@ -49,11 +51,36 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         )
         chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
         turn = (F.col("length") - 1 - F.col("distance")).alias("turn")
-        return steps.result(
-            paths.join(chosen, "start")
-            .join(nodes.select("node", "node.*", "role", "text"), "node")
-            .select("conv_id", "branch", "branch_score", turn, "message_id", "role", "text")
-        )
+        on_branch = paths.join(chosen, "start")
+        places = steps.result(on_branch.select("node", "version", "branch", "branch_score", turn))
+    return _with_contents(places, keyed)
+
+
+def _with_contents(places: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each place its role and text, in one shuffle that also gathers the conversations.
+
+    A large tree first loses the messages that are on no chosen branch, so no task gets all of it.
+    """
+    key = ["node", "version"]
+    contents = split_by_key_size(
+        "conv_id",
+        messages.select("conv_id", *key, F.struct("role", "text").alias("content")),
+        plain=lambda rows: rows,
+        spread=lambda rows: rows.join(places, key, "left_semi").distinct(),
+    )
+    sides = places.withColumn("conv_id", F.col("node.conv_id")), contents
+    content = F.first("content", ignorenulls=True).over(Window.partitionBy("conv_id", *key))
+    return (
+        union_padded(*(side.repartition("conv_id") for side in sides))
+        .withColumn("content", content)
+        .where(F.isnotnull("branch"))
+        .select("conv_id", "branch", "branch_score", "turn", "node.message_id", "content.*")
+    )
+
+
+def _version() -> Column:
+    """Tells apart the rows that share an id, so that texts take no part in finding the paths."""
+    return F.xxhash64(F.isnull("role"), "role", "text")
 
 
 def _node(message_id: str, conv_id: str = "conv_id") -> Column:

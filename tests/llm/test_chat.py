@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import ChatTemplate, format_conversations, read_back_digests
 from tallyhouse.llm.reply_trees import best_branches, chain_turns
-from tests.comparing import assert_rows
+from tallyhouse.operators import skew
+from tests.comparing import assert_rows, executed_plan
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
 
@@ -40,7 +41,8 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(build):
     assert (row.branch, row.branch_score) == (1, 0.7)
 
 
-def test_all_paths_of_random_trees_are_found_and_ranked(build):
+def test_all_paths_of_small_and_large_trees_are_found_and_ranked(build, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     random, messages, expected = Random(2), [], {}
     for conv_id, size in enumerate([1, 2, 3, 9, 40, 70]):
         parents = [None, *(max(0, node - random.choice([1, 1, 1, 3])) for node in range(1, size))]
@@ -87,6 +89,12 @@ def test_odd_turns_are_read_back_from_the_formatted_text(build):
     assert_rows(found, [(-7, *digests), (None, *digests), (3, *lone)])
 
 
+def test_chained_turns_are_formatted_in_the_shuffle_that_chains_them(build):
+    turns = build.frame([(conv_id, 0, "user", "hi") for conv_id in range(50)], TURNS)
+    # The other exchange carries only the ids on the chosen branches.
+    assert executed_plan(format_conversations(chain_turns(turns))).count("Exchange") == 2
+
+
 def test_no_messages_give_no_conversations(build):
     assert_rows(format_conversations(chain_turns(build.frame([], TURNS))), [])
 
