@@ -32,7 +32,9 @@ RESIDENT, CORE_RESIDENT, GUEST, CORE_GUEST = range(4)
 MEETINGS = [*((RESIDENT, kind) for kind in range(4)), (CORE_RESIDENT, GUEST)]
 CELL = ["label", "dimensions", "cell"]
 
-CENTROIDS_RANGE = (8, 4096)
+CENTROIDS_RANGE = (4, 4096)
+# Cells are verified in waves, so that about two copies of each vector are on disk at a time.
+PROBES_PER_WAVE = 4
 # The most vector components that are collected as a sample or broadcast as centres.
 MAX_VALUES = 8_000_000
 # Small, because every vector of a slice gets a distance to each centroid or query.
@@ -72,7 +74,7 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
     """
     ids = embeddings.select(F.col("vec_id").cast("long"))
     with Steps(embeddings.sparkSession, "embeddings") as steps:
-        findings = steps.keep(_findings(steps.keep(_usable(embeddings)), search, steps))
+        findings = _findings(steps.keep(_usable(embeddings)), search, steps)
         links = findings.where(F.col("vec_id") != F.col("other")).select("vec_id", "other")
         classes = components(links, steps).withColumnRenamed("node", "vec_id")
         counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
@@ -110,11 +112,18 @@ def _findings(vectors: DataFrame, search: Search, steps: Steps) -> DataFrame:
         return [matrix_to_lists(index.nearest_cells(unit_vectors(lists, index.dimensions), probes))]
 
     indexed = add_columns(vectors, traverse, ["embedding"], "cells array<int>", VECTOR_SLICE_BYTES)
-    members = _cell_members(steps.keep(indexed), search, steps)
+    indexed = steps.keep(indexed)
+    cores = steps.keep(_cores(indexed, search, steps))
+    members = _cell_members(indexed, cores, steps)
     tiles = deal_into_tiles(members, CELL, "vec_id", MEETINGS, search.block_rows, steps)
-    verify = partial(_verify_tile, search.threshold)
-    compared = map_tiles(tiles, [*CELL, "tile"], ["role", "vec_id", "embedding"], verify, schema)
-    return compared.union(_core_findings(members))
+
+    keys, inputs = [*CELL, "tile"], ["role", "vec_id", "embedding"]
+    verify, waves = partial(_verify_tile, search.threshold), math.ceil(probes / PROBES_PER_WAVE)
+    findings = steps.keep(_core_findings(cores))
+    for wave in range(waves):
+        due = tiles.where(F.pmod(F.xxhash64(*CELL), F.lit(waves)) == wave)
+        findings = findings.union(steps.keep(map_tiles(due, keys, inputs, verify, schema)))
+    return findings
 
 
 def _fit(vectors: DataFrame, rows: int, dimensions: int, search: Search) -> tuple[MultiIndex, int]:
@@ -153,7 +162,7 @@ def _lot(search: Search) -> Column:
 
 def _without_copies(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """One point per cell of 24 random planes. Copies would draw centroids and be cut apart."""
-    sides = points @ random.normal(size=(points.shape[1], 24)) > 0
+    sides = (points - points.mean(axis=0)) @ random.normal(size=(points.shape[1], 24)) > 0
     return points[np.unique(sides @ 2 ** np.arange(24), return_index=True)[1]]
 
 
@@ -189,12 +198,18 @@ def _steps_to_neighbours(
     return np.bincount(steps.to_numpy(), pairs.to_numpy())
 
 
-def _cell_members(indexed: DataFrame, search: Search, steps: Steps) -> DataFrame:
-    """Every vector in each cell that it enters, with its ``kind`` and the cell's ``centre_id``."""
+def _visits(indexed: DataFrame) -> DataFrame:
+    """Every vector in each ``cell`` that it enters, and whether it ``is_resident`` there."""
     home = F.col("cells")[0]
+    entered = indexed.withColumn("cell", F.explode("cells")).where(F.col("cell") >= home)
+    return entered.withColumn("is_resident", F.col("cell") == home)
+
+
+def _cores(indexed: DataFrame, search: Search, steps: Steps) -> DataFrame:
+    """The visits that belong to the core of a crowded cell, with that core's ``centre_id``."""
     resident = F.struct(F.col("vec_id").alias("centre_id"), F.col("embedding").alias("centre"))
     centres = steps.keep(
-        indexed.withColumn("cell", home)
+        indexed.withColumn("cell", F.col("cells")[0])
         .groupBy(*CELL)
         .agg(F.count("*").alias("n"), F.min_by(resident, _lot(search)).alias("drawn"))
         .where(F.col("n") > search.block_rows)
@@ -203,16 +218,24 @@ def _cell_members(indexed: DataFrame, search: Search, steps: Steps) -> DataFrame
     widest = centres.agg(F.max("dimensions")).first()[0] or 1
     # The margin keeps rounding errors from admitting a vector to the core.
     core_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-9
-    in_core = F.isnotnull("centre") & _cosine("embedding", "centre").between(core_cosine, 1 + 1e-9)
-    kind = F.when(F.col("cell") == home, F.when(in_core, CORE_RESIDENT).otherwise(RESIDENT))
-    kind = kind.otherwise(F.when(in_core, CORE_GUEST).otherwise(GUEST))
     return (
-        indexed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
-        .join(broadcast_if_small(centres, MAX_VALUES // widest), CELL, "left")
-        .select(*CELL, "vec_id", "embedding", "centre_id", kind.alias("kind"))
+        _visits(indexed)
+        .join(broadcast_if_small(centres, MAX_VALUES // widest), CELL)
+        .where(_cosine("embedding", "centre").between(core_cosine, 1 + 1e-9))
+        .select(*CELL, "vec_id", "is_resident", "centre_id")
     )
 
 
+def _cell_members(indexed: DataFrame, cores: DataFrame, steps: Steps) -> DataFrame:
+    """The visits with their ``kind``."""
+    core_cells = steps.keep(cores.groupBy("vec_id").agg(F.collect_list("cell").alias("core_cells")))
+    in_core = F.array_contains("core_cells", F.col("cell"))
+    kind = F.when(F.col("is_resident"), F.when(in_core, CORE_RESIDENT).otherwise(RESIDENT))
+    kind = kind.otherwise(F.when(in_core, CORE_GUEST).otherwise(GUEST))
+    marked = indexed.join(broadcast_if_small(core_cells), "vec_id", "left")
+    return _visits(marked).select(*CELL, "vec_id", "embedding", kind.alias("kind"))
+
+
 def _cosine(one: str, other: str) -> Column:
     """Null for vectors so small that their squares lose precision."""
 
@@ -226,14 +249,13 @@ def _cosine(one: str, other: str) -> Column:
     return dot(one, other) / (length(one) * length(other))
 
 
-def _core_findings(members: DataFrame) -> DataFrame:
+def _core_findings(cores: DataFrame) -> DataFrame:
     """A core's resident is linked with the whole core, and a guest with its residents."""
-    is_resident = F.col("kind") == CORE_RESIDENT
-    core = members.where(F.col("kind").isin(CORE_RESIDENT, CORE_GUEST)).drop("embedding")
-    residents = F.count_if(is_resident).alias("residents")
-    sizes = core.groupBy(*CELL).agg(F.count("*").alias("all"), residents)
-    n_links = F.when(is_resident, F.col("all") - 1).otherwise(F.col("residents"))
-    return lookup_join(core, sizes, CELL).select("vec_id", n_links, "centre_id")
+    residents = F.count_if("is_resident").alias("residents")
+    sizes = cores.groupBy(*CELL).agg(F.count("*").alias("all"), residents)
+    n_links = F.when(F.col("is_resident"), F.col("all") - 1).otherwise(F.col("residents"))
+    counted = lookup_join(cores, sizes, CELL)
+    return counted.select("vec_id", n_links.alias("n_links"), F.col("centre_id").alias("other"))
 
 
 def _verify_tile(threshold: float, roles: pa.Array, ids: pa.Array, lists: pa.ListArray):
