@@ -5,13 +5,14 @@ path. The cascade is built over all keys of the corpus, so its answers for them
 pages are judged where they lie. A host with a third of all pages costs nothing extra.
 """
 
+import json
 import math
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import Cascade, build_cascade
@@ -43,8 +44,7 @@ def judge_urls(
     applied in several passes, so that what the tasks receive stays bounded.
     """
     listed = _usable(rules)
-    shapes = listed.groupBy("verdict", F.size(F.split("host", r"\.")), F.length("path")).count()
-    shapes = sorted(shapes.collect())
+    shapes = listed.groupBy("verdict", *_shape()).count().collect()
     passes = math.ceil(sum(shape["count"] for shape in shapes) / rules_per_cascade)
 
     url, matches = F.coalesce(F.col("url").cast("string"), F.lit("")), unused_name(pages, "matches")
@@ -55,7 +55,7 @@ def judge_urls(
             matches: F.array().cast("array<string>"),
         }
     )
-    keys = F.array(*(_url_key(verdict, labels, chars) for verdict, labels, chars, _ in shapes))
+    keys = _url_keys(shapes)
     for number in range(passes):
         judged = materialize(judged) if number else judged
         part = listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number).select("key")
@@ -77,10 +77,22 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
     return F.concat(verdict, F.lit(" "), host, path)
 
 
-def _url_key(verdict: str, host_labels: int, path_chars: int) -> Column:
-    """The key that a rule of this shape must have to fit the URL."""
-    host = F.substring_index("host", ".", -host_labels)
-    return _key(F.lit(verdict), host, F.substring("path", 1, path_chars))
+def _shape() -> tuple[Column, Column]:
+    """The lengths of ``host`` and ``path``. However long a list is, it has few such shapes."""
+    return F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars")
+
+
+def _url_keys(shapes: list[Row]) -> Column:
+    """For each shape that is short enough, the key that such a rule must have to fit the URL."""
+    listed = F.lit(json.dumps([shape.asDict() for shape in shapes]))
+    listed = F.from_json(listed, "array<struct<verdict string, labels int, chars int>>")
+    labels, chars = _shape()
+
+    def key(shape: Column) -> Column:
+        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels)
+        return _key(shape.verdict, host, F.left("path", shape.chars))
+
+    return F.transform(F.filter(listed, lambda s: (s.chars <= chars) & (s.labels <= labels)), key)
 
 
 def _usable(rules: DataFrame) -> DataFrame:
