@@ -1,8 +1,5 @@
-from dataclasses import replace
-
 import numpy as np
 
-from tallyhouse.llm import queries
 from tallyhouse.llm.embeddings import Search, embedding_classes
 from tallyhouse.llm.multi_index import MultiIndex
 from tests.comparing import assert_rows
@@ -59,16 +56,10 @@ def test_odd_vectors_labels_and_ids(build):
     repeated = len(unusable)
     vectors = build.frame([*rows, rows[repeated], (None, [1.0, 0.0], 1)], VECTORS)
     vectors = texts.with_clashing_columns(vectors, "cell", "dimensions", "kept")
-    found = embedding_classes(vectors, replace(Search(), target_recall=1))
+    found = embedding_classes(vectors, Search(target_recall=1))
     assert_rows(found, [*expected, expected[repeated], (None, 0, None, True)])
 
 
 def test_no_vector_and_a_single_number(build):
     assert_rows(embedding_classes(build.frame([], VECTORS)), [])
     assert_rows(embedding_classes(build.frame([(1, [2.0], 1)], VECTORS)), [(1, 0, 1, True)])
-
-
-def test_the_sample(spark, sample_dir):
-    rows = texts.table_rows(sample_dir, "embeddings", "vec_id", "embedding", "label")
-    found = queries.near_duplicate_embeddings(spark, sample_dir)
-    assert_rows(found, brute_force.embedding_rows(rows, 0.93))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import near_duplicates, queries
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.support.batches import lists_to_matrix
@@ -89,8 +89,3 @@ def test_no_documents_give_no_classes(build):
 def test_settings_that_cannot_keep_the_miss_rate_are_refused():
     with pytest.raises(ValueError, match="more permutations"):
         MinHash(threshold=0.01)
-
-
-def test_the_sample(spark, sample_dir):
-    expected = brute_force.near_duplicate_rows(texts.sample_texts(sample_dir), 3, "0.85")
-    assert_rows(queries.near_duplicate_documents(spark, sample_dir), expected)

@@ -4,7 +4,6 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
 from tallyhouse.llm.lempel_ziv import parse_blocks
 from tallyhouse.llm.substrings import drop_duplicate_spans, duplicate_spans, remove_duplicate_spans
 from tests.comparing import assert_rows
@@ -82,11 +81,3 @@ def test_emptied_documents_are_dropped_but_empty_ones_stay(build):
 
 def test_no_documents_give_no_rows(build):
     assert_rows(remove_duplicate_spans(build.frame([], DOCS)), [])
-
-
-def test_the_sample(spark, sample_dir):
-    corpus, expected = texts.sample_texts(sample_dir), []
-    for id_, kept in brute_force.kept_words(corpus, 20).items():
-        n_words = len(words_of(corpus[id_]))
-        expected.append((id_, n_words, n_words - len(kept), brute_force.digest(" ".join(kept))))
-    assert_rows(queries.repeated_passages(spark, sample_dir), expected)

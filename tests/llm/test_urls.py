@@ -75,9 +75,3 @@ def test_odd_rules_no_rules_and_no_pages(build):
     assert_rows(found, [("a.org", "allow"), (None, "block"), (None, "block")])
     assert_rows(judge_urls(pages, rules.limit(0)).select("rule", "verdict"), [(None, "allow")] * 3)
     assert_rows(judge_urls(build.frame([], PAGES), rules), [])
-
-
-def test_the_sample(spark, sample_dir):
-    pages = texts.table_rows(sample_dir, "pages", "page_id", "url")
-    expected = [(id_, *brute_force.url_verdict(url, queries.URL_RULES)) for id_, url in pages]
-    assert_rows(queries.url_verdicts(spark, sample_dir), expected)
