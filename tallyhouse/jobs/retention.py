@@ -1,5 +1,6 @@
 """The retention rule: erasing dormant accounts from the facts and the marts."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from tallyhouse.runtime.scratch import Scratch
 from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.tables import DailyTable
 
+log = logging.getLogger(__name__)
+
 
 def dormant_accounts(facts: Facts, cutoff: date) -> DataFrame:
     """The actors whose facts were all created before the cutoff day."""
@@ -53,4 +56,7 @@ def erase_dormant(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
         run_together(spark, correct_repositories, lambda: erase_from(users))
         map_together(spark, erase_from, tables.tables.values())
+    for table in (*tables.tables.values(), users):
+        for copy in table.leftover_copies():
+            log.warning("a killed job left %s, which may hold erased rows; remove it", copy.path)
     return repositories.read()

@@ -267,6 +267,10 @@ class DailyTable(Table):
     def is_settled(self) -> bool:
         return not self._unsettled_copies()
 
+    def leftover_copies(self) -> list[Folder]:
+        """The safety copies of killed writers. Removing them is left to the table's owner."""
+        return self._safety_folder().children()
+
     def recover(self) -> None:
         """Put back the days that a writer was replacing when its process was killed."""
         for copy in self._unsettled_copies():
@@ -315,7 +319,7 @@ class DailyTable(Table):
                 raise RuntimeError("spark.sql.files.maxRecordsPerFile splits the merged files")
 
     def _unsettled_copies(self) -> list[Folder]:
-        copies = self._safety_folder().children()
+        copies = self.leftover_copies()
         return [c for c in copies if c.is_marked("COMPLETE") and not c.is_marked("SETTLED")]
 
     @contextmanager
