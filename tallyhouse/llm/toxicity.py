@@ -27,7 +27,7 @@ from tallyhouse.llm.classifier_chain import (
     fit_chain,
     predict_chain,
 )
-from tallyhouse.llm.support.arrays import differs_from_previous, owners
+from tallyhouse.llm.support.arrays import owners
 from tallyhouse.llm.support.batches import add_columns, from_lists, map_slices, to_lists
 from tallyhouse.llm.support.frames import Steps, identified, lowest_lots, named, unused_name
 from tallyhouse.llm.support.words import between, eight_bytes_at, flat_bytes, surrounded

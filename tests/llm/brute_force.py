@@ -71,13 +71,6 @@ def repeated_positions(texts: dict, window: int) -> dict:
     return repeated
 
 
-def kept_words(texts: dict, window: int) -> dict:
-    return {
-        id_: [word for place, word in enumerate(words_of(texts[id_])) if place not in removed]
-        for id_, removed in repeated_positions(texts, window).items()
-    }
-
-
 def quality_measurements(text: str | None) -> tuple:
     words, text = words_of(text), text or ""
     lines = [line for line in text.split("\n") if words_of(line)]
