@@ -215,20 +215,15 @@ class DailyTable(Table):
         batch = self._conform(batch)
         touched, in_key_range = self._extent(batch)
         shared = touched.only & self.days()
-        rewritten = Days.listed(touched.only - shared)
+        changed = set()
         if shared:
-            with Scratch(self.spark, "upsert") as scratch:
-                stored = self.read(Days.listed(shared)).where(in_key_range)
-                meeting = batch.where(Days.listed(shared).cover(day))
-                changes = scratch.keep(changes_by_key(stored, meeting, key, version, keep_newer))
-                replaces = dict(changes.groupBy(day).agg(F.bool_or("replaces")).collect())
-                if extended := {changed for changed in replaces if not replaces[changed]}:
-                    self._add_files(changes.where(Days.listed(extended).cover(day)))
-                    self.spark.catalog.refreshTable(self.name)
-            rewritten = Days.listed(rewritten.only | (replaces.keys() - extended))
+            stored = self.read(Days.listed(shared)).where(in_key_range)
+            meeting = batch.where(Days.listed(shared).cover(day))
+            changed = self._append_new(changes_by_key(stored, meeting, key, version, keep_newer))
 
+        rewritten = Days.listed(touched.only - shared | changed)
         batch = batch.where(rewritten.cover(day))
-        if rewritten.only & shared:
+        if changed:
             with self._safety_copy(self.read(rewritten)) as stored:
                 self.overwrite(merge_by_key(stored, batch, key, version, keep_newer))
         elif rewritten.only:
@@ -297,6 +292,15 @@ class DailyTable(Table):
         low, high = (F.lit(text).cast(leading.dataType) for text in texts)
         return Days.listed(set(days)), F.col(leading.name).between(low, high)
 
+    def _append_new(self, changes: DataFrame) -> set[date]:
+        """Append the changes of the days that only gain keys, and return the other changed days."""
+        day = F.col(self.partition)
+        replaces = dict(changes.groupBy(day).agg(F.bool_or("replaces")).collect())
+        if extended := {found for found in replaces if not replaces[found]}:
+            self._add_files(changes.where(Days.listed(extended).cover(day)))
+            self.spark.catalog.refreshTable(self.name)
+        return replaces.keys() - extended
+
     def _merge_files(self, counts: dict[date, int]) -> None:
         """Rewrite each day as so many files, one per task, checking its rows before and after."""
         days, day = Days.listed(set(counts)), F.col(self.partition)
