@@ -1,7 +1,8 @@
 """Byte-level BPE by batched merge rounds.
 
 The distinct pieces of a batch of texts lie in one flat array of symbols. In each round, every piece
-merges its lowest-ranking pair, and the ranks of new pairs are found by binary search.
+merges its lowest-ranking pair, and the ranks of new pairs are found by binary search. A piece far
+longer than any token, such as a gene sequence, merges in many places at once.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_tokens: np.ndarray
+    # Symbols further apart than this never end in the same token.
+    longest_token: int
 
     @classmethod
     def from_file(cls, path: str, match_special: bool = True) -> Vocabulary:
@@ -61,6 +64,7 @@ class Vocabulary:
         listed = file["model"]["merges"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
+        _check_ordered(merges, len(spellings))
         keys = _pair_keys(merges[:, 0], merges[:, 1])
         order = np.argsort(keys)
         return cls(
@@ -70,6 +74,7 @@ class Vocabulary:
             np.append(keys[order], np.iinfo(np.int64).max),
             np.append(order, NO_MERGE).astype(np.int32),
             merges[:, 2].copy(),
+            max(map(len, spellings)),
         )
 
     @property
@@ -118,7 +123,10 @@ class Vocabulary:
             leaving = np.flatnonzero(~stays)
             finished[places[leaving]] = symbols[leaving]
 
-            merging = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if lengths.max() > 3 * self.longest_token:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, self.longest_token))
+            due = np.flatnonzero((ranks == lowest) & (ranks != NO_MERGE))
+            merging = _without_overlaps(due, ranks)
             symbols[merging] = self.merged_tokens[ranks[merging]]
             ranks[merging], stays[merging + 1] = MERGED_AWAY, False
             staying = np.flatnonzero(stays)
@@ -182,10 +190,23 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of neighbouring pairs, as in a run of one letter, every second one from the left."""
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank in a stretch of at least ``reach`` pairs to either side.
+
+    A pair of that rank is sure to merge. Only a token that grows from a lower rank could take one
+    of its symbols first, and no token is long enough to get there.
+    """
+    own = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    return np.repeat(np.minimum.reduce([own[:-2], own[1:-1], own[2:]]), reach)[: len(ranks)]
+
+
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of neighbouring pairs, as in a run of one letter, every second one from the left.
+
+    A run whose first pair is not among ``pairs`` waits, since its start may still move.
+    """
     run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-    return pairs[(pairs - run_starts) & 1 == 0]
+    return pairs[((pairs - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[pairs])]
 
 
 def _byte_letters() -> list[str]:
@@ -207,3 +228,11 @@ def _check_supported(file: dict) -> None:
         or any(token.get(option) for token in file["added_tokens"] for option in token_options)
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
+
+
+def _check_ordered(merges: np.ndarray, tokens: int) -> None:
+    """Many pairs may merge in one round only if no merge makes a pair of a lower rank."""
+    ranks, made_at = np.arange(len(merges)), np.full(tokens, -1)
+    np.maximum.at(made_at, merges[:, 2], ranks)
+    if (made_at[merges[:, :2]] >= ranks[:, None]).any():
+        raise ValueError("every merge must come after the merges that make its two tokens")

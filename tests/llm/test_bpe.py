@@ -1,8 +1,12 @@
 """Encoding and decoding against the ``tokenizers`` library."""
 
+import json
 import os
 from itertools import pairwise
+from pathlib import Path
 from random import Random
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from tests.comparing import assert_rows
 from tests.llm import texts
@@ -35,6 +39,15 @@ def expected_ids(batch: list) -> list[list[int]]:
     return [LIBRARY.encode(text or "", add_special_tokens=False).ids for text in batch]
 
 
+def tokenizer_with(merges: list[tuple[str, str]], folder: Path) -> str:
+    """The path of a tokenizer that has the 256 bytes and just these merges."""
+    file = json.loads(Path(PATH).read_text(encoding="utf-8"))
+    tokens = [*map(LIBRARY.id_to_token, range(256)), *map("".join, merges)]
+    file["model"] |= {"vocab": {token: id_ for id_, token in enumerate(tokens)}, "merges": merges}
+    (folder / "tokenizer.json").write_text(json.dumps(file | {"added_tokens": []}))
+    return str(folder / "tokenizer.json")
+
+
 @settings(max_examples=400, deadline=None)
 @given(TEXTS)
 def test_any_text_is_encoded_like_the_library_does(batch):
@@ -55,6 +68,34 @@ def test_long_runs_long_words_and_every_token_of_the_vocabulary():
     assert encode(batch) == expected_ids(batch)
 
 
+def test_a_huge_word_takes_far_fewer_rounds_than_it_has_ranks():
+    batch = ["".join(Random(7).choices(ascii_lowercase, k=200_000))]
+    with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as rounds:
+        (ids,) = encode(batch)
+    assert [ids] == expected_ids(batch)
+    assert rounds.call_count < len(set(ids)) / 10
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_merges_in_many_places_at_once_keep_the_order_of_ranks(seed, tmp_path):
+    random, tokens, merges = Random(seed), [*"abc"], []
+    while len(merges) < 14:
+        pair = tuple(random.choices(tokens, k=2))
+        if len(token := "".join(pair)) <= 4 and token not in tokens:
+            tokens.append(token)
+            merges.append(pair)
+    runs = [token * count for token in tokens for count in (1, 1, 2, 3, 16, 41)]
+    batch = ["".join(random.choices(runs, k=30)) for _ in range(100)]
+    path = tokenizer_with(merges, tmp_path)
+    expected = Tokenizer.from_file(path).encode_batch(batch, add_special_tokens=False)
+    assert encode(batch, Vocabulary.from_file(path)) == [encoded.ids for encoded in expected]
+
+
+def test_merges_out_of_order_are_refused(tmp_path):
+    with pytest.raises(ValueError, match="every merge"):
+        Vocabulary.from_file(tokenizer_with([("ab", "a"), ("a", "b")], tmp_path))
+
+
 def test_special_tokens_can_be_taken_as_ordinary_text():
     plain = Vocabulary.from_file(PATH, match_special=False)
     assert encode(["<|endoftext|>"]) == [[50256]]
