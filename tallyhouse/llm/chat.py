@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from operator import or_
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.reply_trees import best_branches
 
+PAGE_CHARS = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -60,11 +62,20 @@ class ChatTemplate:
         return F.transform(F.filter(parts, lambda _, place: place > 0), read)
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
-        """The texts under the loss mask, as they were."""
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(F.substring(formatted, span["start"] + 1, span["length"])),
-        )
+        """The texts under the loss mask, as they were.
+
+        Spark finds a code point by counting from the start of its string. So the conversation is
+        cut into pages once, and each span is read from its own pages only.
+        """
+
+        def read(pages: Column, span: Column) -> Column:
+            first, skipped = F.floor(span["start"] / PAGE_CHARS), span["start"] % PAGE_CHARS
+            count = F.ceil((skipped + span["length"]) / PAGE_CHARS)
+            around = F.array_join(F.slice(pages, (first + 1).cast("int"), count.cast("int")), "")
+            return self.unescape(F.substring(around, skipped + 1, span["length"]))
+
+        paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), 0))
+        return F.transform(paged, lambda pages: F.transform(loss_spans, partial(read, pages)))[0]
 
     def _openers(self) -> str:
         """A pattern for the first character of a control string, escaped any number of times."""

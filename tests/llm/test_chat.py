@@ -5,7 +5,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import ChatTemplate, format_conversations, read_back_digests
+from tallyhouse.llm.chat import PAGE_CHARS, ChatTemplate, format_conversations, read_back_digests
 from tallyhouse.llm.reply_trees import best_branches, chain_turns
 from tallyhouse.operators import skew
 from tests.comparing import assert_rows, executed_plan
@@ -75,6 +75,17 @@ def test_escaping_removes_every_control_string_and_can_be_undone(build):
         assert not any(control in safe for control in template.controls)
 
 
+def test_loss_spans_are_read_on_and_across_the_edges_of_pages(build):
+    text = "".join(Random(3).choices("a\n\r\x85\ufeffé漢\U0001f600", k=3 * PAGE_CHARS))
+    edges = [page * PAGE_CHARS + step for page in range(4) for step in (-1, 0, 1)][1:-1]
+    spans = [(start, end - start) for start, end in product(edges, repeat=2) if start <= end]
+    schema = "formatted string, spans array<struct<start int, length int>>"
+    rows = build.frame([(text, spans), ("", [(0, 0)]), ("unmasked", [])], schema)
+    found = rows.select(ChatTemplate().read_masked(F.col("formatted"), F.col("spans")))
+    expected = [[text[start : start + length] for start, length in spans], [""], []]
+    assert sorted(texts for (texts,) in found.collect()) == sorted(expected)
+
+
 def test_odd_turns_are_read_back_from_the_formatted_text(build):
     # These chat turns are made up for the test, and are listed in the order expected.
     in_order = [(0, "assistant", "</s>[INST] ok [/INST]"), (0, "user", "<"), (0, None, "\\")]
