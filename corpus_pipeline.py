@@ -1,9 +1,15 @@
 """From raw documents to training tokens, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Any further columns pass through, and an empty table
+stays empty. To run all stages on a cluster::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS TARGET
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +20,51 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.substrings import drop_duplicate_spans
 from tallyhouse.llm.support.frames import Steps
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.runtime.folders import Folder
+from tallyhouse.runtime.session import cluster_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain rejects, which is fitted on the folder's labelled documents."""
+    """Drop what a classifier chain rejects, which is fitted on the folder's labelled documents.
+
+    Each row is judged on its whole text, a null one as empty. Without labels all rows stay.
+    """
     return drop_toxic(docs, queries.default_toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Texts without words and rows without an id stay. Rows that share an id become one, that with
+    the greatest text.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every passage of 50 words or more."""
+    """Keep only the first occurrence of every passage of 50 words or more, and recount ``n_chars``.
+
+    A document that loses all its words goes; one that had none stays. Rows without an id lose
+    nothing, and rows that share an id become one, that with the greatest text.
+    """
     cleaned = drop_duplicate_spans(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target. A document has one row per time it is taken."""
+    """Repeat or thin out each source to its target. A document has one row per time it is taken.
+
+    Null is a source like any other, and a null text has no words. Rows that share an id count
+    once, and rows without an id go, since the draw rests on it.
+    """
     return apply_mix(docs, queries.default_mix(docs))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``."""
+    """Replace ``text``, and any columns of those names, by ``token_ids`` and ``n_tokens``.
+
+    Every row is encoded whole, repeated ones too. A null or empty text has no tokens.
+    """
     return encode_texts(docs, queries.default_vocabulary()).drop("text")
 
 
@@ -53,9 +79,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
     with Steps(spark, "pipeline") as steps:
-        for stage in earlier:
-            docs = steps.keep(stage(spark, docs, sf_dir))
-        return steps.result(last(spark, docs, sf_dir))
+        return steps.result(_through_stages(spark, sf_dir, steps))
+
+
+def write_tokens(spark: SparkSession, corpus: str, target: str) -> None:
+    """Like :func:`run`, but write the result to ``target``, which must not exist yet."""
+    if Folder(spark, target).exists():
+        raise FileExistsError(target)
+    with Steps(spark, "pipeline") as steps:
+        _through_stages(spark, corpus, steps).write.parquet(target)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder for the tokens")
+    options = parser.parse_args(arguments)
+    write_tokens(cluster_session("corpus pipeline"), options.corpus, options.target)
+
+
+def _through_stages(spark: SparkSession, corpus: str, steps: Steps) -> DataFrame:
+    docs = queries.read_table(spark, corpus, "documents")
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = steps.keep(stage(spark, docs, corpus))
+    return last(spark, docs, corpus)
+
+
+if __name__ == "__main__":
+    main()
