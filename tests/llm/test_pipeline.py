@@ -9,7 +9,7 @@ from tallyhouse.llm.bpe import decode_tokens
 from tallyhouse.runtime.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm import texts
-from tests.llm.texts import edited, prose
+from tests.llm.texts import ODD_TEXTS, edited, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,6 +60,29 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, write_c
     texts.assert_clashing_columns_survive(tokens)
 
 
+def test_each_stage_has_a_defined_result_for_odd_rows(spark, write_corpus):
+    random = Random(15)
+    long, passage = (" ".join(prose(random, size, 10**6)) for size in (60_000, 60))
+    single = [*enumerate([*ODD_TEXTS[:3], long, passage]), (6, "twice"), (7, "b greater")]
+    copy, without_id = (5, passage), [(None, passage), (None, passage), (None, None)]
+    every = [*single, copy, *without_id, (6, "twice"), (7, "a lesser")]
+    folder = write_corpus([(*row, None, None, None) for row in every], [(None, 1), (3, None)])
+    docs = texts.with_clashing_columns(queries.read_table(spark, folder, "documents"))
+
+    *results, tokens = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    expected = [every, single + without_id, single + without_id, [*single, copy]]
+    for result, rows in zip(results, expected, strict=True):
+        assert result.dtypes == docs.dtypes
+        assert_rows(result.select("doc_id", "text"), rows)
+    decoded = decode_tokens(tokens, queries.default_vocabulary()).select("doc_id", "decoded")
+    assert_rows(decoded, [(id_, text or "") for id_, text in every])
+
+
+def test_an_existing_target_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_tokens(spark, f"{tmp_path}/absent", str(tmp_path))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, write_corpus):
     result = corpus_pipeline.run(spark, write_corpus([], []))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
