@@ -7,7 +7,10 @@ far as they deserve on new text.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 import numpy as np
 
@@ -30,18 +33,62 @@ class Features:
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return np.bincount(self.rows, self.values * weights.take(self.columns), self.shape[0])
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
+        return np.bincount(self.columns, self.values * row_weights.take(self.rows), self.shape[1])
 
     def column_squares(self) -> np.ndarray:
         return np.bincount(self.columns, self.values**2, self.shape[1])
 
-    def only(self, entries: np.ndarray) -> Features:
+    def of_rows(self, wanted: np.ndarray) -> Features:
+        return self._only(wanted[self.rows])
+
+    def of_columns(self, wanted: np.ndarray) -> Features:
+        return self._only(wanted[self.columns])
+
+    def apply_each(self, functions: Sequence[Callable]) -> list:
+        return [function(FeatureBlocks([self], self.shape[1])) for function in functions]
+
+    def _only(self, entries: np.ndarray) -> Features:
         return Features(self.rows[entries], self.columns[entries], self.values[entries], self.shape)
 
 
+@dataclass(frozen=True)
+class FeatureBlocks:
+    """Matrices of ``width`` columns, one below the other. Products take one block at a time."""
+
+    blocks: list[Features]
+    width: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.empty(0), *(block.times(weights) for block in self.blocks)])
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        sums = (block.column_sums(own) for block, own in self._with_rows(row_weights))
+        return sum(sums, np.zeros(self.width))
+
+    def column_squares(self) -> np.ndarray:
+        return sum((block.column_squares() for block in self.blocks), np.zeros(self.width))
+
+    def of_rows(self, wanted: np.ndarray) -> FeatureBlocks:
+        blocks = [block.of_rows(own) for block, own in self._with_rows(wanted)]
+        return FeatureBlocks(blocks, self.width)
+
+    def of_columns(self, wanted: np.ndarray) -> FeatureBlocks:
+        return FeatureBlocks([block.of_columns(wanted) for block in self.blocks], self.width)
+
+    def _with_rows(self, values: np.ndarray) -> Iterator[tuple[Features, np.ndarray]]:
+        for block in self.blocks:
+            yield block, values[: block.shape[0]]
+            values = values[block.shape[0] :]
+
+
+class FeatureSource(Protocol):
+    def apply_each(self, functions: Sequence[Callable]) -> list:
+        """The result of each function for the :class:`FeatureBlocks`, wherever those lie."""
+
+
 @dataclass(frozen=True)
 class Link:
     """One category's weights: of the features, and of a constant and the earlier categories."""
@@ -49,7 +96,7 @@ class Link:
     features: np.ndarray
     context: np.ndarray
 
-    def predict(self, features: Features, context: np.ndarray) -> np.ndarray:
+    def predict(self, features: Features | FeatureBlocks, context: np.ndarray) -> np.ndarray:
         return _sigmoid(features.times(self.features) + context @ self.context)
 
 
@@ -62,17 +109,20 @@ def predict_chain(links: list[Link], features: Features) -> np.ndarray:
 
 
 def fit_chain(
-    features: Features, labels: np.ndarray, folds: np.ndarray
+    features: FeatureSource, labels: np.ndarray, folds: np.ndarray
 ) -> tuple[list[Link], np.ndarray]:
     """A link per column of ``labels`` (1, 0 or NaN), and every row's out-of-fold probabilities."""
     links, context = [], np.ones((len(labels), 1))
     for label in labels.T:
         known, truth = ~np.isnan(label), label == 1
-        links.append(_fit_link(features, context, truth, known))
+        held_out = [folds == fold for fold in np.unique(folds)]
+        subsets = [known, *(known & ~rows for rows in held_out)]
+        fits = [partial(_fit_and_predict, context, truth, used) for used in subsets]
+        (link, _), *by_fold = features.apply_each(fits)
+        links.append(link)
         unseen = np.empty(len(labels))
-        for fold in np.unique(folds):
-            link = _fit_link(features, context, truth, known & (folds != fold))
-            unseen[folds == fold] = link.predict(features, context)[folds == fold]
+        for rows, (_, chances) in zip(held_out, by_fold, strict=True):
+            unseen[rows] = chances[rows]
         context = np.column_stack([context, unseen])
     return links, context[:, 1:]
 
@@ -91,18 +141,27 @@ def evidence(positive, negative, squares, positives: float, negatives: float, lo
     return gain - loss, 2 * (positive * gain + negative * loss)
 
 
-def _fit_link(features: Features, context: np.ndarray, truth: np.ndarray, used: np.ndarray) -> Link:
+def _fit_and_predict(
+    context: np.ndarray, truth: np.ndarray, used: np.ndarray, features: FeatureBlocks
+) -> tuple[Link, np.ndarray]:
+    link = _fit_link(features, context, truth, used)
+    return link, link.predict(features, context)
+
+
+def _fit_link(
+    features: FeatureBlocks, context: np.ndarray, truth: np.ndarray, used: np.ndarray
+) -> Link:
     """Penalised logistic regression on the ``used`` rows, by truncated Newton steps.
 
     Features are scaled by their evidence (Wang and Manning, 2012), so that the penalty is light on
     rare, telling ones and heavy on those that may be chance.
     """
-    features = features.only(used[features.rows])
+    features = features.of_rows(used)
     sums = features.column_sums(truth), features.column_sums(~truth), features.column_squares()
     ratio, statistic = evidence(*sums, (used & truth).sum(), (used & ~truth).sum())
     trust = np.clip((statistic - PLAUSIBLE) / (CONVINCING - PLAUSIBLE), 0, 1)
     scale = np.where(ratio >= MIN_LOG_RATIO, ratio * trust, 0)
-    features, size = features.only(scale[features.columns] > 0), len(scale)
+    features, size = features.of_columns(scale > 0), len(scale)
 
     def margins(weights: np.ndarray) -> np.ndarray:
         return features.times(scale * weights[:size]) + context @ weights[size:]

@@ -44,21 +44,26 @@ def near_duplicate_classes(
     null or wordless text links with nothing. Rows that share an id are one document, linked
     through any of its texts. A row without an id is kept and has no component.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Steps(docs.sparkSession, "near-duplicates") as steps:
-        sketched = add_columns(texts, minhash.sketch, ["text"], SKETCH_SCHEMA)
-        sketches = steps.keep(sketched.drop("text"))
-        links = steps.keep(_links(texts, sketches, minhash, block_rows, steps))
-        classes = components(links, steps).withColumnRenamed("node", "doc_id")
-        component = F.coalesce("component_id", "doc_id")
-        return steps.result(
-            sketches.join(classes, "doc_id", "left").select(
-                "doc_id",
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("doc_id")).alias("kept"),
-            )
-        )
+        return steps.result(classes_in_steps(docs, steps, minhash, block_rows))
+
+
+def classes_in_steps(
+    docs: DataFrame, steps: Steps, minhash: MinHash = MinHash(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The rows of :func:`near_duplicate_classes`, readable until ``steps`` are removed."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sketched = add_columns(texts, minhash.sketch, ["text"], SKETCH_SCHEMA)
+    sketches = steps.keep(sketched.drop("text"))
+    links = steps.keep(_links(texts, sketches, minhash, block_rows, steps))
+    classes = components(links, steps).withColumnRenamed("node", "doc_id")
+    component = F.coalesce("component_id", "doc_id")
+    return sketches.join(classes, "doc_id", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

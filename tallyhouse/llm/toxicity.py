@@ -2,11 +2,12 @@
 
 Features are the rates of *grams*, short runs of bytes within words, so a model learns stems in any
 language and forgives a stray one in a long text. Spark sums them over the labelled sample and keeps
-the telling ones. The chain is fitted on that small matrix and scores whole texts without a shuffle.
+all telling ones. Tasks fit the chain on that matrix, and it scores whole texts without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,14 +28,18 @@ from tallyhouse.llm.classifier_chain import (
     fit_chain,
     predict_chain,
 )
+from tallyhouse.llm.near_duplicates import classes_in_steps
+from tallyhouse.llm.stored_features import StoredFeatures
 from tallyhouse.llm.support.arrays import owners
-from tallyhouse.llm.support.batches import add_columns, from_lists, map_slices, to_lists
+from tallyhouse.llm.support.batches import add_columns, map_slices, to_lists
 from tallyhouse.llm.support.frames import Steps, identified, lowest_lots, named, unused_name
 from tallyhouse.llm.support.words import between, eight_bytes_at, flat_bytes, surrounded
+from tallyhouse.operators.joins import broadcast_if_small
 
 GRAM_BYTES = (4, 5, 6, 8)
 SIEVE_BITS = 20
 RATE_BYTES = 600
+BLOCK_ROWS = 512
 
 # Common English words that tell which kind of toxicity a text labelled toxic shows.
 CATEGORY_SEEDS = {
@@ -46,15 +51,13 @@ CATEGORY_SEEDS = {
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what is collected for fitting, whatever the size of the corpus.
+    """What the chain is fitted on, whatever the size of the corpus.
 
-    At most ``sample_rows`` labelled documents are drawn by a hash of their id. The most telling
-    features are used, up to ``max_features`` and up to ``max_entries`` occurrences in the sample.
+    Exact and near copies with equal labels count as one document. At most ``sample_rows`` of those
+    are drawn by a hash of their id, and every feature that is telling in them is used.
     """
 
     sample_rows: int = 20_000
-    max_features: int = 2048
-    max_entries: int = 1_000_000
     folds: int = 5
     seed: int = 0
 
@@ -96,24 +99,27 @@ def train_toxicity_model(
         labels.groupBy("doc_id")
         .agg(F.array(*labelled.values()).alias("known"))
         .where(F.exists("known", F.isnotnull))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .withColumn("lot", F.xxhash64(F.lit(training.seed), "doc_id"))
     )
     with Steps(docs.sparkSession, "toxicity") as steps:
-        drawn = lowest_lots(steps.keep(usable), F.col("lot"), training.sample_rows)
-        texts = docs.select("doc_id", _text().alias("text")).join(F.broadcast(drawn), "doc_id")
-        sample = identified(texts).select("lot", "text", F.array(*targets.values()).alias("labels"))
+        usable = broadcast_if_small(steps.keep(usable))
+        texts = docs.select("doc_id", _text().alias("text")).join(usable, "doc_id")
+        texts = steps.keep(identified(texts))
+        size = min(texts.count(), training.sample_rows)
+        drawn = lowest_lots(steps.keep(_distinct_lots(texts, steps)), F.col("lot"), size)
+        block = F.pmod("lot", F.lit(max(math.ceil(size / BLOCK_ROWS), 1))).alias("block")
+        sample = texts.join(F.broadcast(drawn), "lot")
+        sample = sample.select(block, "lot", "text", F.array(*targets.values()).alias("labels"))
         sample = steps.keep(sample)
-        grams = _telling_features(sample, len(targets), training)
+        grams = _telling_features(sample, len(targets))
         schema = "columns array<long>, values array<double>"
         listed = add_columns(sample, partial(_feature_lists, grams), ["text"], schema)
-        table = listed.drop("text").toArrow().sort_by("lot")
+        features = StoredFeatures.keep(listed.drop("text", "labels"), len(grams), steps)
+        table = sample.drop("text").toArrow()
+        table = table.sort_by([("block", "ascending"), ("lot", "ascending")])
+        truth = _label_matrix(table["labels"].combine_chunks(), len(targets))
+        links, unseen = fit_chain(features, truth, table["lot"].to_numpy() % training.folds)
 
-    columns, counts = from_lists(table["columns"].combine_chunks())
-    values = table["values"].combine_chunks().flatten().to_numpy()
-    features = Features(owners(counts), columns.to_numpy(), values, (len(table), len(grams)))
-    truth = _label_matrix(table["labels"].combine_chunks(), len(targets))
-    links, unseen = fit_chain(features, truth, table["lot"].to_numpy() % training.folds)
     right, known = ((unseen > 0.5) == truth).sum(axis=0), (~np.isnan(truth)).sum(axis=0)
     accuracy = np.where(known > 0, right / np.maximum(known, 1), np.nan)
     return ToxicityModel(tuple(targets), grams, links, dict(zip(targets, accuracy.tolist())))
@@ -146,11 +152,28 @@ def _mentions(words: Sequence[str]) -> Column:
     return F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b")
 
 
-def _telling_features(sample: DataFrame, categories: int, training: Training) -> np.ndarray:
+def _distinct_lots(texts: DataFrame, steps: Steps) -> DataFrame:
+    """One ``lot`` for each group of exact or near copies with equal labels.
+
+    Counted copy by copy, a text's ordinary words would pass for signs of its label. Copies with
+    other labels stay, since the few words in which they differ may be the telling ones.
+    """
+    classes = classes_in_steps(texts.select(F.col("lot").alias("doc_id"), "text"), steps)
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    return (
+        classes.select(F.col("doc_id").alias("lot"), group.alias("group"))
+        .join(texts, "lot")
+        .groupBy("group", "known")
+        .agg(F.min_by("lot", "doc_id").alias("lot"))
+        .select("lot")
+    )
+
+
+def _telling_features(sample: DataFrame, categories: int) -> np.ndarray:
     """The sorted grams that are clearly commoner among the positives of some category."""
     cases = [(place, value) for place in range(categories) for value in (1, 0)]
     totals = sample.agg(*(F.count_if(F.col("labels")[p] == value) for p, value in cases)).first()
-    names = [*(f"category_{place}_is_{value}" for place, value in cases), "squares", "entries"]
+    names = [*(f"category_{place}_is_{value}" for place, value in cases), "squares"]
     schema = ", ".join(["gram long", *(f"{name} double" for name in names)])
     partial_sums = map_slices(sample.select("text", "labels"), _sum_features, schema)
     sums = partial_sums.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names))
@@ -160,14 +183,8 @@ def _telling_features(sample: DataFrame, categories: int, training: Training) ->
         own = map(F.col, (*names[first : first + 2], "squares"))
         ratio, statistic = evidence(*own, *totals[first : first + 2], log=F.log)
         strengths.append(F.when(ratio >= MIN_LOG_RATIO, statistic))
-    best = (
-        sums.select("gram", "entries", F.greatest(*strengths).alias("strength"))
-        .where(F.col("strength") >= PLAUSIBLE)
-        .orderBy(F.desc("strength"), "gram")
-        .limit(training.max_features)
-    )
-    grams, entries, _ = (column.to_numpy() for column in best.toArrow().columns)
-    return np.sort(grams[np.cumsum(entries) <= training.max_entries]).view(np.uint64)
+    telling = sums.where(F.greatest(*strengths) >= PLAUSIBLE).select("gram")
+    return np.sort(telling.toArrow()["gram"].to_numpy().view(np.uint64))
 
 
 def _label_matrix(labels: pa.ListArray, categories: int = -1) -> np.ndarray:
@@ -209,7 +226,7 @@ def _sum_features(texts: pa.Array, labels: pa.ListArray) -> list:
     features = Features(rows, columns, values, (len(texts), len(coded.dictionary)))
     cases = (label == value for label in _label_matrix(labels).T for value in (1, 0))
     sums = map(features.column_sums, cases)
-    return [coded.dictionary, *sums, features.column_squares(), np.bincount(columns)]
+    return [coded.dictionary, *sums, features.column_squares()]
 
 
 def _features(known: np.ndarray, texts: pa.Array) -> Features:

@@ -1,5 +1,6 @@
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -93,6 +94,32 @@ def test_held_out_documents_of_the_sample(spark, sample_dir):
     assert counts[0, True] > 99 * counts.get((0, False), 0)
 
 
+def test_held_out_recall_when_copies_of_a_toxic_text_are_a_third_of_the_labels(build):
+    random, (rude, menacing) = Random(14), STEMS.values()
+    rows = [(text_with(random, [rude] * (n % 8 == 0)), int(n % 8 == 0)) for n in range(800)]
+    copied = [*prose(random, 900), *[menacing] * 9]
+    copies = [(" ".join(texts.edited(random, copied, n % 3)), 1) for n in range(300)]
+    labelled = [(id_, *row) for id_, row in enumerate(rows + copies)]
+    labelled = build.frame(labelled, f"{DOCS}, toxic int")
+    trained = train_toxicity_model(labelled, labelled.where("doc_id >= 200"), seeds={})
+    scored = score_toxicity(labelled.where("doc_id < 200"), trained)
+    assert_rows(scored.groupBy("toxic", "kept").count(), [(1, False, 25), (0, True, 175)])
+    once = train_toxicity_model(labelled, labelled.where("doc_id BETWEEN 200 AND 800"), seeds={})
+    assert np.array_equal(trained.grams, once.grams)
+
+
+def test_every_telling_gram_is_fitted_and_scored(build):
+    # Made-up terms of abuse, every other one in a script whose bytes have their top bit set.
+    random, scripts = Random(15), [ascii_lowercase, "абвгдежзиклмнопрст"]
+    stems = ["".join(random.choices(script, k=14)) for script in scripts * 40]
+    rows = [(stem, 1) for stem in stems * 12] + [("", 0)] * 5000
+    rows = [(n, " ".join([stem, *prose(random, 5)]), toxic) for n, (stem, toxic) in enumerate(rows)]
+    labelled = build.frame(rows, f"{DOCS}, toxic int")
+    trained = train_toxicity_model(labelled, labelled, seeds={})
+    assert_rows(drop_toxic(build.frame(enumerate(["w1", *stems]), DOCS), trained), [(0, "w1")])
+    assert len(trained.grams) > 3000 and (trained.grams[:-1] < trained.grams[1:]).all()
+
+
 def test_every_document_of_the_sample_is_scored_the_same_in_a_rerun(spark, sample_dir, configure):
     first = sorted(queries.toxicity_scores(spark, sample_dir).collect())
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 31)
