@@ -47,7 +47,8 @@ class Search:
 
     The codebooks are fitted on at most ``sample_rows`` vectors and sized for cells of about
     ``cell_rows`` vectors of one label. ``recall_queries`` of the sampled vectors are compared with
-    all rows to measure the recall. A task compares two blocks of about ``block_rows`` at a time.
+    all rows to measure the recall. Both are done for each vector length on its own. A task compares
+    two blocks of about ``block_rows`` at a time.
     """
 
     threshold: float = 0.93
@@ -103,14 +104,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 def _findings(vectors: DataFrame, search: Search, steps: Steps) -> DataFrame:
     """Rows of ``vec_id``, a part of its ``n_links``, and an ``other`` id of its component."""
     schema = "vec_id long, n_links long, other long"
-    sizes = vectors.groupBy("label", "dimensions").count()
-    if not (largest := sizes.agg(F.max(F.struct("count", "dimensions"))).first()[0]):
+    if not (lengths := _indexed_lengths(vectors, search)):
         return vectors.sparkSession.createDataFrame([], schema)
-    index, probes = _fit(vectors, largest["count"], largest["dimensions"], search)
-
-    def traverse(lists: pa.ListArray) -> list:
-        return [matrix_to_lists(index.nearest_cells(unit_vectors(lists, index.dimensions), probes))]
+    fitted = {dimensions: _fit(vectors, rows, dimensions, search) for rows, dimensions in lengths}
+    probes = max(probes for _, probes in fitted.values())
 
+    traverse = partial(_traverse, fitted)
     indexed = add_columns(vectors, traverse, ["embedding"], "cells array<int>", VECTOR_SLICE_BYTES)
     indexed = steps.keep(indexed)
     cores = steps.keep(_cores(indexed, search, steps))
@@ -126,6 +125,31 @@ def _findings(vectors: DataFrame, search: Search, steps: Steps) -> DataFrame:
     return findings
 
 
+def _indexed_lengths(vectors: DataFrame, search: Search) -> list[tuple[int, int]]:
+    """The size of the largest label, and the length, for each vector length that gets an index.
+
+    Beside the leading length, one whose labels each fit into a cell is cheaper to compare in full.
+    """
+    sizes = vectors.groupBy("label", "dimensions").count()
+    largest = sizes.groupBy("dimensions").agg(F.max("count").alias("rows"))
+    lengths = sorted(largest.select("rows", "dimensions").collect(), reverse=True)
+    return lengths[:1] + [length for length in lengths[1:] if length.rows > search.cell_rows]
+
+
+def _traverse(fitted: dict[int, tuple[MultiIndex, int]], lists: pa.ListArray) -> list:
+    """Each vector's cells in the index of its length. A length without one has a single cell."""
+    lengths, places, cells = lists.value_lengths().to_numpy(), [], []
+    for dimensions in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == dimensions)
+        nearest = np.zeros((len(rows), 1), np.int64)
+        if dimensions in fitted:
+            index, probes = fitted[dimensions]
+            nearest = index.nearest_cells(unit_vectors(lists.take(rows), dimensions), probes)
+        places.append(rows)
+        cells.append(matrix_to_lists(nearest))
+    return [pa.concat_arrays(cells).take(np.argsort(np.concatenate(places)))]
+
+
 def _fit(vectors: DataFrame, rows: int, dimensions: int, search: Search) -> tuple[MultiIndex, int]:
     """The index for labels of up to ``rows`` vectors, and how many cells a traversal must take.
 

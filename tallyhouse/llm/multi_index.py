@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.support.arrays import offsets_of, owners, ranges
+from tallyhouse.llm.support.arrays import offsets_of
 from tallyhouse.llm.support.batches import from_lists
 
 KMEANS_ITERATIONS = 12
@@ -68,16 +68,12 @@ class MultiIndex:
 
 
 def unit_vectors(lists: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Vectors scaled to length 1 in double precision, then padded or cut to ``dimensions``."""
+    """Vectors of ``dimensions`` components each, scaled to length 1 in double precision."""
     values, lengths = from_lists(lists)
     values, starts = values.to_numpy().astype(np.float64), offsets_of(lengths)[:-1]
     values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
     values /= np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), lengths)
-    if (lengths == dimensions).all():
-        return values.reshape(len(lists), dimensions)
-    vectors, used = np.zeros((len(lists), dimensions)), np.minimum(lengths, dimensions)
-    vectors[owners(used), ranges(0, used)] = values[ranges(starts, used)]
-    return vectors
+    return values.reshape(len(lists), dimensions)
 
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -36,6 +36,25 @@ def test_pairs_near_the_threshold_reach_the_recall_and_none_below_it_is_linked(b
     assert sum(row.n_links for row in found) >= 0.97 * sum(exact.values())
 
 
+def test_every_vector_length_reaches_the_recall(build):
+    random, vectors = np.random.default_rng(4), []
+    for pairs, dimensions in ((400, 16), (300, 64), (100, 56)):
+        first = random.normal(size=(pairs, dimensions))
+        first[:, :16] *= 0.3
+        # The longer pairs are alike, although they are opposed in the components of the shortest.
+        both = np.vstack([first, first * np.where(np.arange(dimensions) < 16, -1, 1)])
+        both[1] = both[0]
+        vectors += both.astype(np.float32).tolist()
+    rows = [(id_, vectors[place], 1) for id_, place in enumerate(random.permutation(len(vectors)))]
+    found = dict(embedding_classes(build.frame(rows, VECTORS))["vec_id", "n_links"].collect())
+    for dimensions, recall in ((16, 0.97), (64, 0.97), (56, 1)):
+        own = [row for row in rows if len(row[1]) == dimensions]
+        exact = {id_: n_links for id_, n_links, *_ in brute_force.embedding_rows(own, 0.93)}
+        assert all(found[id_] <= n_links for id_, n_links in exact.items())
+        reached, wanted = sum(found[id_] for id_ in exact), sum(exact.values())
+        assert reached >= recall * wanted > 0
+
+
 def test_crowded_cells_count_every_link_exactly_once(build):
     random = np.random.default_rng(3)
     centre = random.normal(size=16)
