@@ -40,6 +40,8 @@ GRAM_BYTES = (4, 5, 6, 8)
 SIEVE_BITS = 20
 RATE_BYTES = 600
 BLOCK_ROWS = 512
+# Listing and counting the grams of a slice of texts can take 170 times its size in memory.
+GRAM_SLICE_BYTES = 2**18
 
 # Common English words that tell which kind of toxicity a text labelled toxic shows.
 CATEGORY_SEEDS = {
@@ -113,7 +115,8 @@ def train_toxicity_model(
         sample = steps.keep(sample)
         grams = _telling_features(sample, len(targets))
         schema = "columns array<long>, values array<double>"
-        listed = add_columns(sample, partial(_feature_lists, grams), ["text"], schema)
+        kernel = partial(_feature_lists, grams)
+        listed = add_columns(sample, kernel, ["text"], schema, GRAM_SLICE_BYTES)
         features = StoredFeatures.keep(listed.drop("text", "labels"), len(grams), steps)
         table = sample.drop("text").toArrow()
         table = table.sort_by([("block", "ascending"), ("lot", "ascending")])
@@ -133,14 +136,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
     names = [f"{category}_score" for category in model.categories]
     schema = ", ".join(f"`{name}` double" for name in names)
-    scored = add_columns(docs, model.probabilities, [_text()], schema)
+    scored = add_columns(docs, model.probabilities, [_text()], schema, GRAM_SLICE_BYTES)
     return scored.withColumn("kept", named(names[-1]) <= threshold)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that :func:`score_toxicity` keeps, with their columns unchanged."""
     score = unused_name(docs, "score")
-    scored = add_columns(docs, lambda t: model.probabilities(t)[-1:], [_text()], f"{score} double")
+    scored = add_columns(
+        docs, lambda t: model.probabilities(t)[-1:], [_text()], f"{score} double", GRAM_SLICE_BYTES
+    )
     return scored.where(F.col(score) <= threshold).drop(score)
 
 
@@ -175,7 +180,8 @@ def _telling_features(sample: DataFrame, categories: int) -> np.ndarray:
     totals = sample.agg(*(F.count_if(F.col("labels")[p] == value) for p, value in cases)).first()
     names = [*(f"category_{place}_is_{value}" for place, value in cases), "squares"]
     schema = ", ".join(["gram long", *(f"{name} double" for name in names)])
-    partial_sums = map_slices(sample.select("text", "labels"), _sum_features, schema)
+    labelled = sample.select("text", "labels")
+    partial_sums = map_slices(labelled, _sum_features, schema, GRAM_SLICE_BYTES)
     sums = partial_sums.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names))
 
     strengths = [F.lit(0.0)]

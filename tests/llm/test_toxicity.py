@@ -1,3 +1,5 @@
+import os
+import tracemalloc
 from pathlib import Path
 from random import Random
 from string import ascii_lowercase
@@ -6,8 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, toxicity
 from tallyhouse.llm.classifier_chain import Features, fit_chain, predict_chain
+from tallyhouse.llm.stored_features import StoredFeatures
+from tallyhouse.llm.support.batches import map_slices
+from tallyhouse.llm.support.frames import Steps
 from tallyhouse.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity_model
 from tests.comparing import assert_rows
 from tests.llm import texts
@@ -120,6 +125,48 @@ def test_every_telling_gram_is_fitted_and_scored(build):
     assert len(trained.grams) > 3000 and (trained.grams[:-1] < trained.grams[1:]).all()
 
 
+def test_fits_read_the_whole_matrix_in_the_python_workers_of_the_other_steps(spark):
+    rows = spark.range(900).selectExpr(
+        "id DIV 301 AS block", "id AS lot", "array(id) AS columns", "array(0.5D) AS `values`"
+    )
+    rows = rows.withColumn("block", F.when(F.col("lot") > 2, F.col("block")).otherwise(-1))
+    daemon = map_slices(spark.range(1), lambda _: [[os.getppid()]], "pid long").collect()[0].pid
+    calls = [lambda _: os.getppid(), lambda matrix: matrix.times(np.arange(900) * 2).tolist()]
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with Steps(spark, "test") as steps:
+        assert StoredFeatures.keep(rows, 900, steps).apply_each(calls) == [daemon, [*range(900)]]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
+def test_batches_of_long_texts_need_little_working_memory(build, monkeypatch):
+    def within_50_mb(kernel):
+        def measured(*arguments):
+            tracemalloc.start()
+            result = kernel(*arguments)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 50e6:
+                raise MemoryError(f"{kernel.__name__} took {peak} bytes")
+            return result
+
+        return measured
+
+    for name in ("_sum_features", "_features"):
+        monkeypatch.setattr(toxicity, name, within_50_mb(getattr(toxicity, name)))
+    # Made-up long words, since those have the most grams for their size.
+    random, rows = Random(16), []
+    words = ["".join(random.choices(ascii_lowercase, k=11)) for _ in range(3000)]
+    for id_ in range(400):
+        toxic = int(id_ % 8 == 0)
+        text = " ".join(random.choices(words, k=1500) + [STEMS["rude"]] * 40 * toxic)
+        rows.append((id_, text, toxic))
+    labelled = build.frame(rows, f"{DOCS}, toxic int")
+    trained = train_toxicity_model(labelled, labelled, seeds={})
+    scored = score_toxicity(labelled, trained)
+    assert_rows(scored.groupBy("toxic", "kept").count(), [(1, False, 50), (0, True, 350)])
+    assert_rows(drop_toxic(labelled, trained).groupBy("toxic").count(), [(0, 350)])
+
+
 def test_every_document_of_the_sample_is_scored_the_same_in_a_rerun(spark, sample_dir, configure):
     first = sorted(queries.toxicity_scores(spark, sample_dir).collect())
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 31)
