@@ -9,20 +9,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyhouse import cli, schemas
-from tallyhouse.jobs import database_jobs
+from tallyhouse.jobs import database_jobs, duckdb_sql, queries
 from tallyhouse.jobs.database_jobs import DatabaseWarehouse, TableNames
 from tallyhouse.jobs.fact_tables import read_facts
 from tallyhouse.periods import Days
 from tallyhouse.plans.facts import PULL_REQUEST, PUSH
 from tallyhouse.runtime.folders import Folder
 from tallyhouse.sources import Source
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import URL_SETTING, Database
 from tallyhouse.sources.database_table import DatabaseTable
 from tallyhouse.sources.source import read_readings
 from tallyhouse.warehouse import Warehouse, layout
 from tallyhouse.warehouse.layout import FACT_KEY
 from tests.building import at, day, pull_request, push
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 ACTORS = ["ann", "Ann", "ann ", "", "\u00e9", "e\u0301"]
 STORED = [(at("02:30:00.000001", 67), actor, "o/a", 1, "opened") for actor in ACTORS]
@@ -85,6 +85,14 @@ def test_facts_go_into_a_database_and_come_back_into_a_warehouse(spark, build, d
     assert_rows(read_facts(Warehouse(spark, str(tmp_path / "warehouse"))).tagged(), facts)
 
 
+def test_facts_go_into_the_database_of_the_session(spark, awkward_dir, configure, tmp_path):
+    named = Database.embedded(Folder(spark, str(tmp_path)))
+    configure(URL_SETTING, named.url)
+    queries.load_facts_into_database(spark, awkward_dir)
+    stored = DatabaseWarehouse(spark, named).facts(PULL_REQUEST).read()
+    assert_matches_sql(stored, duckdb_sql.LOAD_FACTS_INTO_DATABASE, awkward_dir)
+
+
 def test_a_log_table_needs_only_date_temperature_and_placement(spark, build, database):
     log = build.frame([("In", 20, "1-1-2018")], "`out/in` string, temp long, noted_date string")
     log.write.jdbc(database.url, "temperatures")
